@@ -32,7 +32,8 @@ def normalised_event_type(column: str | Column = EVENT_TYPE) -> Column:
     return F.upper(F.trim(column))
 
 
-def _type_rank(column: Column) -> Column:
+def type_rank(column: Column) -> Column:
+    """1 for INSERT, 2 for UPDATE, 3 for DELETE: the order in which they win within a stamp."""
     rank = F.when(column == F.lit(EVENT_TYPES[0]), F.lit(1))
     for position, name in enumerate(EVENT_TYPES[1:], start=2):
         rank = rank.when(column == F.lit(name), F.lit(position))
@@ -107,7 +108,7 @@ def merge_changes(base: DataFrame, changes: DataFrame, spec: TableSpec) -> DataF
     base_rows = base.select(
         *spec.columns, F.lit(None).cast("string").alias(STAMP), F.lit(0).alias(_TYPE_RANK)
     )
-    change_rows_ = changes.select(*spec.columns, F.col(STAMP), _type_rank(F.col(EVENT_TYPE)).alias(_TYPE_RANK))
+    change_rows_ = changes.select(*spec.columns, F.col(STAMP), type_rank(F.col(EVENT_TYPE)).alias(_TYPE_RANK))
     winners = first_per_key(
         base_rows.unionByName(change_rows_),
         [spec.key],
