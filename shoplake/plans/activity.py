@@ -272,3 +272,19 @@ SELECT CAST(customer_id AS VARCHAR) AS key,
                    'timestamp', CAST(epoch(event_time) AS BIGINT))::VARCHAR AS value
 FROM ({CONSUMED_SQL}) AS c
 """
+
+
+def replay_activity(spark: SparkSession, tables_dir: str, lake: str | None = None, max_records: int = 100) -> DataFrame:
+    """Replay the activity log from its oldest record, at most ``max_records`` per micro-batch."""
+    from shoplake.streaming import broker
+
+    lake = lake or run_folder(spark, "replay-activity")
+    broker.replay(spark, f"{tables_dir.rstrip('/')}/{RECORDS}.parquet", f"{lake}/delivered", f"{lake}/_checkpoint", max_records)
+    return broker.delivered(spark, f"{lake}/delivered")
+
+
+REPLAY_ACTIVITY_SQL = """
+SELECT seq_no, partition_key, data, arrival_ts,
+       CAST((row_number() OVER (ORDER BY seq_no) - 1) // 100 AS BIGINT) AS batch_no
+FROM activity_records
+"""

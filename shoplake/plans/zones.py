@@ -246,58 +246,71 @@ def _land_and_read_full_loads(lake: Lake, spark: SparkSession, tables_dir: str,
     return scan_raw(spark, lake.root, spec.table, FULL_LOAD, feed_schema(feed))
 
 
+def full_load_zones(lake: Lake, spec: TableSpec, raw: DataFrame, as_of: dt.date) -> DataFrame:
+    """Run one table's full loads from raw rows through every zone; returns the last dataset published.
+
+    Orders derive ``price_x2`` and ``quantity_plus_1`` and end in ``orders_aggregated``
+    (quantity per product); customers end in the master; products end in
+    ``products_aggregated`` (stock per category).
+    """
+    rows = stage_table(lake, spec, raw, as_of)
+    if spec is ORDERS:
+        return _orders_through_curation(lake, rows)
+    check = quality.key_check(spec.table, spec.key)
+    gate(lake, rows, check, "validation_preprocessed", spec.table, FULL_LOAD)
+    rows = _step(lake, "preprocessing", spec, FULL_LOAD, lambda: lake.publish(rows, "03_preprocessed", spec.table))
+    gate(lake, rows, check, "validation_master", spec.table, FULL_LOAD)
+    master = _step(lake, "mastering", spec, FULL_LOAD, lambda: lake.publish(rows, "04_master", spec.table))
+    if spec is not PRODUCTS:
+        return master
+    aggregated = master.groupBy("category").agg(
+        F.sum("stock_quantity").cast("bigint").alias("stock"), F.count(F.lit(1)).alias("products")
+    )
+    curated_check = quality.Check("products curated", quality.WARNING, (quality.is_unique("category"),))
+    return curate_table(lake, PRODUCTS, master, aggregated, curated_check)
+
+
+def change_zones(lake: Lake, spec: TableSpec, feed: DataFrame) -> DataFrame:
+    """Stage a table's change batches, apply them onto its latest full load, gate, publish the master."""
+    _, latest = full_load_stamps(feed)
+
+    def stage_changes() -> DataFrame:
+        pending = feed.filter(F.col(STAMP) >= F.lit(latest)) if latest is not None else feed
+        write_parquet(bad_changes(pending, spec), lake.path("02_staging", f"_rejected/{spec.table}_changes"))
+        changes = good_changes(pending, spec).withColumn("batch_id", F.col(STAMP))
+        return lake.publish(changes, "02_staging", f"{spec.table}_changes")
+
+    changes = _step(lake, "staging", spec, CDC, stage_changes)
+    master = merge_changes(full_load(feed, spec, latest), changes.select(*spec.columns, EVENT_TYPE, STAMP), spec)
+    gate(lake, master, quality.key_check(f"{spec.table} master", spec.key), "validation_master", spec.table, CDC)
+    return _step(lake, "mastering", spec, CDC, lambda: lake.publish(master, "04_master", spec.table))
+
+
 def orders_zone_run(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Whole zone job for order full loads, from the raw zone to ``orders_aggregated``."""
     lake = Lake.fresh(spark, "orders-zone")
     raw = _land_and_read_full_loads(lake, spark, tables_dir, ORDERS)
-    return _orders_through_curation(lake, stage_table(lake, ORDERS, raw, as_of or today_utc()))
+    return full_load_zones(lake, ORDERS, raw, as_of or today_utc())
 
 
 def customers_zone_run(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Zone job for customer full loads: staging, preprocessed and master, gated; returns the master."""
     lake = Lake.fresh(spark, "customers-zone")
     raw = _land_and_read_full_loads(lake, spark, tables_dir, CUSTOMERS)
-    rows = stage_table(lake, CUSTOMERS, raw, as_of or today_utc())
-    check = quality.key_check("customers", CUSTOMERS.key)
-    gate(lake, rows, check, "validation_preprocessed", CUSTOMERS.table, FULL_LOAD)
-    rows = _step(lake, "preprocessing", CUSTOMERS, FULL_LOAD, lambda: lake.publish(rows, "03_preprocessed", "customers"))
-    gate(lake, rows, check, "validation_master", CUSTOMERS.table, FULL_LOAD)
-    return _step(lake, "mastering", CUSTOMERS, FULL_LOAD, lambda: lake.publish(rows, "04_master", "customers"))
+    return full_load_zones(lake, CUSTOMERS, raw, as_of or today_utc())
 
 
 def products_zone_run(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Zone job for product full loads, ending in stock per category (``products_aggregated``)."""
     lake = Lake.fresh(spark, "products-zone")
     raw = _land_and_read_full_loads(lake, spark, tables_dir, PRODUCTS)
-    rows = stage_table(lake, PRODUCTS, raw, as_of or today_utc())
-    check = quality.key_check("products", PRODUCTS.key)
-    gate(lake, rows, check, "validation_preprocessed", PRODUCTS.table, FULL_LOAD)
-    rows = _step(lake, "preprocessing", PRODUCTS, FULL_LOAD, lambda: lake.publish(rows, "03_preprocessed", "products"))
-    gate(lake, rows, check, "validation_master", PRODUCTS.table, FULL_LOAD)
-    master = _step(lake, "mastering", PRODUCTS, FULL_LOAD, lambda: lake.publish(rows, "04_master", "products"))
-    aggregated = master.groupBy("category").agg(
-        F.sum("stock_quantity").cast("bigint").alias("stock"), F.count(F.lit(1)).alias("products")
-    )
-    check = quality.Check("products curated", quality.WARNING, (quality.is_unique("category"),))
-    return curate_table(lake, PRODUCTS, master, aggregated, check)
+    return full_load_zones(lake, PRODUCTS, raw, as_of or today_utc())
 
 
 def orders_cdc_zone_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone job for order change batches: stage the changes, apply them to the base, gate, publish the master."""
     lake = Lake.fresh(spark, "orders-cdc-zone")
-    feed = read_feed(spark, tables_dir, ORDERS)
-    _, latest = full_load_stamps(feed)
-
-    def stage_changes() -> DataFrame:
-        pending = feed.filter(F.col(STAMP) >= F.lit(latest)) if latest is not None else feed
-        write_parquet(bad_changes(pending, ORDERS), lake.path("02_staging", "_rejected/orders_changes"))
-        changes = good_changes(pending, ORDERS).withColumn("batch_id", F.col(STAMP))
-        return lake.publish(changes, "02_staging", "orders_changes")
-
-    changes = _step(lake, "staging", ORDERS, CDC, stage_changes)
-    master = merge_changes(full_load(feed, ORDERS, latest), changes.select(*ORDERS.columns, EVENT_TYPE, STAMP), ORDERS)
-    gate(lake, master, quality.key_check("orders master", ORDERS.key), "validation_master", ORDERS.table, CDC)
-    return _step(lake, "mastering", ORDERS, CDC, lambda: lake.publish(master, "04_master", "orders"))
+    return change_zones(lake, ORDERS, read_feed(spark, tables_dir, ORDERS))
 
 
 # --------------------------------------------------------------------------- reference SQL

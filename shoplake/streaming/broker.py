@@ -1,0 +1,126 @@
+"""A bounded-poll stream source over a broker log kept as Parquet.
+
+The activity log is replayed from its oldest record the way a consumer polls a
+broker: each micro-batch takes at most ``maxRecordsPerBatch`` records, in
+sequence-number order. The read position is the stream's offset, so Spark's
+checkpoint records it after every batch and a restart resumes right after the
+last committed batch. A redelivered record (same ``seq_no``, same row) is kept as
+often as it occurs.
+
+The position is ``{"seq": s, "dup": k}``: every record with ``seq_no < s`` and the
+first ``k`` records with ``seq_no == s`` have been delivered. Each poll reads only
+the records from ``s`` on (a filter the Parquet reader applies to row groups), so
+a poll costs what it delivers plus at most one row group, not the whole log.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
+from pyspark.sql.types import StructType
+
+LOG_SCHEMA = "seq_no bigint, partition_key string, data string, arrival_ts timestamp"
+FORMAT = "broker_log"
+
+
+def _poll(path: str, seq: int, dup: int, limit: int) -> tuple[list[tuple], dict]:
+    import pyarrow.compute as pc
+    import pyarrow.dataset as ds
+
+    table = ds.dataset(path, format="parquet").to_table(
+        columns=["seq_no", "partition_key", "data", "arrival_ts"], filter=ds.field("seq_no") >= seq
+    )
+    table = table.filter(pc.is_valid(table["seq_no"])).sort_by([("seq_no", "ascending")])
+    rows = table.slice(dup, limit).to_pylist() if table.num_rows else []
+    if not rows:
+        return [], {"seq": seq, "dup": dup}
+    last = rows[-1]["seq_no"]
+    taken_at_last = sum(1 for r in rows if r["seq_no"] == last)
+    next_dup = (dup + taken_at_last) if last == seq else taken_at_last
+    tuples = [(r["seq_no"], r["partition_key"], r["data"], r["arrival_ts"]) for r in rows]
+    return tuples, {"seq": last, "dup": next_dup}
+
+
+class BrokerLogReader(SimpleDataSourceStreamReader):
+    def __init__(self, path: str, limit: int) -> None:
+        self.path = path
+        self.limit = limit
+
+    def initialOffset(self) -> dict:
+        return {"seq": -(2**62), "dup": 0}
+
+    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
+        rows, end = _poll(self.path, int(start["seq"]), int(start["dup"]), self.limit)
+        return iter(rows), end
+
+    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
+        seq, dup = int(start["seq"]), int(start["dup"])
+        delivered: list[tuple] = []
+        while (seq, dup) != (int(end["seq"]), int(end["dup"])):
+            rows, nxt = _poll(self.path, seq, dup, self.limit)
+            if not rows:
+                break
+            delivered += rows
+            seq, dup = int(nxt["seq"]), int(nxt["dup"])
+        return iter(delivered)
+
+    def commit(self, end: dict) -> None:
+        return None
+
+
+class BrokerLogSource(DataSource):
+    """``spark.readStream.format("broker_log").option("path", ...).option("maxRecordsPerBatch", 100)``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def schema(self) -> str:
+        return LOG_SCHEMA
+
+    def simpleStreamReader(self, schema: StructType) -> BrokerLogReader:
+        return BrokerLogReader(self.options["path"], int(self.options.get("maxRecordsPerBatch", "100")))
+
+
+def register(spark: SparkSession) -> None:
+    """Make the ``broker_log`` stream format available in this session.
+
+    The source's code travels with it to the Python workers (it imports nothing
+    from this package), so workers need no installed copy of the package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(BrokerLogSource)
+
+
+def replay(spark: SparkSession, log_path: str, out: str, checkpoint: str, max_records: int = 100) -> None:
+    """Replay the log from its oldest record in bounded micro-batches until it is exhausted.
+
+    Every batch is written to ``out/batch_no=<n>`` (replacing that folder, so a replayed
+    batch writes the same rows again); read ``out`` back with ``delivered``.
+    """
+    register(spark)
+    stream = (
+        spark.readStream.format(FORMAT).option("path", log_path).option("maxRecordsPerBatch", str(max_records)).load()
+    )
+
+    def deliver(batch, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/batch_no={batch_id}")
+
+    # Poll back to back until the source has nothing new, then stop; the offsets of
+    # every committed batch stay in the checkpoint for the next run.
+    query = stream.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint).start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def delivered(spark: SparkSession, out: str):
+    """The replayed records with the number of the micro-batch that delivered each."""
+    return spark.read.schema(f"{LOG_SCHEMA}, batch_no bigint").parquet(out)
