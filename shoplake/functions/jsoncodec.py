@@ -39,14 +39,14 @@ def json_field_type(obj: Column, name: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(obj, f"$.{name}", "variant"))
 
 
-def decode_activity(text: str | Column) -> Column:
-    """Decode an activity message into a struct.
+def decode_activity(parsed: str | Column) -> Column:
+    """Decode a parsed activity message (a VARIANT, see ``parse_json_object``) into a struct.
 
     Fields: ``customer_id``, ``product_id``, ``activity``, ``ts`` (epoch seconds),
     ``corrupt`` (the text is not a JSON object) and ``valid`` (every field present,
     non-null and of its JSON type: integers for ids and time, text for activity).
     """
-    obj = parse_json_object(text)
+    obj = _col(parsed)
     valid = obj.isNotNull()
     for name, _, json_type in ACTIVITY_FIELDS:
         valid = valid & F.coalesce(json_field_type(obj, name) == F.lit(json_type), F.lit(False))

@@ -123,7 +123,22 @@ def current_table(feed: DataFrame, spec: TableSpec, until: str | None = None) ->
     ``until`` limits the change batches to stamps up to and including it.
     """
     _, latest = full_load_stamps(feed)
-    return merge_changes(full_load(feed, spec, latest), good_changes(feed, spec, since=latest, until=until), spec)
+    is_base = F.col(PROCESS_TYPE) == F.lit(FULL_LOAD)
+    is_base = is_base & (F.col(STAMP) == F.lit(latest)) if latest is not None else F.lit(False)
+    is_change = (F.col(PROCESS_TYPE) == F.lit(CDC)) & ~is_bad_change(spec)
+    if latest is not None:
+        is_change = is_change & (F.col(STAMP) >= F.lit(latest))
+    if until is not None:
+        is_change = is_change & (F.col(STAMP) <= F.lit(until))
+    # One scan serves both the base rows and the changes; base rows carry no stamp
+    # and rank 0, so any applicable change beats them.
+    candidates = feed.filter(F.col(spec.key).isNotNull() & (is_base | is_change)).select(
+        *spec.columns,
+        F.when(is_base, F.lit(None).cast("string")).otherwise(F.col(STAMP)).alias(STAMP),
+        F.when(is_base, F.lit(0)).otherwise(type_rank(normalised_event_type())).alias(_TYPE_RANK),
+    )
+    winners = first_per_key(candidates, [spec.key], [desc(STAMP), desc(_TYPE_RANK), *[asc(c) for c in spec.values]])
+    return winners.filter(F.col(_TYPE_RANK) != F.lit(len(EVENT_TYPES))).select(*spec.columns)
 
 
 def derive_changes(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:

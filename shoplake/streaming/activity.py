@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.functions.dates import epoch_seconds, from_epoch_seconds, utc_date
-from shoplake.functions.jsoncodec import decode_activity
+from shoplake.functions.jsoncodec import decode_activity, parse_json_object
 from shoplake.sources.feeds import read_table
 
 RECORDS = "activity_records"
@@ -30,9 +30,16 @@ CONSUMED_COLUMNS = ("seq_no", "customer_id", "product_id", "activity", "event_ti
 
 
 def decoded(records: DataFrame) -> DataFrame:
-    """Records with their decoded message fields, ``corrupt`` and ``valid`` flags."""
-    message = decode_activity("data").alias("m")
-    return records.select("seq_no", "data", "arrival_ts", message).select(
+    """Records with their decoded message fields, ``corrupt`` and ``valid`` flags.
+
+    The text is parsed once per record: the parsed value comes out of a generator
+    (``explode`` of a one-element array), which the optimizer does not inline into
+    the expressions and filters that read its fields.
+    """
+    parsed = records.select(
+        "seq_no", "data", "arrival_ts", F.explode(F.array(parse_json_object("data"))).alias("parsed")
+    )
+    return parsed.select("seq_no", "data", "arrival_ts", decode_activity("parsed").alias("m")).select(
         "seq_no", "data", "arrival_ts", "m.customer_id", "m.product_id", "m.activity", "m.ts", "m.corrupt", "m.valid"
     )
 
@@ -69,9 +76,19 @@ def dedup_records(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["seq_no"])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when its input has fewer splits than slots.
+
+    JSON decoding is the expensive step; an input landed as a few large files would
+    otherwise be decoded by a few tasks. Inputs with enough splits are left as they are.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed activity records as a batch DataFrame."""
-    return read_table(spark, tables_dir, RECORDS)
+    return spread(read_table(spark, tables_dir, RECORDS))
 
 
 def distinct_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
