@@ -23,10 +23,15 @@ def _col(column: str | Column) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def as_object(value: str | Column) -> Column:
+    """A parsed VARIANT when it holds a JSON object, else null."""
+    value = _col(value)
+    return F.when(F.schema_of_variant(value).startswith("OBJECT"), value)
+
+
 def parse_json_object(text: str | Column) -> Column:
     """The text parsed as a VARIANT when it is a JSON object, else null."""
-    value = F.try_parse_json(_col(text))
-    return F.when(F.schema_of_variant(value).startswith("OBJECT"), value)
+    return as_object(F.try_parse_json(_col(text)))
 
 
 def json_field(obj: Column, name: str, spark_type: str) -> Column:
@@ -40,7 +45,7 @@ def json_field_type(obj: Column, name: str) -> Column:
 
 
 def decode_activity(parsed: str | Column) -> Column:
-    """Decode a parsed activity message (a VARIANT, see ``parse_json_object``) into a struct.
+    """Decode a parsed activity message (a VARIANT, see ``as_object``) into a struct.
 
     Fields: ``customer_id``, ``product_id``, ``activity``, ``ts`` (epoch seconds),
     ``corrupt`` (the text is not a JSON object) and ``valid`` (every field present,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.functions.dates import epoch_seconds, from_epoch_seconds, utc_date
-from shoplake.functions.jsoncodec import decode_activity, parse_json_object
+from shoplake.functions.jsoncodec import as_object, decode_activity
 from shoplake.sources.feeds import read_table
 
 RECORDS = "activity_records"
@@ -37,9 +37,10 @@ def decoded(records: DataFrame) -> DataFrame:
     the expressions and filters that read its fields.
     """
     parsed = records.select(
-        "seq_no", "data", "arrival_ts", F.explode(F.array(parse_json_object("data"))).alias("parsed")
+        "seq_no", "data", "arrival_ts", F.explode(F.array(F.try_parse_json("data"))).alias("parsed")
     )
-    return parsed.select("seq_no", "data", "arrival_ts", decode_activity("parsed").alias("m")).select(
+    message = decode_activity(as_object("parsed")).alias("m")
+    return parsed.select("seq_no", "data", "arrival_ts", message).select(
         "seq_no", "data", "arrival_ts", "m.customer_id", "m.product_id", "m.activity", "m.ts", "m.corrupt", "m.valid"
     )
 
