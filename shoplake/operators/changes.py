@@ -117,12 +117,8 @@ def merge_changes(base: DataFrame, changes: DataFrame, spec: TableSpec) -> DataF
     return winners.filter(F.col(_TYPE_RANK) != F.lit(len(EVENT_TYPES))).select(*spec.columns)
 
 
-def current_table(feed: DataFrame, spec: TableSpec, until: str | None = None) -> DataFrame:
-    """The current table: the latest full load with its change batches applied.
-
-    ``until`` limits the change batches to stamps up to and including it.
-    """
-    _, latest = full_load_stamps(feed)
+def _candidates(feed: DataFrame, spec: TableSpec, latest: str | None, until: str | None, base_stamp: bool) -> DataFrame:
+    """Base rows of the latest full load and applicable changes, read in one scan, with stamp and rank."""
     is_base = F.col(PROCESS_TYPE) == F.lit(FULL_LOAD)
     is_base = is_base & (F.col(STAMP) == F.lit(latest)) if latest is not None else F.lit(False)
     is_change = (F.col(PROCESS_TYPE) == F.lit(CDC)) & ~is_bad_change(spec)
@@ -130,13 +126,23 @@ def current_table(feed: DataFrame, spec: TableSpec, until: str | None = None) ->
         is_change = is_change & (F.col(STAMP) >= F.lit(latest))
     if until is not None:
         is_change = is_change & (F.col(STAMP) <= F.lit(until))
-    # One scan serves both the base rows and the changes; base rows carry no stamp
-    # and rank 0, so any applicable change beats them.
-    candidates = feed.filter(F.col(spec.key).isNotNull() & (is_base | is_change)).select(
+    stamp = F.col(STAMP) if base_stamp else F.when(is_base, F.lit(None).cast("string")).otherwise(F.col(STAMP))
+    return feed.filter(F.col(spec.key).isNotNull() & (is_base | is_change)).select(
         *spec.columns,
-        F.when(is_base, F.lit(None).cast("string")).otherwise(F.col(STAMP)).alias(STAMP),
+        stamp.alias(STAMP),
         F.when(is_base, F.lit(0)).otherwise(type_rank(normalised_event_type())).alias(_TYPE_RANK),
     )
+
+
+def current_table(feed: DataFrame, spec: TableSpec, until: str | None = None) -> DataFrame:
+    """The current table: the latest full load with its change batches applied.
+
+    ``until`` limits the change batches to stamps up to and including it.
+    """
+    _, latest = full_load_stamps(feed)
+    # One scan serves both the base rows and the changes; base rows carry no stamp
+    # and rank 0, so any applicable change beats them.
+    candidates = _candidates(feed, spec, latest, until, base_stamp=False)
     winners = first_per_key(candidates, [spec.key], [desc(STAMP), desc(_TYPE_RANK), *[asc(c) for c in spec.values]])
     return winners.filter(F.col(_TYPE_RANK) != F.lit(len(EVENT_TYPES))).select(*spec.columns)
 
@@ -168,3 +174,29 @@ def derive_feed_changes(feed: DataFrame, spec: TableSpec) -> DataFrame:
     """Changes from a feed's earliest full load to its latest one."""
     first, last = full_load_stamps(feed)
     return derive_changes(snapshot(feed, spec, first), snapshot(feed, spec, last), spec)
+
+
+def history(feed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Every live version of each key since the latest full load (slowly changing dimension, type 2).
+
+    One version per key and stamp (the stamp's winning event); a version is valid from
+    its stamp until the key's next event, whatever its type. Deleted keys have no live
+    version after the delete; a later insert starts a new one. The first step keeps one
+    row per key and stamp before the shuffle; the second orders the few versions of a key.
+    """
+    from pyspark.sql import Window
+
+    _, latest = full_load_stamps(feed)
+    candidates = _candidates(feed, spec, latest, None, base_stamp=True)
+    events = first_per_key(candidates, [spec.key, STAMP], [desc(_TYPE_RANK), *[asc(c) for c in spec.values]])
+    following = F.lead(STAMP).over(Window.partitionBy(spec.key).orderBy(STAMP))
+    return (
+        events.withColumn("valid_to", following)
+        .filter(F.col(_TYPE_RANK) != F.lit(len(EVENT_TYPES)))
+        .select(
+            *spec.columns,
+            F.col(STAMP).alias("valid_from"),
+            "valid_to",
+            F.col("valid_to").isNull().alias("is_current"),
+        )
+    )

@@ -19,6 +19,7 @@ from shoplake.operators.changes import (
     derive_feed_changes,
     full_load_stamps,
     good_changes,
+    history,
     merge_changes,
     normalised_event_type,
     snapshot,
@@ -285,3 +286,32 @@ ranked AS (
 SELECT s AS ingestion_date, count(*) AS live_orders, CAST(sum(CAST(price AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_price
 FROM ranked WHERE rn = 1 AND type_rank <> 3 GROUP BY s
 """
+
+
+# --------------------------------------------------------------------------- history
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each customer since the latest full load, with its validity in batch stamps."""
+    return history(read_feed(spark, tables_dir, CUSTOMERS), CUSTOMERS)
+
+
+CUSTOMER_HISTORY_SQL = """
+WITH f AS (SELECT max(ingestion_date) AS s FROM customer_feed WHERE process_type = 'full_load'),
+cand AS (
+  SELECT customer_id, name, email, address, signup_date, ingestion_date AS stamp, 0 AS type_rank
+  FROM customer_feed WHERE process_type = 'full_load' AND customer_id IS NOT NULL
+    AND ingestion_date = (SELECT s FROM f)
+  UNION ALL
+  SELECT customer_id, name, email, address, signup_date, ingestion_date,
+         CASE upper(trim(event_type)) WHEN 'INSERT' THEN 1 WHEN 'UPDATE' THEN 2 WHEN 'DELETE' THEN 3 END
+  FROM customer_feed WHERE process_type = 'cdc' AND customer_id IS NOT NULL
+    AND upper(trim(event_type)) IN ('INSERT', 'UPDATE', 'DELETE') AND ingestion_date >= (SELECT s FROM f)),
+events AS (
+  SELECT * FROM cand QUALIFY row_number() OVER (PARTITION BY customer_id, stamp ORDER BY type_rank DESC,
+      name ASC NULLS LAST, email ASC NULLS LAST, address ASC NULLS LAST, signup_date ASC NULLS LAST) = 1),
+versions AS (
+  SELECT *, lead(stamp) OVER (PARTITION BY customer_id ORDER BY stamp) AS valid_to FROM events)
+SELECT customer_id, name, email, address, signup_date, stamp AS valid_from, valid_to, valid_to IS NULL AS is_current
+FROM versions WHERE type_rank <> 3
+"""
