@@ -24,6 +24,7 @@ from shoplake.operators.dedup import asc, desc, first_per_key
 from shoplake.specs import CDC, EVENT_TYPE, EVENT_TYPES, FULL_LOAD, PROCESS_TYPE, STAMP, TableSpec
 
 _TYPE_RANK = "__type_rank"
+TYPE_RANK = "type_rank"
 
 
 def normalised_event_type(column: str | Column = EVENT_TYPE) -> Column:
@@ -176,23 +177,35 @@ def derive_feed_changes(feed: DataFrame, spec: TableSpec) -> DataFrame:
     return derive_changes(snapshot(feed, spec, first), snapshot(feed, spec, last), spec)
 
 
+def stamp_events(feed: DataFrame, spec: TableSpec) -> DataFrame:
+    """One event per key and batch stamp since the latest full load: the stamp's winner.
+
+    The base rows carry the full load's stamp and rank 0, so a change in the same hour
+    beats them. Columns: the table's columns, ``ingestion_date`` and ``type_rank``
+    (0 base, 1 INSERT, 2 UPDATE, 3 DELETE). The keep-first step limits rows per key and
+    stamp before its shuffle, so a hot key sends one row per stamp and map task.
+    """
+    _, latest = full_load_stamps(feed)
+    candidates = _candidates(feed, spec, latest, None, base_stamp=True)
+    events = first_per_key(candidates, [spec.key, STAMP], [desc(_TYPE_RANK), *[asc(c) for c in spec.values]])
+    return events.withColumnRenamed(_TYPE_RANK, TYPE_RANK)
+
+
 def history(feed: DataFrame, spec: TableSpec) -> DataFrame:
     """Every live version of each key since the latest full load (slowly changing dimension, type 2).
 
     One version per key and stamp (the stamp's winning event); a version is valid from
     its stamp until the key's next event, whatever its type. Deleted keys have no live
-    version after the delete; a later insert starts a new one. The first step keeps one
-    row per key and stamp before the shuffle; the second orders the few versions of a key.
+    version after the delete; a later insert starts a new one. Ordering a key's events
+    touches one row per stamp, a number bounded by the batches, not by the data.
     """
     from pyspark.sql import Window
 
-    _, latest = full_load_stamps(feed)
-    candidates = _candidates(feed, spec, latest, None, base_stamp=True)
-    events = first_per_key(candidates, [spec.key, STAMP], [desc(_TYPE_RANK), *[asc(c) for c in spec.values]])
     following = F.lead(STAMP).over(Window.partitionBy(spec.key).orderBy(STAMP))
     return (
-        events.withColumn("valid_to", following)
-        .filter(F.col(_TYPE_RANK) != F.lit(len(EVENT_TYPES)))
+        stamp_events(feed, spec)
+        .withColumn("valid_to", following)
+        .filter(F.col(TYPE_RANK) != F.lit(len(EVENT_TYPES)))
         .select(
             *spec.columns,
             F.col(STAMP).alias("valid_from"),
@@ -200,3 +213,40 @@ def history(feed: DataFrame, spec: TableSpec) -> DataFrame:
             F.col("valid_to").isNull().alias("is_current"),
         )
     )
+
+
+def state_totals(events: DataFrame, spec: TableSpec, measure: str) -> DataFrame:
+    """Live keys and the exact sum of ``measure`` over them after every stamp of ``events``.
+
+    Each event changes the totals by the difference between the key's state after it
+    and before it (its previous event), so the totals after stamp S are a running sum
+    of those differences over stamps: one pass over the events, whatever the number
+    of stamps. The running sum is over one row per stamp.
+    """
+    from pyspark.sql import Window
+
+    from shoplake.operators.features import MONEY
+
+    live = (F.col(TYPE_RANK) != F.lit(len(EVENT_TYPES))).cast("int")
+    priced = (live == 1) & F.col(measure).isNotNull()
+    amount = F.when(priced, F.col(measure).cast(MONEY)).otherwise(F.lit(0).cast(MONEY))
+    states = events.select(
+        spec.key, STAMP, live.alias("live"), priced.cast("int").alias("priced"), amount.alias("amount")
+    )
+    by_key = Window.partitionBy(spec.key).orderBy(STAMP)
+
+    def change(column: str):
+        return F.col(column) - F.coalesce(F.lag(column).over(by_key), F.lit(0))
+
+    deltas = (
+        states.select(STAMP, change("live").alias("d_live"), change("priced").alias("d_priced"),
+                      change("amount").alias("d_amount"))
+        .groupBy(STAMP)
+        .agg(F.sum("d_live").alias("d_live"), F.sum("d_priced").alias("d_priced"), F.sum("d_amount").alias("d_amount"))
+    )
+    running = Window.orderBy(STAMP).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return deltas.select(
+        STAMP,
+        F.sum("d_live").over(running).cast("bigint").alias("live"),
+        F.when(F.sum("d_priced").over(running) > 0, F.sum("d_amount").over(running)).cast(MONEY).alias("total"),
+    )

@@ -13,18 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.changes import (
+    TYPE_RANK,
     bad_changes,
     change_rows,
     current_table,
     derive_feed_changes,
-    full_load_stamps,
-    good_changes,
     history,
-    merge_changes,
     normalised_event_type,
-    snapshot,
+    stamp_events,
+    state_totals,
 )
-from shoplake.operators.features import money_sum
 from shoplake.plans.sqltext import CURRENT_ORDERS_SQL, current_table_sql, snapshot_sql
 from shoplake.session import run_folder
 from shoplake.sources.feeds import read_feed
@@ -228,32 +226,30 @@ SELECT * FROM flagged WHERE missing_customer OR missing_product
 
 
 def order_state_per_batch(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
-    """Apply order change batches one stamp at a time, persisting the state after each.
+    """Live orders and their total price after each order change batch, as an incremental job sees them.
 
-    The state after stamp S is written to ``state/ingestion_date=S``; it is computed
-    from the state before S and the batch S only, so rerunning a batch rewrites the
-    same state. The report has live orders and their total price after each stamp.
+    The state is kept as a log of per-batch changes: for every stamp, each touched
+    key's winning event (deletes included) is written to ``state/ingestion_date=S``,
+    replacing only that stamp's folder, so rerunning a batch rewrites the same rows.
+    The state after S is the latest event per key up to S; the report is a running
+    sum of the changes each batch made, so no batch rewrites the whole table.
     """
     lake = lake or run_folder(spark, "order-state")
     feed = read_feed(spark, tables_dir, ORDERS)
-    _, latest = full_load_stamps(feed)
-    pending = good_changes(feed, ORDERS, since=latest)
-    # The batch stamps are a short list (one per landed hour), not table data.
-    stamps = sorted(r[STAMP] for r in pending.select(STAMP).distinct().collect())
-    base_path = f"{lake}/base"
-    write_parquet(snapshot(feed, ORDERS, latest), base_path)
-    previous = base_path
-    for stamp in stamps:
-        batch = pending.filter(F.col(STAMP) == F.lit(stamp))
-        nxt = f"{lake}/state/{STAMP}={stamp}"
-        write_parquet(merge_changes(spark.read.parquet(previous), batch, ORDERS), nxt)
-        previous = nxt
-    if not stamps:
-        return spark.createDataFrame([], "ingestion_date string, live_orders bigint, total_price decimal(18,2)")
-    schema = spark.read.parquet(base_path).schema.add(STAMP, "string")
-    states = spark.read.schema(schema).parquet(f"{lake}/state")
-    return states.groupBy(STAMP).agg(
-        F.count(F.lit(1)).alias("live_orders"), money_sum("price").alias("total_price")
+    log_path = f"{lake}/state"
+    events = stamp_events(feed, ORDERS)
+    (
+        events.hint("rebalance", F.col(STAMP))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(STAMP)
+        .parquet(log_path)
+    )
+    log = spark.read.schema(events.schema).parquet(log_path)
+    reported = log.filter(F.col(TYPE_RANK) > F.lit(0)).select(STAMP).distinct()
+    totals = state_totals(log, ORDERS, "price")
+    return totals.join(reported, STAMP).select(
+        STAMP, F.col("live").alias("live_orders"), F.col("total").alias("total_price")
     )
 
 

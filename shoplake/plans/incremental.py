@@ -60,13 +60,13 @@ def stream_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     if latest is not None:
         pending = pending.filter(F.col(STAMP) >= F.lit(latest))
     schema = feed_schema(feed)
-    state_root, quarantine = f"{root}/state/orders", f"{root}/quarantine/orders"
+    deltas, quarantine = f"{root}/deltas/orders", f"{root}/quarantine/orders"
     checkpoint = f"{root}/_checkpoints/orders_changes"
     for stamp in _stamps(pending):
         land_batches(pending.filter(F.col(STAMP) == F.lit(stamp)), ORDERS.table, root)
         stream = raw_stream(spark, root, ORDERS.table, CDC, schema)
-        apply_change_stream(spark, stream, ORDERS, base_state, state_root, quarantine, checkpoint)
-    return current_master(spark, ORDERS, base_state, state_root)
+        apply_change_stream(spark, stream, ORDERS, base_state, deltas, quarantine, checkpoint)
+    return current_master(spark, ORDERS, base_state, deltas)
 
 
 STREAM_ORDER_CHANGES_SQL = CURRENT_ORDERS_SQL

@@ -5,19 +5,20 @@ records which files were processed, so a run picks up exactly the files landed
 since the last committed batch; ``availableNow`` makes each run end by itself
 once the files present at its start are processed.
 
-Changes are applied to a *state* that keeps, per key, the winning event with its
-batch stamp and type, deletes included (as tombstones). The published master is
-the state without tombstones. Because the winner is decided by stamp and type,
-not by arrival, a batch that arrives late or twice cannot revive a deleted row,
-and a replayed micro-batch rewrites the same state version.
+Changes are applied merge-on-read: the base state and a log of per-batch deltas.
+Each micro-batch writes only its own touched keys' winning events (with batch stamp
+and type, deletes included as tombstones) to the log, so a batch costs what it
+carries, not the size of the table. The master is, per key, the winner over the
+base and all deltas, without tombstones. Because the winner is decided by stamp
+and type, not by arrival, a batch that arrives late or twice cannot revive a
+deleted row, and a replayed micro-batch rewrites the same delta.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplake.operators.changes import EVENT_TYPES, bad_changes, is_bad_change, normalised_event_type, type_rank
@@ -71,16 +72,21 @@ def to_state(rows: DataFrame, spec: TableSpec, stamp: str | None = None, rank: i
     return rows.select(*spec.columns, F.lit(stamp).cast("string").alias(STAMP), F.lit(rank).alias(TYPE_RANK))
 
 
+def change_events(changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """Applicable change rows as state rows: the table's columns, stamp and type rank."""
+    return changes.filter(~is_bad_change(spec)).select(
+        *spec.columns, F.col(STAMP), type_rank(normalised_event_type()).alias(TYPE_RANK)
+    )
+
+
+def winners(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per key, the state row with the greatest stamp, then type, then first in value order."""
+    return first_per_key(rows, [spec.key], [desc(STAMP), desc(TYPE_RANK), *[asc(c) for c in spec.values]])
+
+
 def merge_state(state: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """New state: per key the winner among the state row and the applicable change rows."""
-    candidates = state.select(*spec.columns, STAMP, TYPE_RANK).unionByName(
-        changes.filter(~is_bad_change(spec)).select(
-            *spec.columns, F.col(STAMP), type_rank(normalised_event_type()).alias(TYPE_RANK)
-        )
-    )
-    return first_per_key(
-        candidates, [spec.key], [desc(STAMP), desc(TYPE_RANK), *[asc(c) for c in spec.values]]
-    )
+    return winners(state.select(*spec.columns, STAMP, TYPE_RANK).unionByName(change_events(changes, spec)), spec)
 
 
 def live_rows(state: DataFrame, spec: TableSpec) -> DataFrame:
@@ -88,39 +94,27 @@ def live_rows(state: DataFrame, spec: TableSpec) -> DataFrame:
     return state.filter(F.col(TYPE_RANK) != F.lit(len(EVENT_TYPES))).select(*spec.columns)
 
 
-def latest_version(spark: SparkSession, state_root: str) -> int | None:
-    """Greatest ``batch_id=<n>`` version written below ``state_root`` (from the file listing)."""
-    try:
-        files = spark.read.parquet(state_root).inputFiles()
-    except Exception:
-        return None
-    found = [int(m.group(1)) for f in files if (m := re.search(rf"/{VERSION}=(\d+)/", f))]
-    return max(found) if found else None
-
-
 def apply_change_stream(
     spark: SparkSession,
     changes: DataFrame,
     spec: TableSpec,
     base_state: str,
-    state_root: str,
+    delta_root: str,
     quarantine_root: str,
     checkpoint: str,
 ) -> None:
     """Apply a stream of change rows micro-batch by micro-batch, until the input is exhausted.
 
-    Batch ``n`` reads state version ``n - 1`` (or the base) and writes version ``n``;
-    its bad rows go to quarantine version ``n``. Both writes replace their folder,
-    so a batch replayed after a failure gives the same result.
+    Batch ``n`` writes its touched keys' winning events to ``delta_root/batch_id=n``
+    and its bad rows to ``quarantine_root/batch_id=n``. Both writes replace their
+    folder, so a batch replayed after a failure gives the same result.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = f"{state_root}/{VERSION}={batch_id - 1}" if batch_id > 0 else base_state
         batch.persist()
         try:
             bad_changes(batch, spec).write.mode("overwrite").parquet(f"{quarantine_root}/{VERSION}={batch_id}")
-            state = merge_state(spark.read.parquet(previous), batch, spec)
-            state.write.mode("overwrite").parquet(f"{state_root}/{VERSION}={batch_id}")
+            winners(change_events(batch, spec), spec).write.mode("overwrite").parquet(f"{delta_root}/{VERSION}={batch_id}")
         finally:
             batch.unpersist()
 
@@ -134,9 +128,11 @@ def apply_change_stream(
     query.awaitTermination()
 
 
-def current_master(spark: SparkSession, spec: TableSpec, base_state: str, state_root: str) -> DataFrame:
-    """The master after the last applied batch (the base when none was applied)."""
-    version = latest_version(spark, state_root)
-    path = base_state if version is None else f"{state_root}/{VERSION}={version}"
-    return live_rows(spark.read.parquet(path), spec)
-
+def current_master(spark: SparkSession, spec: TableSpec, base_state: str, delta_root: str) -> DataFrame:
+    """The master after every applied batch: per key the winner over the base and all deltas."""
+    state = spark.read.parquet(base_state)
+    try:
+        deltas = spark.read.schema(state.schema).parquet(delta_root)
+    except AnalysisException:
+        return live_rows(state, spec)
+    return live_rows(winners(state.unionByName(deltas.select(*state.columns)), spec), spec)
