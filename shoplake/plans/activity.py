@@ -288,3 +288,29 @@ SELECT seq_no, partition_key, data, arrival_ts,
        CAST((row_number() OVER (ORDER BY seq_no) - 1) // 100 AS BIGINT) AS batch_no
 FROM activity_records
 """
+
+
+def product_conversion_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product and UTC event day: views, cart adds, purchases and the view-to-purchase rate.
+
+    One aggregation over the distinct records, combined map-side, so a product that
+    draws a large share of the activity costs one partial row per map task.
+    """
+    counts = {name: F.count_if(F.col("activity") == F.lit(kind)) for kind, name in ACTIVITY_COLUMNS}
+    return (
+        distinct_activity(spark, tables_dir)
+        .groupBy("product_id", utc_date("event_time").alias("event_date"))
+        .agg(counts["views"].alias("views"), counts["adds"].alias("adds"), counts["purchases"].alias("purchases"))
+        .withColumn("view_to_purchase", F.try_divide(F.col("purchases").cast("double"), F.col("views")))
+    )
+
+
+PRODUCT_CONVERSION_DAILY_SQL = f"""
+SELECT product_id, CAST(timezone('UTC', event_time) AS DATE) AS event_date,
+       count(*) FILTER (WHERE activity = 'view_product') AS views,
+       count(*) FILTER (WHERE activity = 'add_to_cart') AS adds,
+       count(*) FILTER (WHERE activity = 'purchase') AS purchases,
+       CAST(count(*) FILTER (WHERE activity = 'purchase') AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE activity = 'view_product'), 0) AS view_to_purchase
+FROM ({DEDUP_ACTIVITY_SQL}) AS d GROUP BY 1, 2
+"""
