@@ -28,7 +28,8 @@ from shoplake.streaming.activity import (
     record_stream,
     records,
     run_consumer,
-    run_state_snapshot,
+    latest_groups,
+    run_state_updates,
 )
 
 # --------------------------------------------------------------------------- column functions
@@ -222,8 +223,8 @@ def activity_counts_per_customer(spark: SparkSession, tables_dir: str, lake: str
     """Running count, first and last event per customer and activity, maintained by a stream."""
     lake = lake or run_folder(spark, "activity-per-customer")
     stream = record_stream(spark, tables_dir, f"{RECORDS}*")
-    run_state_snapshot(customer_activity_state(stream), f"{lake}/state", f"{lake}/_checkpoint")
-    return spark.read.parquet(f"{lake}/state")
+    run_state_updates(customer_activity_state(stream), f"{lake}/updates", f"{lake}/_checkpoint")
+    return latest_groups(spark, f"{lake}/updates", ["customer_id", "activity"])
 
 
 ACTIVITY_COUNTS_PER_CUSTOMER_SQL = f"""
@@ -236,8 +237,8 @@ def activity_hourly_counts(spark: SparkSession, tables_dir: str, lake: str | Non
     """Events and distinct customers per event hour and activity, late records included."""
     lake = lake or run_folder(spark, "activity-hourly")
     stream = record_stream(spark, tables_dir, f"{RECORDS}*")
-    run_state_snapshot(hourly_customer_state(stream), f"{lake}/state", f"{lake}/_checkpoint")
-    return hourly_counts(spark.read.parquet(f"{lake}/state"))
+    run_state_updates(hourly_customer_state(stream), f"{lake}/updates", f"{lake}/_checkpoint")
+    return hourly_counts(latest_groups(spark, f"{lake}/updates", ["hour_start", "activity", "customer_id"]))
 
 
 ACTIVITY_HOURLY_COUNTS_SQL = f"""

@@ -145,21 +145,21 @@ def run_consumer(
         query.awaitTermination()
 
 
-def _snapshot_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
+def run_state_updates(aggregate: DataFrame, path: str, checkpoint: str) -> None:
+    """Run a streaming aggregation in update mode until the input is exhausted.
 
+    Each micro-batch writes only the groups it changed, with their running values,
+    to ``path/batch_id=<n>`` (replacing that folder, so a replayed batch writes the
+    same rows). A batch therefore costs what it changes, not the size of the state;
+    ``latest_groups`` reads the current value of every group.
+    """
 
-def run_state_snapshot(aggregate: DataFrame, path: str, checkpoint: str) -> None:
-    """Run a streaming aggregation in complete mode; each batch replaces ``path`` with the full state.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    A replayed batch writes the same state again, so replays change nothing.
-    """
     query = (
-        aggregate.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_writer(path))
+        aggregate.writeStream.outputMode("update")
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -167,6 +167,13 @@ def run_state_snapshot(aggregate: DataFrame, path: str, checkpoint: str) -> None
     query.awaitTermination()
 
 
+def latest_groups(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Per group, the row written by the latest micro-batch of ``run_state_updates``."""
+    from shoplake.operators.dedup import desc, first_per_key
+
+    return first_per_key(spark.read.parquet(path), keys, [desc("batch_id")]).drop("batch_id")
+
+
 def customer_activity_state(stream: DataFrame) -> DataFrame:
     """Running count, first and last event time per customer and activity."""
     return (

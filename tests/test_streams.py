@@ -91,3 +91,20 @@ def test_replay_is_bounded_ordered_and_resumes(spark, small):
     assert [r.batch_no for r in rows] == list(range(len(rows)))
     assert all(1 <= r.n <= 500 for r in rows)
     assert all(a.hi <= b.lo for a, b in zip(rows, rows[1:]))
+
+
+def test_running_counts_over_two_runs_equal_the_batch_counts(spark, small):
+    from shoplake.streaming.activity import customer_activity_state, latest_groups, run_state_updates
+
+    root = run_folder(spark, "running-counts")
+    log = records(spark, small)
+    landing = f"{root}/landing"
+    log.filter("seq_no % 3 = 0").write.parquet(f"{landing}/part=1")
+    for wave in (1, 2):
+        if wave == 2:
+            log.filter("seq_no % 3 != 0").write.parquet(f"{landing}/part=2")
+        stream = record_stream(spark, landing, "*.parquet")
+        run_state_updates(customer_activity_state(stream), f"{root}/updates", f"{root}/ck")
+    got = latest_groups(spark, f"{root}/updates", ["customer_id", "activity"])
+    expected = customer_activity_state(log)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
