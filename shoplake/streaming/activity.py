@@ -69,11 +69,11 @@ def quarantined(records: DataFrame) -> DataFrame:
 def dedup_records(rows: DataFrame) -> DataFrame:
     """One row per broker record: redeliveries repeat ``seq_no`` with the whole row.
 
-    On a stream the state is bounded by a watermark on ``arrival_ts``, which a
-    redelivery repeats, so the copies of a record always meet in the state.
+    On a stream the operator keeps every ``seq_no`` seen in its state and sets no
+    watermark: files may land out of arrival order, and a watermark would drop a
+    genuine record whose arrival time is older than the watermark. The state holds
+    one small key per record; a RocksDB state store keeps it off the heap at scale.
     """
-    if rows.isStreaming:
-        return rows.withWatermark("arrival_ts", "1 hour").dropDuplicates(["seq_no", "arrival_ts"])
     return rows.dropDuplicates(["seq_no"])
 
 

@@ -107,4 +107,4 @@ def test_running_counts_over_two_runs_equal_the_batch_counts(spark, small):
         run_state_updates(customer_activity_state(stream), f"{root}/updates", f"{root}/ck")
     got = latest_groups(spark, f"{root}/updates", ["customer_id", "activity"])
     expected = customer_activity_state(log)
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert sorted(got.collect()) == sorted(expected.collect())
