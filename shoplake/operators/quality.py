@@ -225,7 +225,9 @@ def measure(df: DataFrame, constraints: Sequence[Constraint]) -> list[float | No
 def verify(spark: SparkSession, df: DataFrame, check: Check) -> VerificationResult:
     """Measure every constraint of ``check`` on ``df`` and evaluate its assertion."""
     values = measure(df, check.constraints)
-    verdicts = spark.range(1).select(
+    # The assertions run over literals on a one-row local relation, which Spark folds
+    # and evaluates without launching a job.
+    verdicts = spark.createDataFrame([(0,)], "unit int").select(
         *[
             F.coalesce(c.assertion(F.lit(v).cast("double")), F.lit(False)).alias(f"a{i}")
             for i, (c, v) in enumerate(zip(check.constraints, values))
