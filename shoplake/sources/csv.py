@@ -48,9 +48,16 @@ def write_csv(
     mode: str = "overwrite",
     partition_by: Sequence[str] = (),
     dynamic_overwrite: bool = False,
+    max_records_per_file: int | None = None,
 ) -> None:
-    """Write ``df`` as headed CSV. With ``dynamic_overwrite`` only the partitions written are replaced."""
+    """Write ``df`` as headed CSV. With ``dynamic_overwrite`` only the partitions written are replaced.
+
+    ``max_records_per_file`` bounds each file, so that multi-line files, which one
+    task must read whole, stay small and many tasks share a large batch.
+    """
     writer = df.write.mode(mode).options(**WRITE_OPTIONS)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     if dynamic_overwrite:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:

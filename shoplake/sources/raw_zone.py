@@ -18,6 +18,10 @@ PROCESS_TYPES = (FULL_LOAD, CDC)
 
 RAW = "01_raw"
 
+# Rows per landed file: values may span lines, so a file is read by one task; bounded
+# files let a large batch be read by many tasks.
+LANDING_FILE_ROWS = 500_000
+
 
 def raw_table_path(root: str, table: str, process_type: str | None = None) -> str:
     path = f"{root.rstrip('/')}/{RAW}/{table}"
@@ -39,6 +43,7 @@ def land_batches(feed: DataFrame, table: str, root: str) -> None:
             raw_table_path(root, table, process_type),
             partition_by=(STAMP,),
             dynamic_overwrite=True,
+            max_records_per_file=LANDING_FILE_ROWS,
         )
 
 
