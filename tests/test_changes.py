@@ -170,3 +170,15 @@ def test_applying_derived_changes_to_before_gives_after(spark, before, after):
     assert sorted(applied.collect(), key=str) == sorted(b.collect(), key=str)
     unchanged = {k for k in before if k in after and before[k] == after[k]}
     assert not unchanged & {r.product_id for r in changes.collect()}
+
+
+def test_a_key_holding_a_third_of_the_rows(spark):
+    # One hot product with many updates across batches, among many quiet products.
+    rows = [base_row(k, float(k)) for k in range(1, 301)]
+    rows += [change(1, "UPDATE", float(i), f"2026030{1 + i % 9}07") for i in range(150)]
+    rows += [change(1, "UPDATE", 0.5, "2026030906")]
+    got = dict((r[0], r[3]) for r in current(spark, rows))
+    assert len(got) == 300
+    # Within the latest stamp the updates tie on stamp and type; the first in value order wins.
+    assert got[1] == min(float(i) for i in range(150) if 1 + i % 9 == 9)
+    assert all(got[k] == float(k) for k in range(2, 301))
