@@ -18,6 +18,7 @@ from shoplake.plans.audit import FAILURE, SUCCESS, StepLog
 from shoplake.plans.changes import current
 from shoplake.plans.sqltext import CURRENT_CUSTOMERS_SQL
 from shoplake.session import run_folder
+from shoplake.sources.catalog import forget_table
 from shoplake.specs import CUSTOMERS
 
 NAMESPACE = "models"
@@ -85,17 +86,6 @@ def build_order(models: list[Model]) -> list[Model]:
     return done
 
 
-def _drop_other_kind(spark: SparkSession, qualified: str, materialized: str) -> None:
-    """Drop an existing object of the other kind (a view where a table goes, or the reverse)."""
-    if not spark.catalog.tableExists(qualified):
-        return
-    is_view = spark.catalog.getTable(qualified).tableType == "VIEW"
-    if is_view and materialized != "view":
-        spark.sql(f"DROP VIEW {qualified}")
-    elif not is_view and materialized == "view":
-        spark.sql(f"DROP TABLE {qualified}")
-
-
 def build_models(spark: SparkSession, models: list[Model], location: str, sources: dict[str, str]) -> None:
     """Create every model in dependency order; tables are written below ``location``."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {NAMESPACE}")
@@ -103,11 +93,10 @@ def build_models(spark: SparkSession, models: list[Model], location: str, source
     for model in build_order(models):
         query = model.sql.format(**sources, **names)
         qualified = names[model.name]
-        _drop_other_kind(spark, qualified, model.materialized)
+        forget_table(spark, qualified)
         if model.materialized == "view":
-            spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {query}")
+            spark.sql(f"CREATE VIEW {qualified} AS {query}")
         else:
-            spark.sql(f"DROP TABLE IF EXISTS {qualified}")
             spark.sql(
                 f"CREATE TABLE {qualified} USING parquet LOCATION '{location}/{model.name}' AS {query}"
             )

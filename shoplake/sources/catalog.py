@@ -29,9 +29,19 @@ def _sql_string(text: str) -> str:
 
 
 def forget_table(spark: SparkSession, qualified: str) -> None:
-    """Drop a table's catalog entry if it exists (tables here are external; files stay)."""
-    if spark.catalog.tableExists(qualified):
+    """Drop the catalog entry of an external table or a view, if it exists; its files stay.
+
+    A managed table owns its files, which dropping would delete, so it is refused.
+    """
+    if not spark.catalog.tableExists(qualified):
+        return
+    kind = spark.catalog.getTable(qualified).tableType
+    if kind == "VIEW":
+        spark.sql(f"DROP VIEW {qualified}")
+    elif kind == "EXTERNAL":
         spark.sql(f"DROP TABLE {qualified}")
+    else:
+        raise ValueError(f"{qualified} is a {kind.lower()} table; refusing to drop data this job did not write")
 
 
 def create_table(
