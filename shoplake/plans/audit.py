@@ -34,13 +34,19 @@ class StepLog:
         self.run_id = run_id if run_id is not None else uuid.uuid4().int >> 65
 
     def record(self, step_name: str, table_name: str, process_type: str, status: str, ingestion_date: str = "") -> None:
-        """Append one outcome record."""
+        """Append one outcome record.
+
+        Each record is written to a folder of its own, so concurrent jobs and runs
+        never share an output folder while they commit.
+        """
         logged_at = dt.datetime.now().isoformat(timespec="microseconds")
         row = (self.run_id, step_name, table_name, process_type, ingestion_date, status, logged_at)
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        folder = f"{self.path}/record={uuid.uuid4().hex}"
+        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(folder)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
+        columns = [c.split()[0] for c in LOG_SCHEMA.split(", ")]
+        return self.spark.read.parquet(self.path).select(*columns)
 
 
 def latest_steps(log: DataFrame) -> DataFrame:

@@ -1,14 +1,20 @@
 """The scheduled lake run: land the batches, run the zone job for every table and
 process type, then build the SQL models and run their data tests.
 
+The three tables are independent until the models, so each table's landing and
+zone jobs run as concurrent Spark jobs in the one session: small steps of one table
+overlap with those of the others instead of leaving the cluster idle between them.
+
 Every step appends its outcome to the run's step log, which the run returns. A
-failed quality gate stops the run with an error after recording the failure; a
+failed quality gate stops its table's jobs with an error after recording the
+failure, the other tables finish, and the run then raises before the models; a
 failing data test is recorded as a failed ``tests`` step and does not stop it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,21 +23,25 @@ from shoplake.plans.models import run_models_and_tests
 from shoplake.plans.zones import Lake, change_zones, full_load_zones, today_utc
 from shoplake.sources.feeds import read_feed
 from shoplake.sources.raw_zone import feed_schema, land_batches, scan_raw
-from shoplake.specs import FULL_LOAD, SPECS
+from shoplake.specs import FULL_LOAD, SPECS, TableSpec
+
+
+def table_run(lake: Lake, spec: TableSpec, tables_dir: str, as_of: dt.date) -> None:
+    """Land one table's batches, then run its full-load and change zone jobs."""
+    feed = read_feed(lake.spark, tables_dir, spec)
+    land_batches(feed, spec.table, lake.root)
+    lake.log.record("landing", spec.table, "all", "success")
+    full_load_zones(lake, spec, scan_raw(lake.spark, lake.root, spec.table, FULL_LOAD, feed_schema(feed)), as_of)
+    change_zones(lake, spec, feed)
 
 
 def scheduled_lake_run(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """One scheduled run over all landed batches; returns the run's step log."""
     as_of = as_of or today_utc()
     lake = Lake.fresh(spark, "scheduled")
-    feeds = {name: read_feed(spark, tables_dir, spec) for name, spec in SPECS.items()}
-    for name, spec in SPECS.items():
-        land_batches(feeds[name], spec.table, lake.root)
-        lake.log.record("landing", spec.table, "all", "success")
-    for name, spec in SPECS.items():
-        raw = scan_raw(spark, lake.root, spec.table, FULL_LOAD, feed_schema(feeds[name]))
-        full_load_zones(lake, spec, raw, as_of)
-    for name, spec in SPECS.items():
-        change_zones(lake, spec, feeds[name])
+    with ThreadPoolExecutor(max_workers=len(SPECS)) as pool:
+        runs = [pool.submit(table_run, lake, spec, tables_dir, as_of) for spec in SPECS.values()]
+    for run in runs:
+        run.result()
     run_models_and_tests(spark, tables_dir, log=lake.log)
     return lake.log.read().orderBy(F.col("logged_at"))
