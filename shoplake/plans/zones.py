@@ -38,12 +38,17 @@ from shoplake.operators.changes import (
 from shoplake.operators.dedup import asc, desc, first_per_key
 from shoplake.plans.audit import FAILURE, SUCCESS, StepLog
 from shoplake.session import run_folder
+from shoplake.sources.catalog import register_table
 from shoplake.sources.feeds import read_feed
 from shoplake.sources.lake import read_parquet, write_parquet, zone_path
 from shoplake.sources.raw_zone import feed_schema, land_batches, scan_raw
 from shoplake.specs import CDC, CUSTOMERS, EVENT_TYPE, FULL_LOAD, ORDERS, PROCESS_TYPE, PRODUCTS, STAMP, TableSpec
 
 
+# Zones whose datasets are also published as catalog tables, and their namespaces.
+CATALOG_ZONES = {"04_master": "master", "06_curated": "curated"}
+
+
 class QualityGateError(RuntimeError):
     """A stage's data failed its quality check; nothing further is published."""
 
@@ -70,8 +75,11 @@ class Lake:
         return zone_path(self.root, zone, table)
 
     def publish(self, df: DataFrame, zone: str, table: str) -> DataFrame:
+        """Write ``df`` as the zone's dataset; master and curated datasets also become catalog tables."""
         path = self.path(zone, table)
         write_parquet(df, path)
+        if zone in CATALOG_ZONES:
+            register_table(self.spark, f"{CATALOG_ZONES[zone]}.{table}", path)
         return read_parquet(self.spark, path)
 
 

@@ -56,6 +56,27 @@ def create_table(
     )
 
 
+def register_table(spark: SparkSession, qualified: str, location: str, provider: str = "parquet") -> None:
+    """Point catalog table ``qualified`` at the dataset in ``location``, replacing an earlier entry.
+
+    The schema comes from the data. Only the catalog entry of an earlier external
+    table is replaced; its files stay where they are.
+    """
+    namespace = qualified.split(".")[0]
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(namespace)}")
+    forget_table(spark, qualified)
+    spark.sql(f"CREATE TABLE {qualified} USING {provider} LOCATION {_sql_string(location)}")
+
+
+def scan_table(
+    spark: SparkSession, name: str | None = None, path: str | None = None, provider: str = "parquet"
+) -> DataFrame:
+    """Read a table by catalog name, or a dataset by path; exactly one of the two is given."""
+    if (name is None) == (path is None):
+        raise ValueError("give a table name or a path, not both")
+    return spark.table(name) if name is not None else spark.read.format(provider).load(path)
+
+
 def append_rows(spark: SparkSession, qualified: str, rows: DataFrame) -> None:
     """Append rows to a table by column position (``INSERT INTO``)."""
     rows.write.insertInto(qualified, overwrite=False)

@@ -112,3 +112,11 @@ def test_projections_and_filters_reach_the_scan(spark, small):
     plan = _plan(checks.test_unique(spark, small))
     assert "PushedFilters: [IsNotNull(process_type), IsNotNull(ingestion_date), EqualTo(process_type,full_load)" in plan
     assert "ReadSchema: struct<order_id:bigint,process_type:string,ingestion_date:string>" in plan
+
+
+def test_master_and_curated_zones_are_catalog_tables(spark, small):
+    from shoplake.plans import zones
+
+    curated = zones.orders_zone_run(spark, small, as_of=dt.date(2027, 1, 1))
+    assert sorted(spark.table("curated.orders_aggregated").collect()) == sorted(curated.collect())
+    assert "quantity_plus_1" in spark.table("master.orders").columns
