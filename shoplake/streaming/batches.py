@@ -16,14 +16,17 @@ deleted row, and a replayed micro-batch rewrites the same delta.
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplake.operators.changes import EVENT_TYPES, bad_changes, is_bad_change, normalised_event_type, type_rank
 from shoplake.operators.dedup import asc, desc, first_per_key
 from shoplake.sources.csv import READ_OPTIONS
+from shoplake.sources.lake import write_parquet
 from shoplake.sources.raw_zone import PROCESS_TYPES, raw_table_path
 from shoplake.specs import CDC, PROCESS_TYPE, STAMP, TableSpec
 
@@ -128,11 +131,44 @@ def apply_change_stream(
     query.awaitTermination()
 
 
-def current_master(spark: SparkSession, spec: TableSpec, base_state: str, delta_root: str) -> DataFrame:
-    """The master after every applied batch: per key the winner over the base and all deltas."""
-    state = spark.read.parquet(base_state)
+def applied_batches(spark: SparkSession, delta_root: str) -> list[int]:
+    """Batch ids with a delta below ``delta_root``, from the file listing (no data is read)."""
     try:
-        deltas = spark.read.schema(state.schema).parquet(delta_root)
+        files = spark.read.format("parquet").load(delta_root).inputFiles()
     except AnalysisException:
+        return []
+    return sorted({int(m.group(1)) for f in files if (m := re.search(rf"/{VERSION}=(\d+)/", f))})
+
+
+def current_master(
+    spark: SparkSession, spec: TableSpec, base_state: str, delta_root: str, after_batch: int | None = None
+) -> DataFrame:
+    """The master after every applied batch: per key the winner over the base and the deltas.
+
+    ``after_batch`` skips the deltas already folded into ``base_state`` by ``compact``;
+    the batch id is a partition value, so the skipped folders are not read.
+    """
+    state = spark.read.parquet(base_state).select(*spec.columns, STAMP, TYPE_RANK)
+    if not applied_batches(spark, delta_root):
         return live_rows(state, spec)
+    deltas = spark.read.parquet(delta_root)
+    if after_batch is not None:
+        deltas = deltas.filter(F.col(VERSION) > F.lit(after_batch))
     return live_rows(winners(state.unionByName(deltas.select(*state.columns)), spec), spec)
+
+
+def compact(spark: SparkSession, spec: TableSpec, base_state: str, delta_root: str, target: str) -> int | None:
+    """Fold the base and every delta written so far into a new base state at ``target``.
+
+    Tombstones are kept, so a late batch still cannot revive a deleted key. Returns the
+    greatest batch id folded in (pass it as ``after_batch`` when reading the master
+    from the new base), or None when there was nothing to fold.
+    """
+    batches = applied_batches(spark, delta_root)
+    if not batches:
+        return None
+    upto = batches[-1]
+    state = spark.read.parquet(base_state).select(*spec.columns, STAMP, TYPE_RANK)
+    deltas = spark.read.parquet(delta_root).filter(F.col(VERSION) <= F.lit(upto)).select(*state.columns)
+    write_parquet(winners(state.unionByName(deltas), spec), target)
+    return upto

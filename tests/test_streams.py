@@ -108,3 +108,28 @@ def test_running_counts_over_two_runs_equal_the_batch_counts(spark, small):
     got = latest_groups(spark, f"{root}/updates", ["customer_id", "activity"])
     expected = customer_activity_state(log)
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_compaction_folds_deltas_without_changing_the_master(spark, small):
+    from shoplake.streaming.batches import compact
+
+    root = run_folder(spark, "compaction")
+    feed = spark.read.parquet(os.path.join(small, "order_feed.parquet"))
+    _, latest = full_load_stamps(feed)
+    base = f"{root}/base"
+    to_state(full_load(feed, ORDERS, latest), ORDERS).write.parquet(base)
+    changes = feed.filter((F.col("process_type") == "cdc") & (F.col("ingestion_date") >= latest))
+    stamps = sorted(r[0] for r in changes.select("ingestion_date").distinct().collect())
+    schema = feed_schema(feed)
+
+    def apply(wave):
+        land_batches(changes.filter(F.col("ingestion_date").isin(wave)), "orders", root)
+        stream = raw_stream(spark, root, "orders", "cdc", schema)
+        apply_change_stream(spark, stream, ORDERS, base, f"{root}/deltas", f"{root}/quarantine", f"{root}/ck")
+
+    apply(stamps[: len(stamps) // 2])
+    upto = compact(spark, ORDERS, base, f"{root}/deltas", f"{root}/base_compacted")
+    assert upto is not None
+    apply(stamps[len(stamps) // 2 :])
+    master = current_master(spark, ORDERS, f"{root}/base_compacted", f"{root}/deltas", after_batch=upto)
+    assert sorted(master.collect()) == sorted(current_table(feed, ORDERS).collect())
