@@ -182,3 +182,17 @@ def test_a_key_holding_a_third_of_the_rows(spark):
     # Within the latest stamp the updates tie on stamp and type; the first in value order wins.
     assert got[1] == min(float(i) for i in range(150) if 1 + i % 9 == 9)
     assert all(got[k] == float(k) for k in range(2, 301))
+
+
+def test_state_after_the_last_batch_equals_the_current_table(spark, small):
+    import os
+
+    from shoplake.plans.changes import order_state_per_batch
+    from shoplake.specs import ORDERS
+
+    feed = spark.read.parquet(os.path.join(small, "order_feed.parquet"))
+    last = order_state_per_batch(spark, small).orderBy(F.col("ingestion_date").desc()).first()
+    current_orders = current_table(feed, ORDERS)
+    assert last.live_orders == current_orders.count()
+    total = current_orders.agg(F.sum(F.col("price").cast("decimal(18,2)"))).first()[0]
+    assert last.total_price == total

@@ -13,11 +13,11 @@ from shoplake.specs import ORDERS
 
 
 def people(spark):
-    # The three-row table of the original quality notebook (made-up people).
+    # A three-row table of made-up people.
     return spark.createDataFrame([("Alice", 34), ("Bob", 45), ("Charlie", 29)], "name string, age bigint")
 
 
-def test_all_constraints_pass_on_the_notebook_table(spark):
+def test_all_constraints_pass_on_a_clean_table(spark):
     check = quality.Check(
         "people",
         quality.ERROR,
@@ -109,3 +109,15 @@ def test_assertion_stays_a_spark_expression(spark):
     constraint = quality.has_size(lambda n: F.lit(True) & (n > 2))
     result = quality.verify(spark, people(spark), quality.Check("c", quality.ERROR, (constraint,)))
     assert result.status == quality.SUCCESS
+
+
+def test_gate_on_raw_full_loads_fails_naming_the_stage(spark, small):
+    import os
+
+    lake = Lake(spark, run_folder(spark, "raw-gate"), None)
+    lake.log = StepLog(spark, f"{lake.root}/_audit/step_status")
+    raw = spark.read.parquet(os.path.join(small, "order_feed.parquet")).filter(F.col("process_type") == "full_load")
+    with pytest.raises(QualityGateError, match="validation_staging of orders"):
+        gate(lake, raw, quality.key_check("orders staging", "order_id"), "validation_staging", "orders", "full_load")
+    assert [(r.step_name, r.status) for r in lake.log.read().collect()] == [("validation_staging", "failure")]
+    assert not os.path.exists(lake.path("03_preprocessed", "orders").replace("file:", ""))
