@@ -9,8 +9,10 @@ Metrics follow the usual definitions of declarative data-quality checks:
   value (so ``a, a, b`` gives 1/3); null when there is no such row.
 * ``Compliance`` (non-negative): rows whose value is null or at least 0 / rows.
 
-All metrics that need no grouping come from one aggregation; each uniqueness
-metric adds one aggregation over the value counts of its column. Only the metric
+When uniqueness is asked of one column (the usual key check), all metrics come from
+one scan: rows are counted per key value, then the groups are aggregated once.
+Otherwise the plain metrics come from one aggregation and each uniqueness metric
+adds one over the value counts of its column. Only the metric
 values, one number per constraint, reach the driver, where the assertions are
 evaluated as Spark expressions over those numbers.
 
@@ -205,10 +207,50 @@ def _plain_metric(c: Constraint) -> Column | None:
     return None
 
 
+def _measure_grouped(df: DataFrame, constraints: Sequence[Constraint], key: str) -> dict[int, float | None]:
+    """Every metric in one pass, when uniqueness is asked of the single column ``key``.
+
+    Rows are first counted per value of ``key`` (with the partial sums the other
+    metrics need, combined map-side before the shuffle); one final aggregation over
+    the groups then gives all metrics, so the data is scanned once.
+    """
+    parts = [F.count(F.lit(1)).alias("__n")]
+    finals: dict[int, Column] = {}
+    total = F.sum("__n")
+    for i, c in enumerate(constraints):
+        if c.metric == "Size":
+            finals[i] = F.coalesce(total, F.lit(0)).cast("double")
+        elif c.metric == "Minimum":
+            parts.append(F.min(F.col(c.column)).alias(f"__min{i}"))
+            finals[i] = F.min(f"__min{i}").cast("double")
+        elif c.metric == "Completeness":
+            parts.append(F.count(F.col(c.column)).alias(f"__cnt{i}"))
+            finals[i] = F.try_divide(F.sum(f"__cnt{i}").cast("double"), total)
+        elif c.metric == "Compliance":
+            parts.append(F.count_if(F.coalesce(non_negative(c.column), F.lit(True))).alias(f"__ok{i}"))
+            finals[i] = F.try_divide(F.sum(f"__ok{i}").cast("double"), total)
+        elif c.metric == "Uniqueness":
+            keyed = F.col(key).isNotNull()
+            finals[i] = F.try_divide(
+                F.count_if(keyed & (F.col("__n") == F.lit(1))).cast("double"),
+                F.sum(F.when(keyed, F.col("__n"))),
+            )
+    row = df.groupBy(key).agg(*parts).agg(*[e.alias(f"m{i}") for i, e in finals.items()]).first()
+    return {i: row[f"m{i}"] for i in finals}
+
+
 def measure(df: DataFrame, constraints: Sequence[Constraint]) -> list[float | None]:
-    """Metric value of each constraint: one aggregation, plus one per uniqueness column."""
+    """Metric value of each constraint.
+
+    With uniqueness on at most one column, all metrics come from one scan; otherwise
+    one aggregation for the plain metrics plus one per uniqueness column.
+    """
+    unique_columns = sorted({c.column for c in constraints if c.metric == "Uniqueness"})
+    if len(unique_columns) == 1:
+        values = _measure_grouped(df, constraints, unique_columns[0])
+        return [None if values.get(i) is None else float(values[i]) for i in range(len(constraints))]
     plain = {i: _plain_metric(c) for i, c in enumerate(constraints)}
-    values: dict[int, float | None] = {}
+    values = {}
     exprs = [(i, e) for i, e in plain.items() if e is not None]
     if exprs:
         row = df.agg(*[e.alias(f"m{i}") for i, e in exprs]).first()

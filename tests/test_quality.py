@@ -121,3 +121,19 @@ def test_gate_on_raw_full_loads_fails_naming_the_stage(spark, small):
         gate(lake, raw, quality.key_check("orders staging", "order_id"), "validation_staging", "orders", "full_load")
     assert [(r.step_name, r.status) for r in lake.log.read().collect()] == [("validation_staging", "failure")]
     assert not os.path.exists(lake.path("03_preprocessed", "orders").replace("file:", ""))
+
+
+def test_one_pass_metrics_equal_the_separate_aggregations(spark):
+    rows = [(k % 7 if k % 11 else None, float(k % 5) - 1.0 if k % 13 else None, k % 3) for k in range(200)]
+    df = spark.createDataFrame(rows, "k int, p double, other int")
+    constraints = [
+        quality.has_size(lambda n: n > 0),
+        quality.has_min("p", lambda m: m >= 0),
+        quality.is_complete("k"),
+        quality.is_unique("k"),
+        quality.is_non_negative("p"),
+    ]
+    one_pass = quality.measure(df, constraints)
+    separate = quality.measure(df, [*constraints, quality.is_unique("other")])[: len(constraints)]
+    assert one_pass == pytest.approx(separate)
+    assert quality.measure(df.limit(0), constraints) == [0.0, None, None, None, None]
