@@ -9,6 +9,7 @@ runs never overwrite each other's records.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,17 +33,18 @@ class StepLog:
         self.spark = spark
         self.path = path
         self.run_id = run_id if run_id is not None else uuid.uuid4().int >> 65
+        self.writer = uuid.uuid4().hex
 
     def record(self, step_name: str, table_name: str, process_type: str, status: str, ingestion_date: str = "") -> None:
         """Append one outcome record.
 
-        Each record is written to a folder of its own, so concurrent jobs and runs
-        never share an output folder while they commit.
+        Every writing thread of every log appends to a folder of its own, so
+        concurrent jobs and runs never commit into the same output folder.
         """
         logged_at = dt.datetime.now().isoformat(timespec="microseconds")
         row = (self.run_id, step_name, table_name, process_type, ingestion_date, status, logged_at)
-        folder = f"{self.path}/record={uuid.uuid4().hex}"
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(folder)
+        folder = f"{self.path}/writer={self.writer}-{threading.get_ident()}"
+        self.spark.createDataFrame([row], LOG_SCHEMA).write.mode("append").parquet(folder)
 
     def read(self) -> DataFrame:
         columns = [c.split()[0] for c in LOG_SCHEMA.split(", ")]
