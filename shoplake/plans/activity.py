@@ -18,6 +18,7 @@ from shoplake.plans.sqltext import CURRENT_CUSTOMERS_SQL
 from shoplake.session import run_folder
 from shoplake.specs import ACTIVITY_COLUMNS, CUSTOMERS
 from shoplake.streaming.activity import (
+    CONSUMED_COLUMNS,
     RECORDS,
     customer_activity_state,
     decoded,
@@ -191,7 +192,7 @@ def consume_activity(spark: SparkSession, tables_dir: str, lake: str | None = No
     """Stream consumer: decode records into a sink, quarantining undecodable ones."""
     lake = lake or run_folder(spark, "consume-activity")
     run_consumer(record_stream(spark, tables_dir, f"{RECORDS}*"), f"{lake}/sink", f"{lake}/quarantine", f"{lake}/_checkpoints")
-    return spark.read.parquet(f"{lake}/sink")
+    return spark.read.parquet(f"{lake}/sink").select(*CONSUMED_COLUMNS)
 
 
 def activity_to_lake(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:

@@ -8,15 +8,15 @@ stop a job; they go to a quarantine with their raw text.
 
 The transformations work on batch and streaming DataFrames alike; the stream jobs
 read landed record files with Spark's file source, keep their progress in a
-checkpoint and write through exactly-once file sinks, so a stopped job resumes
-where it left off without losing or repeating records.
+checkpoint and write each micro-batch to folders keyed by its batch id, replacing
+only those, so a stopped job resumes where it left off without losing or repeating
+records.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.functions.dates import epoch_seconds, from_epoch_seconds, utc_date
 from shoplake.functions.jsoncodec import as_object, decode_activity
@@ -47,9 +47,13 @@ def decoded(records: DataFrame) -> DataFrame:
 
 def consumed(records: DataFrame) -> DataFrame:
     """The valid records as typed rows (repeats kept)."""
+    return valid_rows(decoded(records))
+
+
+def valid_rows(decoded_records: DataFrame) -> DataFrame:
+    """The valid rows of ``decoded`` output, typed, with the event time as a timestamp."""
     return (
-        decoded(records)
-        .filter(F.col("valid"))
+        decoded_records.filter(F.col("valid"))
         .select(
             "seq_no",
             "customer_id",
@@ -63,7 +67,12 @@ def consumed(records: DataFrame) -> DataFrame:
 
 def quarantined(records: DataFrame) -> DataFrame:
     """The records that do not decode into a valid message, with their raw text."""
-    return decoded(records).filter(~F.col("valid")).select("seq_no", "data", "arrival_ts")
+    return invalid_rows(decoded(records))
+
+
+def invalid_rows(decoded_records: DataFrame) -> DataFrame:
+    """The invalid rows of ``decoded`` output, with their raw text."""
+    return decoded_records.filter(~F.col("valid")).select("seq_no", "data", "arrival_ts")
 
 
 def dedup_records(rows: DataFrame) -> DataFrame:
@@ -109,40 +118,49 @@ def record_stream(spark: SparkSession, folder: str, pattern: str = f"{RECORDS}*"
 # --------------------------------------------------------------------------- stream jobs
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str, name: str, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
-    writer = (
-        df.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .queryName(name)
-    )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer.start()
-
-
 def run_consumer(
     stream: DataFrame, sink: str, quarantine: str, checkpoint: str, partition_by_date: bool = False
 ) -> None:
     """Decode a record stream into ``sink`` and quarantine bad records, until the input is exhausted.
 
-    Each output is an exactly-once file sink with its own checkpoint; a restart on the
-    same checkpoints continues after the last committed batch. With
-    ``partition_by_date`` the sink is partitioned by the UTC date of the event time.
+    One query reads and decodes each micro-batch once and writes both outputs. Every
+    batch's rows go to folders keyed by its batch id (below ``event_date`` folders when
+    ``partition_by_date``), replacing only those folders, so a batch replayed after a
+    failure writes the same rows again; the checkpoint makes a restart continue after
+    the last committed batch. Readers select the record columns and leave ``batch_id``.
     """
-    good = consumed(stream)
-    partitions: tuple[str, ...] = ()
-    if partition_by_date:
-        good = good.withColumn("event_date", utc_date("event_time"))
-        partitions = ("event_date",)
-    queries = [
-        _file_sink(good, sink, f"{checkpoint}/sink", "activity_sink", partitions),
-        _file_sink(quarantined(stream), quarantine, f"{checkpoint}/quarantine", "activity_quarantine"),
-    ]
-    for query in queries:
-        query.awaitTermination()
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        rows = decoded(spread(batch)).persist()
+        try:
+            good = valid_rows(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            partitions = ["batch_id"]
+            if partition_by_date:
+                # Clustered by day, so each day folder gets few files.
+                good = good.withColumn("event_date", utc_date("event_time")).hint("rebalance", F.col("event_date"))
+                partitions = ["event_date", "batch_id"]
+            _replace_partitions(good, sink, partitions)
+            bad = invalid_rows(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            _replace_partitions(bad, quarantine, ["batch_id"])
+        finally:
+            rows.unpersist()
+
+    query = (
+        stream.writeStream.foreachBatch(deliver)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def _replace_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions)
+        .parquet(path)
+    )
 
 
 def run_state_updates(aggregate: DataFrame, path: str, checkpoint: str) -> None:
