@@ -106,7 +106,14 @@ def distinct_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_records(consumed(records(spark, tables_dir)))
 
 
-def record_stream(spark: SparkSession, folder: str, pattern: str = f"{RECORDS}*", max_files: int | None = None) -> DataFrame:
+# Files per micro-batch: a backlog is worked off in bounded batches, which bounds what
+# a batch decodes, caches and writes.
+MAX_FILES_PER_BATCH = 1000
+
+
+def record_stream(
+    spark: SparkSession, folder: str, pattern: str = f"{RECORDS}*", max_files: int | None = MAX_FILES_PER_BATCH
+) -> DataFrame:
     """Activity record files landing in ``folder`` as a stream (Parquet, schema fixed)."""
     schema = "seq_no bigint, partition_key string, data string, arrival_ts timestamp"
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)

@@ -34,11 +34,17 @@ TYPE_RANK = "type_rank"
 VERSION = "batch_id"
 
 
-def raw_stream(spark: SparkSession, root: str, table: str, process_type: str, schema: StructType) -> DataFrame:
-    """New files of one table and process type in the raw zone, as a stream with the stamp column."""
+def raw_stream(
+    spark: SparkSession, root: str, table: str, process_type: str, schema: StructType, max_files: int = 1000
+) -> DataFrame:
+    """New files of one table and process type in the raw zone, as a stream with the stamp column.
+
+    A backlog is worked off in micro-batches of at most ``max_files`` files.
+    """
     full = StructType([*schema.fields, StructField(STAMP, StringType(), True)])
     return (
         spark.readStream.options(**READ_OPTIONS)
+        .option("maxFilesPerTrigger", max_files)
         .schema(full)
         .csv(raw_table_path(root, table, process_type))
         .withColumn(PROCESS_TYPE, F.lit(process_type))
