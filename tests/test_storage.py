@@ -6,6 +6,8 @@ import datetime as dt
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoplake.plans import storage
@@ -104,3 +106,29 @@ def test_external_table_reads_default_partition_as_null(spark):
     catalog.declare_text_table(spark, "ext_test.t", [("order_id", "string"), ("price", "double")], ["day"], ["date"], location)
     got = sorted(spark.table("ext_test.t").collect(), key=str)
     assert [tuple(r) for r in got] == [("1", 2.0, dt.date(2026, 1, 5)), ("2", None, None)]
+
+
+def test_a_managed_table_is_never_dropped(spark):
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS managed_test")
+    spark.range(3).write.mode("overwrite").saveAsTable("managed_test.t")
+    with pytest.raises(ValueError, match="refusing to drop"):
+        catalog.forget_table(spark, "managed_test.t")
+    assert spark.table("managed_test.t").count() == 3
+
+
+text_values = st.one_of(
+    st.none(),
+    # Any text but the lone NUL character, which the reader uses as its null marker.
+    st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\x00"), max_size=12),
+    st.sampled_from(["", " ", '"', '""', ",", "\n", "\r\n", "a\nb", "\\N", "#", "Ñ"]),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(text_values, text_values), min_size=1, max_size=8))
+def test_csv_round_trip_keeps_any_text(spark, rows):
+    df = spark.createDataFrame(rows, "a string, b string")
+    path = f"{run_folder(spark, 'csv-property')}/x"
+    write_csv(df, path)
+    back = read_csv(spark, path, schema=df.schema)
+    assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
