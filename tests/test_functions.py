@@ -6,6 +6,8 @@ import datetime as dt
 import json
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoplake.functions import dates, jsoncodec, money
@@ -83,3 +85,27 @@ def test_encode_json_round_trips_with_nulls(spark):
     df = spark.createDataFrame([("staging", None, "2026-01-01T00:00:00.000001")], "step_name string, status string, t string")
     text = df.select(jsoncodec.encode_json("step_name", "status", F.col("t").alias("timestamp"))).first()[0]
     assert json.loads(text) == {"step_name": "staging", "status": None, "timestamp": "2026-01-01T00:00:00.000001"}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.integers(min_value=-(2**62), max_value=2**62),
+            st.integers(min_value=0, max_value=2**40),
+            st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=10),
+            st.integers(min_value=0, max_value=4_000_000_000),
+        ),
+        min_size=1,
+        max_size=6,
+    )
+)
+def test_published_messages_decode_to_the_same_values(spark, rows):
+    from shoplake.streaming.activity import publish_messages
+
+    df = spark.createDataFrame(rows, "customer_id bigint, product_id bigint, activity string, ts bigint")
+    messages = publish_messages(df.withColumn("event_time", F.timestamp_seconds("ts")), partitions=4)
+    decoded = messages.select(
+        jsoncodec.decode_activity(jsoncodec.parse_json_object("value")).alias("m")
+    ).select("m.customer_id", "m.product_id", "m.activity", "m.ts", "m.valid")
+    assert sorted(decoded.collect(), key=repr) == sorted(((*r, True) for r in rows), key=repr)
