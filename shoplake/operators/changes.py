@@ -148,16 +148,8 @@ def current_table(feed: DataFrame, spec: TableSpec, until: str | None = None) ->
     return winners.filter(F.col(_TYPE_RANK) != F.lit(len(EVENT_TYPES))).select(*spec.columns)
 
 
-def derive_changes(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
-    """The change feed that turns snapshot ``before`` into ``after`` (one row per key in each).
-
-    INSERT carries ``after``'s values for keys only in ``after``; DELETE carries
-    ``before``'s values for keys only in ``before``; UPDATE carries ``after``'s values
-    where any value differs, null equal to null. Unchanged keys give no row.
-    """
-    a = before.select(F.col(spec.key), F.struct(*spec.values).alias("a"))
-    b = after.select(F.col(spec.key), F.struct(*spec.values).alias("b"))
-    joined = a.join(b, spec.key, "full_outer")
+def _tag_changes(paired: DataFrame, spec: TableSpec) -> DataFrame:
+    """From rows of ``key``, ``a`` (before) and ``b`` (after) structs, the tagged change rows."""
     event = (
         F.when(F.col("a").isNull(), F.lit("INSERT"))
         .when(F.col("b").isNull(), F.lit("DELETE"))
@@ -165,16 +157,44 @@ def derive_changes(before: DataFrame, after: DataFrame, spec: TableSpec) -> Data
     )
     chosen = F.when(F.col("b").isNull(), F.col("a")).otherwise(F.col("b"))
     return (
-        joined.withColumn(EVENT_TYPE, event)
+        paired.withColumn(EVENT_TYPE, event)
         .filter(F.col(EVENT_TYPE).isNotNull())
         .select(F.col(spec.key), *[chosen[c].alias(c) for c in spec.values], F.col(EVENT_TYPE))
     )
 
 
+def derive_changes(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
+    """The change feed that turns snapshot ``before`` into ``after`` (one row per key in each).
+
+    INSERT carries ``after``'s values for keys only in ``after``; DELETE carries
+    ``before``'s values for keys only in ``before``; UPDATE carries ``after``'s values
+    where any value differs, null equal to null. Unchanged keys give no row.
+    """
+    a = before.select(F.col(spec.key), F.struct(*spec.values).alias("a"))
+    b = after.select(F.col(spec.key), F.struct(*spec.values).alias("b"))
+    return _tag_changes(a.join(b, spec.key, "full_outer"), spec)
+
+
 def derive_feed_changes(feed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Changes from a feed's earliest full load to its latest one."""
+    """Changes from a feed's earliest full load to its latest one.
+
+    Both full loads come from one scan: rows are reduced to one per key and stamp
+    (limited before the shuffle), then each key's two snapshot rows are paired by one
+    aggregation, so no join and no second read of the feed is needed.
+    """
     first, last = full_load_stamps(feed)
-    return derive_changes(snapshot(feed, spec, first), snapshot(feed, spec, last), spec)
+    if first is None:
+        return derive_changes(snapshot(feed, spec, None), snapshot(feed, spec, None), spec)
+    rows = feed.filter(
+        (F.col(PROCESS_TYPE) == F.lit(FULL_LOAD)) & F.col(spec.key).isNotNull() & F.col(STAMP).isin(first, last)
+    ).select(*spec.columns, STAMP)
+    snapshots = first_per_key(rows, [spec.key, STAMP], [asc(c) for c in spec.values])
+    values = F.struct(*spec.values)
+    paired = snapshots.groupBy(spec.key).agg(
+        F.first(F.when(F.col(STAMP) == F.lit(first), values), ignorenulls=True).alias("a"),
+        F.first(F.when(F.col(STAMP) == F.lit(last), values), ignorenulls=True).alias("b"),
+    )
+    return _tag_changes(paired, spec)
 
 
 def stamp_events(feed: DataFrame, spec: TableSpec) -> DataFrame:
