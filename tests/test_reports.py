@@ -120,3 +120,9 @@ def test_master_and_curated_zones_are_catalog_tables(spark, small):
     curated = zones.orders_zone_run(spark, small, as_of=dt.date(2027, 1, 1))
     assert sorted(spark.table("curated.orders_aggregated").collect()) == sorted(curated.collect())
     assert "quantity_plus_1" in spark.table("master.orders").columns
+
+
+def test_quantiles_of_no_values_are_null(spark):
+    empty = spark.createDataFrame([], "x double")
+    rows = features.value_quantiles(empty, "x", (0.5, 0.9), 1000).collect()
+    assert [(r.p, r.v) for r in rows] == [(0.5, None), (0.9, None)]
