@@ -7,6 +7,7 @@ comparison stay those of the stamp (``2026030106`` is not a number).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -67,7 +68,11 @@ def scan_raw(
     only the folders in range are listed and read.
     """
     full = StructType([*schema.fields, StructField(STAMP, StringType(), True)])
-    df = read_csv(spark, raw_table_path(root, table, process_type), schema=full)
+    try:
+        df = read_csv(spark, raw_table_path(root, table, process_type), schema=full)
+    except AnalysisException:
+        # Nothing of this table and process type has landed yet.
+        return spark.createDataFrame([], full)
     if since is not None:
         df = df.filter(F.col(STAMP) >= F.lit(since))
     if until is not None:
