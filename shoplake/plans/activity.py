@@ -25,8 +25,8 @@ from shoplake.streaming.activity import (
     distinct_activity,
     hourly_counts,
     hourly_customer_state,
+    landed_record_stream,
     publish_messages,
-    record_stream,
     records,
     run_consumer,
     latest_groups,
@@ -191,7 +191,7 @@ FROM ({DEDUP_ACTIVITY_SQL}) AS d LEFT JOIN ({CURRENT_CUSTOMERS_SQL}) AS c ON d.c
 def consume_activity(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Stream consumer: decode records into a sink, quarantining undecodable ones."""
     lake = lake or run_folder(spark, "consume-activity")
-    run_consumer(record_stream(spark, tables_dir, f"{RECORDS}*"), f"{lake}/sink", f"{lake}/quarantine", f"{lake}/_checkpoints")
+    run_consumer(landed_record_stream(spark, tables_dir), f"{lake}/sink", f"{lake}/quarantine", f"{lake}/_checkpoints")
     return spark.read.parquet(f"{lake}/sink").select(*CONSUMED_COLUMNS)
 
 
@@ -204,7 +204,7 @@ def activity_to_lake(spark: SparkSession, tables_dir: str, lake: str | None = No
     lake = lake or run_folder(spark, "activity-lake")
     for _ in range(2):
         run_consumer(
-            record_stream(spark, tables_dir, f"{RECORDS}*"),
+            landed_record_stream(spark, tables_dir),
             f"{lake}/activity",
             f"{lake}/quarantine",
             f"{lake}/_checkpoints",
@@ -223,7 +223,7 @@ SELECT *, CAST(timezone('UTC', event_time) AS DATE) AS event_date FROM ({CONSUME
 def activity_counts_per_customer(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Running count, first and last event per customer and activity, maintained by a stream."""
     lake = lake or run_folder(spark, "activity-per-customer")
-    stream = record_stream(spark, tables_dir, f"{RECORDS}*")
+    stream = landed_record_stream(spark, tables_dir)
     run_state_updates(customer_activity_state(stream), f"{lake}/updates", f"{lake}/_checkpoint")
     return latest_groups(spark, f"{lake}/updates", ["customer_id", "activity"])
 
@@ -237,7 +237,7 @@ FROM ({DEDUP_ACTIVITY_SQL}) AS d GROUP BY customer_id, activity
 def activity_hourly_counts(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Events and distinct customers per event hour and activity, late records included."""
     lake = lake or run_folder(spark, "activity-hourly")
-    stream = record_stream(spark, tables_dir, f"{RECORDS}*")
+    stream = landed_record_stream(spark, tables_dir)
     run_state_updates(hourly_customer_state(stream), f"{lake}/updates", f"{lake}/_checkpoint")
     return hourly_counts(latest_groups(spark, f"{lake}/updates", ["hour_start", "activity", "customer_id"]))
 
@@ -252,7 +252,7 @@ FROM ({DEDUP_ACTIVITY_SQL}) AS d GROUP BY 1, 2
 def publish_activity(spark: SparkSession, tables_dir: str, lake: str | None = None, partitions: int = 8) -> DataFrame:
     """Publish decoded activity as JSON messages keyed by customer, one sink partition per key hash."""
     lake = lake or run_folder(spark, "publish-activity")
-    stream = record_stream(spark, tables_dir, f"{RECORDS}*")
+    stream = landed_record_stream(spark, tables_dir)
     from shoplake.streaming.activity import consumed
 
     query = (

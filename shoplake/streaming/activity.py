@@ -122,6 +122,21 @@ def record_stream(
     return reader.parquet(folder)
 
 
+def landed_record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed activity records of ``tables_dir`` as a stream.
+
+    The records may be one file (``activity_records.parquet``) or a folder of that
+    name holding many files; the file listing tells which, and the stream reads
+    exactly those records.
+    """
+    path = f"{tables_dir.rstrip('/')}/{RECORDS}.parquet"
+    files = spark.read.parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{RECORDS}.parquet")
+    if single_file:
+        return record_stream(spark, tables_dir, f"{RECORDS}.parquet")
+    return record_stream(spark, path, "*")
+
+
 # --------------------------------------------------------------------------- stream jobs
 
 
