@@ -37,7 +37,7 @@ from shoplake.operators.changes import (
 )
 from shoplake.operators.dedup import asc, desc, first_per_key
 from shoplake.plans.audit import FAILURE, SUCCESS, StepLog
-from shoplake.session import run_folder
+from shoplake.session import run_folder, work_root
 from shoplake.sources.catalog import register_table
 from shoplake.sources.feeds import read_feed
 from shoplake.sources.lake import read_parquet, write_parquet, zone_path
@@ -140,6 +140,16 @@ def stage_table(lake: Lake, spec: TableSpec, rows: DataFrame, as_of: dt.date) ->
     return _step(lake, "staging", spec, FULL_LOAD, action)
 
 
+def materialized(lake: Lake, df: DataFrame) -> DataFrame:
+    """``df`` computed once into the session's checkpoint folder, lineage cut.
+
+    Used where the gate and the publish would otherwise each recompute a shuffle
+    (applying changes, aggregating): both then read the checkpointed rows.
+    """
+    work_root(lake.spark)
+    return df.checkpoint(eager=True)
+
+
 def derive(df: DataFrame, out: str, expr: Column) -> DataFrame:
     return df.withColumn(out, expr)
 
@@ -171,6 +181,7 @@ def curate_table(
     process_type: str = FULL_LOAD,
 ) -> DataFrame:
     """Curation step: gate the aggregate, then publish ``<table>_aggregated``."""
+    aggregated = materialized(lake, aggregated)
     gate(lake, aggregated, check, "validation_curated", spec.table, process_type)
     return _step(
         lake, "aggregation", spec, process_type,
@@ -290,6 +301,7 @@ def change_zones(lake: Lake, spec: TableSpec, feed: DataFrame) -> DataFrame:
 
     changes = _step(lake, "staging", spec, CDC, stage_changes)
     master = merge_changes(full_load(feed, spec, latest), changes.select(*spec.columns, EVENT_TYPE, STAMP), spec)
+    master = materialized(lake, master)
     gate(lake, master, quality.key_check(f"{spec.table} master", spec.key), "validation_master", spec.table, CDC)
     return _step(lake, "mastering", spec, CDC, lambda: lake.publish(master, "04_master", spec.table))
 
