@@ -65,7 +65,7 @@ def stream_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     for stamp in _stamps(pending):
         land_batches(pending.filter(F.col(STAMP) == F.lit(stamp)), ORDERS.table, root)
         stream = raw_stream(spark, root, ORDERS.table, CDC, schema)
-        apply_change_stream(spark, stream, ORDERS, base_state, deltas, quarantine, checkpoint)
+        apply_change_stream(spark, stream, ORDERS, deltas, quarantine, checkpoint)
     return current_master(spark, ORDERS, base_state, deltas)
 
 

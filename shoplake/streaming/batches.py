@@ -107,7 +107,6 @@ def apply_change_stream(
     spark: SparkSession,
     changes: DataFrame,
     spec: TableSpec,
-    base_state: str,
     delta_root: str,
     quarantine_root: str,
     checkpoint: str,

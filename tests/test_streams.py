@@ -72,7 +72,7 @@ def test_change_stream_out_of_order_and_replayed_batches(spark, small):
     for wave in ([stamps[-1]], stamps[:-1], [stamps[-1]]):
         land_batches(changes.filter(F.col("ingestion_date").isin(wave)), "orders", root)
         stream = raw_stream(spark, root, "orders", "cdc", schema)
-        apply_change_stream(spark, stream, ORDERS, base, f"{root}/deltas", f"{root}/quarantine", f"{root}/ck")
+        apply_change_stream(spark, stream, ORDERS, f"{root}/deltas", f"{root}/quarantine", f"{root}/ck")
     master = current_master(spark, ORDERS, base, f"{root}/deltas")
     expected = current_table(feed, ORDERS)
     assert master.exceptAll(expected).count() == 0 and expected.exceptAll(master).count() == 0
@@ -125,7 +125,7 @@ def test_compaction_folds_deltas_without_changing_the_master(spark, small):
     def apply(wave):
         land_batches(changes.filter(F.col("ingestion_date").isin(wave)), "orders", root)
         stream = raw_stream(spark, root, "orders", "cdc", schema)
-        apply_change_stream(spark, stream, ORDERS, base, f"{root}/deltas", f"{root}/quarantine", f"{root}/ck")
+        apply_change_stream(spark, stream, ORDERS, f"{root}/deltas", f"{root}/quarantine", f"{root}/ck")
 
     apply(stamps[: len(stamps) // 2])
     upto = compact(spark, ORDERS, base, f"{root}/deltas", f"{root}/base_compacted")
