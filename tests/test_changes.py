@@ -196,3 +196,35 @@ def test_state_after_the_last_batch_equals_the_current_table(spark, small):
     assert last.live_orders == current_orders.count()
     total = current_orders.agg(F.sum(F.col("price").cast("decimal(18,2)"))).first()[0]
     assert last.total_price == total
+
+
+feed_rows = st.lists(
+    st.tuples(
+        st.integers(min_value=1, max_value=6),
+        st.sampled_from(["INSERT", "UPDATE", "DELETE", " delete", "UPSERT", None]),
+        st.one_of(st.none(), st.sampled_from([1.0, 2.5, 10.0])),
+        st.sampled_from(["2026030106", "2026030107", "2026030108", "2026030109"]),
+    ),
+    max_size=14,
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(base=st.lists(st.integers(min_value=1, max_value=6), max_size=6), changes=feed_rows)
+def test_running_totals_equal_a_recount_after_every_batch(spark, base, changes):
+    from shoplake.operators.changes import stamp_events, state_totals
+
+    rows = [base_row(k, float(k)) for k in base]
+    rows += [change(k, event, price, stamp) for k, event, price, stamp in changes]
+    if not rows:
+        return
+    df = feed(spark, rows)
+    totals = {r.ingestion_date: (r.live, r.total) for r in state_totals(stamp_events(df, PRODUCTS), PRODUCTS, "price").collect()}
+    stamps = sorted({s for k, e, p, s in changes if (e or "").strip().upper() in ("INSERT", "UPDATE", "DELETE")})
+    for stamp in stamps:
+        state = current_table(df, PRODUCTS, until=stamp).collect()
+        prices = [r.price for r in state if r.price is not None]
+        expected_total = round(sum(prices), 2) if prices else None
+        live, total = totals[stamp]
+        assert live == len(state)
+        assert (None if total is None else float(total)) == expected_total
