@@ -228,3 +228,17 @@ def test_running_totals_equal_a_recount_after_every_batch(spark, base, changes):
         live, total = totals[stamp]
         assert live == len(state)
         assert (None if total is None else float(total)) == expected_total
+
+
+def test_current_versions_of_the_history_are_the_current_table(spark, small):
+    import os
+
+    from shoplake.operators.changes import history
+    from shoplake.specs import CUSTOMERS
+
+    feed_df = spark.read.parquet(os.path.join(small, "customer_feed.parquet"))
+    versions = history(feed_df, CUSTOMERS)
+    current_versions = versions.filter("is_current").select(*CUSTOMERS.columns)
+    assert sorted(current_versions.collect()) == sorted(current_table(feed_df, CUSTOMERS).collect())
+    overlapping = versions.filter("valid_to IS NOT NULL AND valid_to <= valid_from").count()
+    assert overlapping == 0
