@@ -133,3 +133,22 @@ def test_compaction_folds_deltas_without_changing_the_master(spark, small):
     apply(stamps[len(stamps) // 2 :])
     master = current_master(spark, ORDERS, f"{root}/base_compacted", f"{root}/deltas", after_batch=upto)
     assert sorted(master.collect()) == sorted(current_table(feed, ORDERS).collect())
+
+
+def test_records_landed_as_a_folder_stream_like_a_single_file(spark, small):
+    from shoplake.plans import activity
+
+    root = run_folder(spark, "records-folder")
+    records(spark, small).repartition(3).write.parquet(f"{root}/tables/activity_records.parquet")
+    from_folder = activity.consume_activity(spark, f"{root}/tables")
+    from_file = activity.consume_activity(spark, small)
+    assert sorted(from_folder.collect()) == sorted(from_file.collect())
+
+
+def test_spread_fills_the_task_slots_only_when_needed(spark):
+    from shoplake.streaming.activity import spread
+
+    slots = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(10).coalesce(1)).rdd.getNumPartitions() == slots
+    many = spark.range(100).repartition(slots + 3)
+    assert spread(many).rdd.getNumPartitions() == slots + 3
