@@ -132,3 +132,13 @@ def test_csv_round_trip_keeps_any_text(spark, rows):
     write_csv(df, path)
     back = read_csv(spark, path, schema=df.schema)
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_scan_table_by_name_or_by_path(spark):
+    path = f"{run_folder(spark, 'scan-table')}/t"
+    write_parquet(spark.range(4), path)
+    catalog.register_table(spark, "scan_test.t", path)
+    assert catalog.scan_table(spark, name="scan_test.t").count() == 4
+    assert catalog.scan_table(spark, path=path).count() == 4
+    with pytest.raises(ValueError):
+        catalog.scan_table(spark, name="scan_test.t", path=path)
