@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import mixing, piece_bpe, repetition, simhash, token_files, warc
+from shoplake.llm import language, lm, mixing, piece_bpe, repetition, simhash, token_files, toxicity, warc
+from shoplake.llm.common import fold
 from shoplake.session import run_folder
 
 
@@ -24,7 +25,7 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
 
 def repetition_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Measure repetition in every document and say which ones to keep."""
-    return repetition.judge_repetition(_table(spark, tables, "documents"), "doc_id", "text").select(
+    return repetition.judge_repetition(_table(spark, tables, "documents"), ["doc_id"], "text").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "covered_words", "longest_repeat"
     )
 
@@ -56,3 +57,26 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Mix the sources of the corpus to their target sizes and report what each document adds."""
     mixed = mixing.mix_sources(_table(spark, tables, "documents"), "doc_id", "text", "source", run_folder(spark, "mix"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def text_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document with a language model learnt from four fifths of them."""
+    learn = fold("doc_id", 5) != 1
+    scored = lm.score_texts(_table(spark, tables, "documents"), "doc_id", "text", learn, run_folder(spark, "lm"))
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels of two thirds of them."""
+    documents, labels = _table(spark, tables, "documents"), _table(spark, tables, "labels")
+    model = toxicity.train_toxicity(documents, labels.where(fold("doc_id", 3) != 1), "doc_id", "text", "toxic")
+    scored = toxicity.score_toxicity(documents, "doc_id", "text", model)
+    return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Predict the language of every document, learning from three quarters of them."""
+    documents = _table(spark, tables, "documents")
+    model = language.train_language_model(documents.where(fold("doc_id", 4) != 2), "doc_id", "text", "lang")
+    found = language.predict_language(documents, ["doc_id"], "text", model)
+    return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")

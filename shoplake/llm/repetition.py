@@ -12,7 +12,7 @@ A text is kept if the repeated passages cover a limited share of it and none is
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -117,31 +117,31 @@ def _measure(texts: list[bytes], passage: int) -> list[np.ndarray]:
     ]
 
 
-def measure_repetition(df: DataFrame, key: str, text: str, passage: int = RepetitionLimits.passage) -> DataFrame:
-    """Measures of each row's whole text: ``key`` and the columns of ``MEASURES``.
+def measure_repetition(df: DataFrame, keep: Sequence[str], text: str, passage: int = RepetitionLimits.passage) -> DataFrame:
+    """Measures of each row's whole text: the columns ``keep`` and those of ``MEASURES``.
 
     A null or empty text has zeros. Rows are independent: repeated rows and null keys give a row each.
     Memory holds one batch of words, or one text where that is longer.
     """
-    source = df.select(F.col(key), as_bytes(text).alias("text"))
+    source = df.select(*keep, as_bytes(text).alias("text of the row"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, texts = batch.column(0), batch.column(1).to_pylist()
+            texts = batch.column(len(keep)).to_pylist()
             begin = size = 0
             for i, value in enumerate(texts):
                 size += len(value)
                 if size >= 6 * BATCH_WORDS or i == len(texts) - 1:
                     found = _measure(texts[begin : i + 1], passage)
-                    yield pa.RecordBatch.from_arrays([keys.slice(begin, i + 1 - begin), *(pa.array(x, pa.int64()) for x in found)], names)
+                    yield pa.RecordBatch.from_arrays([*batch.slice(begin, i + 1 - begin).columns[: len(keep)], *(pa.array(x, pa.int64()) for x in found)], names)
                     begin, size = i + 1, 0
 
-    schema = f"`{key}` {df.schema[key].dataType.simpleString()}, {MEASURES}"
-    names = [key, *(x.split()[0] for x in MEASURES.split(", "))]
+    schema = ", ".join([*(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in keep), MEASURES])
+    names = [*keep, *(x.split()[0] for x in MEASURES.split(", "))]
     return source.mapInArrow(run, schema)
 
 
-def judge_repetition(df: DataFrame, key: str, text: str, limits: RepetitionLimits = RepetitionLimits()) -> DataFrame:
+def judge_repetition(df: DataFrame, keep: Sequence[str], text: str, limits: RepetitionLimits = RepetitionLimits()) -> DataFrame:
     """The measures with ``base_failed`` and ``kept``.
 
     ``base_failed``: under 10 words, or over a fifth of the words in 5-word windows that occur
@@ -149,4 +149,4 @@ def judge_repetition(df: DataFrame, key: str, text: str, limits: RepetitionLimit
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     within = (F.col("covered_words") <= limits.covered * F.col("n_words")) & (F.col("longest_repeat") <= limits.longest)
-    return measure_repetition(df, key, text, limits.passage).withColumn("base_failed", failed).withColumn("kept", ~failed & within)
+    return measure_repetition(df, keep, text, limits.passage).withColumn("base_failed", failed).withColumn("kept", ~failed & within)

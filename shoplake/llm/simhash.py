@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.common import as_bytes, saved, words
@@ -61,32 +61,31 @@ def fingerprints(df: DataFrame, key: str, text: str, shingle: int = 3) -> DataFr
 
 
 def _half_keys(values: DataFrame) -> DataFrame:
-    """Each fingerprint with its 66 keys; ``bit``: the bit left out as a mask over the fingerprint, 0 for none."""
-    masks = [0, *(1 << i for i in range(_HALF))]
-    choices = []
+    """Each fingerprint with its 66 keys: the number of the key's kind above 32 bits, half a fingerprint below."""
+    keys = []
     for half in (0, 1):
-        for number, mask in enumerate(masks):
-            value = F.shiftrightunsigned("fingerprint", _HALF * half).bitwiseAND(F.lit(0xFFFFFFFF & ~mask))
-            bit = (mask << _HALF * half) - (1 << 64 if half and number == _HALF else 0)
-            choices.append(F.struct((value + F.lit((half * 33 + number) << _HALF)).alias("key"), F.lit(bit).cast("long").alias("bit")))
-    return values.select("fingerprint", F.inline(F.array(*choices)))
-
-
-def _differ(one: str, two: str):
-    return F.col(one).bitwiseXOR(F.col(two))
+        for number in range(_HALF + 1):
+            mask = 0xFFFFFFFF & ~(1 << number - 1 if number else 0)
+            value = F.shiftrightunsigned("fingerprint", _HALF * half).bitwiseAND(F.lit(mask))
+            keys.append(value + F.lit((half * (_HALF + 1) + number) << _HALF))
+    return values.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
 
 
 def near_links(values: DataFrame, folder: str, crowd: int = CROWD) -> DataFrame:
     """Pairs ``a``, ``b`` of distinct fingerprints that connect all those within two bits of each other."""
-    keys = _half_keys(values)
-    shared = saved(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), f"{folder}/shared")
-    few = saved(keys.join(shared.where(F.col("n") <= crowd), "key"), f"{folder}/few")
-    close = (F.col("one.fingerprint") < F.col("two.fingerprint")) & (F.bit_count(_differ("one.fingerprint", "two.fingerprint")) <= 2)
-    apart = (F.col("one.bit") == 0) | (_differ("one.fingerprint", "two.fingerprint").bitwiseAND(F.col("one.bit")) != 0)
-    pairs = few.alias("one").join(few.alias("two"), (F.col("one.key") == F.col("two.key")) & close & apart)
-    pairs = pairs.select(F.col("one.fingerprint").alias("a"), F.col("two.fingerprint").alias("b"))
-
-    crowded = saved(keys.join(shared.where(F.col("n") > crowd), "key").select("fingerprint").distinct(), f"{folder}/crowded")
+    # Equal fingerprints are one row by now, so the members of a key differ; one shuffle counts them.
+    members = F.count("*").over(Window.partitionBy("key"))
+    shared = saved(_half_keys(values).withColumn("n", members).where("n > 1"), f"{folder}/shared")
+    few = shared.where(F.col("n") <= crowd)
+    one, two = F.col("one.fingerprint"), F.col("two.fingerprint")
+    # Pairs that agree in the whole half are found by its plain key; the others have to differ in the bit left out.
+    kind = F.shiftright("one.key", _HALF)
+    number = (kind % (_HALF + 1)).cast("int")
+    place = F.greatest(number - 1, F.lit(0)) + F.when(kind > _HALF, _HALF).otherwise(0)
+    close = (one < two) & (F.bit_count(one.bitwiseXOR(two)) <= 2) & ((number == 0) | (F.getbit(one.bitwiseXOR(two), place) == 1))
+    pairs = few.alias("one").join(few.alias("two"), (F.col("one.key") == F.col("two.key")) & close).select(one.alias("a"), two.alias("b"))
+
+    crowded = shared.where(F.col("n") > crowd).select("fingerprint").distinct()
     signed = [(1 << i) - (1 << 64 if i == 63 else 0) for i in range(64)]
     bits = F.array(*(F.lit(x).cast("long") for x in signed))
     left_out = F.explode(F.flatten(F.transform(bits, lambda x: F.transform(F.filter(bits, lambda y: F.shiftrightunsigned(y, 1) >= F.shiftrightunsigned(x, 1)), lambda y: x.bitwiseOR(y)))))
