@@ -1,6 +1,6 @@
 """Token ids in raw binary files with a minimal perfect hash index over the document keys.
 
-Shards hold nothing but little-endian 32-bit ids, document after document in the order of their
+Shards hold nothing but little-endian ids of 16 bits (32 for vocabularies over 65,536), document after document in the order of their
 keys. The index is cut into buckets by a hash of the key. In each bucket a minimal perfect hash
 gives every key a slot of its own: bit arrays, one below the other, each place the keys that meet
 no other key there and pass the rest on; the slot is the number of set bits before the key's own.
@@ -11,7 +11,9 @@ foreign key from an indexed one. One lookup costs a few bit tests, whatever the
 from __future__ import annotations
 
 import io
+import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -27,7 +29,9 @@ from tokenizers import Tokenizer
 from shoplake.llm.common import as_bytes, file_system, saved, words
 
 BUCKET_KEYS = 1_000_000
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
+#: Text that is encoded at once.
+BLOCK_BYTES = 4 << 20
 ENTRY = ("shard", "offset", "n_tokens", "start")
 
 
@@ -84,22 +88,42 @@ class PerfectHash:
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the words; for tokenizers that let no token span white space."""
+    """Encodes texts word by word and remembers frequent words.
+
+    For tokenizers that ignore the case of letters, let no token span white space, and split marks
+    from letters. A comma or full stop after a letter is therefore a word of its own here, which
+    leaves fewer different words.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        tokens = [words(t) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        """The ids of each text as little-endian integers of ``width``."""
+        out, begin, size = [], 0, 0
+        for i, text in enumerate(texts):
+            size += len(text)
+            if size >= BLOCK_BYTES or i == len(texts) - 1:
+                out += self._encode(texts[begin : i + 1])
+                begin, size = i + 1, 0
+        return out
+
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
+        tokens = [words(_LAST_MARK.sub(rb" \1", t.lower())) for t in texts]
         new = list(set().union(*tokens).difference(self.known))
         found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, found))
-        return [b"".join(map(self.known.__getitem__, t)) for t in tokens]
+        code = {2: "H", 4: "I"}[self.width.itemsize]
+        self.known.update((w, array(code, e.ids).tobytes()) for w, e in zip(new, found))
+        ids = [b"".join(map(self.known.__getitem__, t)) for t in tokens]
+        for word in new[len(new) - max(0, len(self.known) - REMEMBERED) :]:  # words that come late are rare
+            del self.known[word]
+        return ids
+
+
+_LAST_MARK = re.compile(rb"(?<=[a-z])([.,])(?=\s|\Z)")
 
 
 @lru_cache(maxsize=2)
@@ -117,10 +141,12 @@ class TokenFiles:
 
     folder: str
     buckets: int
+    width: int
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> TokenFiles:
-        return cls(folder, spark.read.parquet(f"{folder}/layout").first()["buckets"])
+        layout = spark.read.parquet(f"{folder}/layout").first()
+        return cls(folder, layout["buckets"], layout["width"])
 
 
 def _bucket(key: str, buckets: int):
@@ -140,13 +166,14 @@ def write_token_files(df: DataFrame, key: str, text: str, tokenizer: str, folder
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, shard, at, out = TaskContext.get().partitionId(), f"ids-{uuid.uuid4().hex}.bin", 0, None
-        end = np.array([end_id], dtype="<u4").tobytes()
+        encode = encoder(tokenizer)
+        end = np.array([end_id], dtype=encode.width).tobytes()
         for batch in batches:
             files, name = file_system(f"{folder}/{shard}")
-            out = out or files.open_output_stream(name)
-            data = [x + end for x in encoder(tokenizer).encode(batch.column(1).to_pylist())]
+            out = out or files.open_output_stream(name, compression=None)
+            data = [x + end for x in encode.encode(batch.column(1).to_pylist())]
             out.write(b"".join(data))
-            sizes = np.array([len(x) // 4 for x in data], dtype=np.int64)
+            sizes = np.array([len(x) // encode.width.itemsize for x in data], dtype=np.int64)
             n = len(data)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([part] * n, pa.int32()), pa.array([shard] * n), pa.array(at + np.cumsum(sizes) - sizes), pa.array(sizes)], names)
             at += int(sizes.sum())
@@ -178,8 +205,9 @@ def write_token_files(df: DataFrame, key: str, text: str, tokenizer: str, folder
         return pd.DataFrame({"bucket": [rows["bucket"].iloc[0]], "file": [path], "n_keys": [len(keys)]})
 
     saved(slots.groupBy("bucket").applyInPandas(index, "bucket int, file string, n_keys long"), f"{folder}/buckets")
-    saved(df.sparkSession.range(1).select(F.lit(buckets).alias("buckets")), f"{folder}/layout")
-    return TokenFiles(folder, buckets)
+    width = encoder(tokenizer).width.itemsize
+    saved(df.sparkSession.range(1).select(F.lit(buckets).alias("buckets"), F.lit(width).alias("width")), f"{folder}/layout")
+    return TokenFiles(folder, buckets, width)
 
 
 def load_bucket(path: str) -> tuple[PerfectHash, dict[str, np.ndarray]]:
@@ -199,7 +227,7 @@ def fetch_tokens(files: TokenFiles, keys: DataFrame, key: str) -> DataFrame:
     Each key is looked up in its bucket, then the shards are read at the offsets found. Keys that
     are not indexed, null among them, have no row.
     """
-    folder = files.folder
+    folder, width = files.folder, files.width
     found = keys.sparkSession.read.parquet(f"{folder}/buckets").select("bucket", "file")
     asked = keys.select(F.col(key).cast("long").alias("key")).where("key is not null").withColumn("bucket", _bucket("key", files.buckets))
 
@@ -226,7 +254,7 @@ def fetch_tokens(files: TokenFiles, keys: DataFrame, key: str) -> DataFrame:
                 if shard != name:
                     store, path = file_system(f"{folder}/{shard}")
                     name, file = shard, store.open_input_file(path)
-                data.append(file.read_at(4 * n, 4 * offset))
+                data.append(np.frombuffer(file.read_at(width * n, width * offset), dtype=f"<u{width}").astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(4), batch.column(3), pa.array(data, pa.binary())], [key, "start", "n_tokens", "ids"])
 
     spread = places.repartition("shard").sortWithinPartitions("shard", "offset")
