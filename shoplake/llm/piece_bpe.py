@@ -27,8 +27,9 @@ from sentencepiece import sentencepiece_model_pb2
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: One character per byte, none of them white space or a control character.
 CHARACTERS = {b: chr(0x4E00 + b) for b in range(256)}
-#: Encoded parts that a worker keeps before it starts over.
-REMEMBERED = 1_000_000
+#: Encoded chunks that a worker keeps, and the characters that it encodes at once.
+REMEMBERED = 500_000
+BLOCK = 4 << 20
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -58,8 +59,8 @@ def model_file(tokens: list[bytes]) -> bytes:
     return model.SerializeToString()
 
 
-class PieceCodec:
-    """Encodes texts to ids and decodes ids to bytes; remembers the parts that it has encoded."""
+class PieceEncoder:
+    """Encodes texts to ids and remembers the chunks that it has encoded."""
 
     def __init__(self, path: str, pattern: str = PATTERN):
         self.tokens = read_ranks(path)
@@ -98,8 +99,18 @@ class PieceCodec:
         text is cut there and the chunks, most of them seen before, are looked up. Texts where a
         space meets more white space are split by the pattern as a whole.
         """
-        if len(self.known) + len(self.after_space) > REMEMBERED:
-            self.known, self.after_space = {}, {}
+        out, begin, size = [], 0, 0
+        for i, text in enumerate(texts):
+            size += len(text)
+            if size >= BLOCK or i == len(texts) - 1:
+                out += self._encode(texts[begin : i + 1])
+                begin, size = i + 1, 0
+                for kept in (self.known, self.after_space):  # what comes late is rare
+                    for _ in range(len(kept) - REMEMBERED):
+                        kept.popitem()
+        return out
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         plain = [not _SPACE_RUN.search(t) for t in texts]
         heads, tails = [], []
         for text, ok in zip(texts, plain):
@@ -111,17 +122,20 @@ class PieceCodec:
         known, after = self.known.__getitem__, self.after_space.__getitem__
         return [b"".join(map(known, h)) + b"".join(map(after, t)) for h, t in zip(heads, tails)]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 _SPACE_RUN = re.compile(r" (?=\s|\Z)")
 
 
 @lru_cache(maxsize=2)
-def codec(path: str, pattern: str = PATTERN) -> PieceCodec:
-    """One codec per worker process."""
-    return PieceCodec(path, pattern)
+def encoder(path: str, pattern: str = PATTERN) -> PieceEncoder:
+    """One encoder per worker process."""
+    return PieceEncoder(path, pattern)
+
+
+@lru_cache(maxsize=2)
+def tokens_of(path: str) -> list[bytes]:
+    """The tokens of a rank file, read once per worker process."""
+    return read_ranks(path)
 
 
 def _kept(df: DataFrame, *columns: str) -> str:
@@ -132,7 +146,7 @@ def encode_texts(df: DataFrame, key: str, text: str, ranks: str, pattern: str =
     """``key`` and ``ids`` (array of int) of each row's whole text; a null text has no ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = codec(ranks, pattern)
+        pieces = encoder(ranks, pattern)
         for batch in batches:
             found = pieces.encode(batch.column(1).to_pylist())
             bounds = np.concatenate(([0], np.cumsum([len(x) // 4 for x in found]))).astype(np.int32)
@@ -148,10 +162,11 @@ def decode_ids(df: DataFrame, ids: str, ranks: str, decoded: str = "decoded") ->
     order = [*df.columns, decoded]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = codec(ranks)
+        piece = tokens_of(ranks).__getitem__
         at = order.index(ids)
         for batch in batches:
-            data = [pieces.decode(x or []) for x in batch.column(at).to_pylist()]
+            # Row by row: as Python integers, the ids of a whole batch would take ten times their size.
+            data = [b"".join(map(piece, row.values.to_numpy().tolist())) if row.is_valid else b"" for row in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], order)
 
     return df.mapInArrow(run, f"{_kept(df, *df.columns)}, `{decoded}` binary")
