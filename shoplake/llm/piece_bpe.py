@@ -28,7 +28,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: One character per byte, none of them white space or a control character.
 CHARACTERS = {b: chr(0x4E00 + b) for b in range(256)}
 #: Encoded chunks that a worker keeps, and the characters that it encodes at once.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 BLOCK = 4 << 20
 
 

@@ -29,6 +29,7 @@ WINDOW = 5
 #: Labelled documents of each class that the model is fitted on at most, chosen by a hash of their key.
 EXAMPLES = 4_000
 BATCH_BYTES = 4 << 20
+BLOCK_WORDS = 50_000
 
 
 @dataclass(frozen=True)
@@ -43,10 +44,10 @@ class _Texts:
     """Texts as numbers of their distinct words."""
 
     def __init__(self, texts: list[bytes]):
-        tokens = [words(t.lower()) for t in texts]
         ids: dict[bytes, int] = defaultdict(count().__next__)
+        tokens = [np.array(list(map(ids.__getitem__, words(t.lower()))), dtype=np.int64) for t in texts]
         self.bounds = spans([len(t) for t in tokens])
-        self.tokens = np.fromiter((i for t in tokens for i in map(ids.__getitem__, t)), dtype=np.int64, count=int(self.bounds[-1]))
+        self.tokens = np.concatenate([*tokens, np.zeros(0, dtype=np.int64)])
         self.words = list(ids)
 
     def windows(self, worth: np.ndarray) -> np.ndarray:
@@ -56,10 +57,13 @@ class _Texts:
         return (total[end] - total[:-1]) / (end - np.arange(len(self.tokens)))
 
 
-def _word_means(values: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
-    """Mean of the rows of ``values`` that belong to each word; owners are sorted and every word has some."""
-    begins = np.searchsorted(owners, np.arange(n))
-    return np.add.reduceat(values, begins, axis=0) / np.diff(np.append(begins, len(owners))).reshape((-1,) + (1,) * (values.ndim - 1))
+def _worths(model: ToxicityModel, found: list[bytes]) -> np.ndarray:
+    """What each word adds to the toxic side: the mean over its n-grams."""
+    worths = []
+    for begin in range(0, len(found), BLOCK_WORDS):
+        ids, owners = word_ngrams(found[begin : begin + BLOCK_WORDS], LENGTHS, BUCKETS)
+        worths.append(np.bincount(owners, weights=model.grams[ids]) / np.bincount(owners))
+    return np.concatenate(worths)
 
 
 class _Trainer:
@@ -103,9 +107,6 @@ def fit_toxicity(texts: list[bytes], labels: np.ndarray, epochs: int = 20, batch
     model sees it, and these windows learn the labels.
     """
     data, trainer, draw = _Texts(texts), _Trainer(), np.random.default_rng(1)
-    ids, owners = word_ngrams(data.words, LENGTHS, BUCKETS)
-    begins = np.searchsorted(owners, np.arange(len(data.words) + 1))
-    sizes = np.diff(begins)
     text_of = np.repeat(np.arange(len(texts)), np.diff(data.bounds))
     pairs = np.unique(data.tokens * len(texts) + text_of)
     used = np.bincount(pairs // len(texts), minlength=len(data.words))
@@ -113,11 +114,10 @@ def fit_toxicity(texts: list[bytes], labels: np.ndarray, epochs: int = 20, batch
 
     def bags(groups: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """N-grams, shares and owners of bags of words."""
-        lengths = np.array([len(g) for g in groups])
-        flat = np.concatenate(groups)
-        n = sizes[flat]
-        at = np.repeat(begins[flat] - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum())
-        return ids[at], np.repeat((1 / (n * np.repeat(lengths, lengths))).astype(np.float32), n), np.repeat(np.repeat(np.arange(len(groups)), lengths), n)
+        bag = np.repeat(np.arange(len(groups)), [len(g) for g in groups])
+        ids, owners = word_ngrams([data.words[i] for g in groups for i in g], LENGTHS, BUCKETS)
+        shares = 1 / (np.bincount(owners)[owners] * np.bincount(bag)[bag[owners]])
+        return ids, shares.astype(np.float32), bag[owners]
 
     common = np.flatnonzero(used >= 3)
     for _ in range(2):
@@ -128,8 +128,7 @@ def fit_toxicity(texts: list[bytes], labels: np.ndarray, epochs: int = 20, batch
     full = np.flatnonzero(np.diff(data.bounds))
     balance = len(labels) / (2 * np.maximum(np.bincount(labels.astype(int), minlength=2), 1))  # both classes count alike
     for _ in range(epochs):
-        worth = _word_means(trainer.model().grams[ids], owners, len(data.words))
-        windows = data.windows(worth)
+        windows = data.windows(_worths(trainer.model(), data.words))
         best = {i: data.bounds[i] + int(np.argmax(windows[data.bounds[i] : data.bounds[i + 1]])) for i in full}
         for part in np.array_split(draw.permutation(full), len(full) // batch + 1):
             if len(part):
@@ -143,8 +142,7 @@ def score_texts(model: ToxicityModel, texts: list[bytes]) -> np.ndarray:
     data = _Texts(texts)
     best = np.zeros(len(texts))
     if data.words:
-        ids, owners = word_ngrams(data.words, LENGTHS, BUCKETS)
-        best = maxima(data.windows(_word_means(model.grams[ids], owners, len(data.words))), data.bounds, 0.0)
+        best = maxima(data.windows(_worths(model, data.words)), data.bounds, 0.0)
     return 1 / (1 + np.exp(-np.clip(best + model.bias, -50, 50)))
 
 
