@@ -23,30 +23,12 @@ from shoplake.specs import CUSTOMERS
 
 NAMESPACE = "models"
 
-# The analysts' customer model: the five columns of customers that have an email.
-CUSTOMERS_MODEL = """
-WITH customers AS (
-    SELECT * FROM {source}
-),
-final AS (
-    SELECT customer_id, name, email, address, signup_date
-    FROM customers
-    WHERE email IS NOT NULL
-)
-SELECT * FROM final
-"""
+# Customers that can be written to, for the analysts.
+CUSTOMERS_MODEL = "SELECT customer_id, name, email, address, signup_date FROM {source} WHERE email IS NOT NULL"
 
-# The starter example models: one row with id 1 and one with a null id, and a view
-# of the first model's row with id 1.
-MY_FIRST_MODEL = """
-WITH source_data AS (
-    SELECT 1 AS id
-    UNION ALL
-    SELECT NULL AS id
-)
-SELECT * FROM source_data
-"""
-MY_SECOND_MODEL = "SELECT * FROM {my_first_model} WHERE id = 1"
+# Two small models that show a table, a view on it, and a data test that finds a null.
+MY_FIRST_MODEL = "SELECT explode(array(1, NULL)) AS id"
+MY_SECOND_MODEL = "SELECT id FROM {my_first_model} WHERE id IS NOT NULL"
 
 
 @dataclass(frozen=True)

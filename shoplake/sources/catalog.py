@@ -156,19 +156,14 @@ def register_partitioned_csv(
     qualified: str,
     location: str,
     partition_column: str,
-    sampling_ratio: float = 1.0,
 ) -> None:
     """Register headed CSV under ``location`` as a table: schema discovered from the files, partitions recovered.
 
-    Column types are inferred from the data (all rows by default; ``sampling_ratio``
-    bounds the inference pass on large datasets); the partition column stays text.
+    Column types are inferred from all rows; the partition column stays text.
     """
     from shoplake.sources.csv import READ_OPTIONS
 
-    reader = spark.read.options(**READ_OPTIONS).option("inferSchema", "true")
-    if sampling_ratio < 1.0:
-        reader = reader.option("samplingRatio", str(sampling_ratio))
-    discovered = reader.csv(location).schema
+    discovered = spark.read.options(**READ_OPTIONS).option("inferSchema", "true").csv(location).schema
     fields = [f for f in discovered.fields if f.name != partition_column]
     namespace = qualified.split(".")[0]
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(namespace)}")

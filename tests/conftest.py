@@ -1,21 +1,14 @@
-"""Shared fixtures: one local Spark session, the test tables and a DuckDB connection over them."""
+"""Shared fixtures: one local Spark session and the folders of the test tables."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def tables(scale: str) -> str:
-    """Folder of the landed tables at one scale (``sf0.001``, ``sf0.01``, ``sf0.1``) or ``odd``."""
-    return os.path.join(DATA_ROOT, scale)
-
+from helpers import tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -36,16 +29,6 @@ def spark() -> SparkSession:
     session.stop()
 
 
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with every landed table of ``tables_dir`` as a view under its own name."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in os.listdir(tables_dir):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{tables_dir}/{name}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def small() -> str:
     return tables("sf0.001")

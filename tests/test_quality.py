@@ -14,7 +14,7 @@ from shoplake.specs import ORDERS
 
 def people(spark):
     # A three-row table of made-up people.
-    return spark.createDataFrame([("Alice", 34), ("Bob", 45), ("Charlie", 29)], "name string, age bigint")
+    return spark.createDataFrame([("Noor", 51), ("Ines", 62), ("Tarek", 38)], "name string, age bigint")
 
 
 def test_all_constraints_pass_on_a_clean_table(spark):
@@ -23,14 +23,14 @@ def test_all_constraints_pass_on_a_clean_table(spark):
         quality.ERROR,
         (
             quality.has_size(lambda n: n == 3),
-            quality.has_min("age", lambda m: m == 29),
+            quality.has_min("age", lambda m: m == 38),
             quality.is_complete("name"),
             quality.is_unique("name"),
         ),
     )
     result = quality.verify(spark, people(spark), check)
     assert result.status == quality.SUCCESS
-    assert [r.value for r in result.results] == [3.0, 29.0, 1.0, 1.0]
+    assert [r.value for r in result.results] == [3.0, 38.0, 1.0, 1.0]
 
 
 def test_uniqueness_is_not_distinctness(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import duck, tables
+from helpers import duck, tables
 
 from shoplake.plans import activity, basics, checks, features, models, propensity, schedule
 from shoplake.plans.changes import current
