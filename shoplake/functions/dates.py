@@ -53,11 +53,6 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(epoch_seconds(ts) / F.lit(86_400)).cast("int"))
 
 
-def utc_midnight(date: Column) -> Column:
-    """Midnight UTC of a calendar date, as a timestamp."""
-    return F.timestamp_seconds(F.unix_date(date).cast("bigint") * F.lit(86_400))
-
-
 def hour_start(ts: str | Column) -> Column:
     """The timestamp truncated to its UTC hour."""
     return F.timestamp_seconds(F.floor(epoch_seconds(ts) / F.lit(3_600)) * F.lit(3_600))

@@ -23,15 +23,29 @@ def _col(column: str | Column) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def as_object(value: str | Column) -> Column:
-    """A parsed VARIANT when it holds a JSON object, else null."""
-    value = _col(value)
-    return F.when(F.schema_of_variant(value).startswith("OBJECT"), value)
+def parse_closed(text: str | Column) -> Column:
+    """The text parsed as a VARIANT array of its value and a hash of the text; ``as_object`` takes the value out.
+
+    Spark's parser stops at the end of the first value and ignores what follows. With the hash
+    expected behind the value, text after it (a second record, say) no longer goes unnoticed.
+    """
+    text = _col(text)
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def as_object(parsed: str | Column, text: str | Column) -> Column:
+    """The value of a ``parse_closed`` result when ``text`` is one JSON object and nothing else, else null."""
+    parsed = _col(parsed)
+    value = F.try_variant_get(parsed, "$[0]", "variant")
+    alone = (F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(_col(text))) & F.try_variant_get(
+        parsed, "$[2]", "variant"
+    ).isNull()
+    return F.when(alone & F.schema_of_variant(value).startswith("OBJECT"), value)
 
 
 def parse_json_object(text: str | Column) -> Column:
-    """The text parsed as a VARIANT when it is a JSON object, else null."""
-    return as_object(F.try_parse_json(_col(text)))
+    """The text parsed as a VARIANT when it is one JSON object, else null."""
+    return as_object(parse_closed(text), text)
 
 
 def json_field(obj: Column, name: str, spark_type: str) -> Column:

@@ -235,8 +235,8 @@ def history(feed: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def state_totals(events: DataFrame, spec: TableSpec, measure: str) -> DataFrame:
-    """Live keys and the exact sum of ``measure`` over them after every stamp of ``events``.
+def state_totals(events: DataFrame, spec: TableSpec, measure: str, stamps: DataFrame | None = None) -> DataFrame:
+    """Live keys and the exact sum of ``measure`` over them after every stamp of ``events`` and of ``stamps``.
 
     Each event changes the totals by the difference between the key's state after it
     and before it (its previous event), so the totals after stamp S are a running sum
@@ -264,6 +264,10 @@ def state_totals(events: DataFrame, spec: TableSpec, measure: str) -> DataFrame:
         .groupBy(STAMP)
         .agg(F.sum("d_live").alias("d_live"), F.sum("d_priced").alias("d_priced"), F.sum("d_amount").alias("d_amount"))
     )
+    if stamps is not None:
+        none = {name: F.lit(0) for name in ("d_live", "d_priced", "d_amount")}
+        unchanged = stamps.select(STAMP).distinct().join(deltas.select(STAMP), STAMP, "left_anti")
+        deltas = deltas.unionByName(unchanged.withColumns(none))
     running = Window.orderBy(STAMP).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return deltas.select(
         STAMP,

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from shoplake.functions.dates import batch_hour_stamp as hour_stamp
 from shoplake.functions.dates import epoch_seconds as to_epoch_seconds
 from shoplake.functions.dates import from_epoch_seconds, iso_timestamp as to_iso, utc_date
-from shoplake.plans.changes import current
+from shoplake.plans.changes import stored_current
 from shoplake.plans.sqltext import CURRENT_CUSTOMERS_SQL
 from shoplake.session import run_folder
 from shoplake.specs import ACTIVITY_COLUMNS, CUSTOMERS
 from shoplake.streaming.activity import (
     CONSUMED_COLUMNS,
-    RECORDS,
     customer_activity_state,
     decoded,
     distinct_activity,
@@ -27,6 +26,7 @@ from shoplake.streaming.activity import (
     hourly_customer_state,
     landed_record_stream,
     publish_messages,
+    read_sink,
     records,
     run_consumer,
     latest_groups,
@@ -171,7 +171,7 @@ def activity_with_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     execution picks a broadcast when the measured size allows it and splits the
     partition of a hot customer otherwise.
     """
-    customers = current(spark, tables_dir, CUSTOMERS).select("customer_id", "name", "email")
+    customers = stored_current(spark, tables_dir, CUSTOMERS).select("customer_id", "name", "email")
     return (
         distinct_activity(spark, tables_dir)
         .select("seq_no", "customer_id", "activity", "event_time")
@@ -192,25 +192,26 @@ def consume_activity(spark: SparkSession, tables_dir: str, lake: str | None = No
     """Stream consumer: decode records into a sink, quarantining undecodable ones."""
     lake = lake or run_folder(spark, "consume-activity")
     run_consumer(landed_record_stream(spark, tables_dir), f"{lake}/sink", f"{lake}/quarantine", f"{lake}/_checkpoints")
-    return spark.read.parquet(f"{lake}/sink").select(*CONSUMED_COLUMNS)
+    return read_sink(spark, f"{lake}/sink").select(*CONSUMED_COLUMNS)
 
 
 def activity_to_lake(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Land the decoded stream in a lake table partitioned by event date, with a checkpoint.
 
-    The job runs until the input is exhausted; a second run on the same checkpoint
-    finds nothing new and adds nothing.
+    The job stops after its first micro-batch and is restarted on the same checkpoint, where it
+    runs until the input is exhausted; a further run finds nothing new and adds nothing.
     """
     lake = lake or run_folder(spark, "activity-lake")
-    for _ in range(2):
+    for stop_after in (1, None, None):
         run_consumer(
             landed_record_stream(spark, tables_dir),
             f"{lake}/activity",
             f"{lake}/quarantine",
             f"{lake}/_checkpoints",
             partition_by_date=True,
+            stop_after=stop_after,
         )
-    return spark.read.parquet(f"{lake}/activity").select(
+    return read_sink(spark, f"{lake}/activity", partition_by_date=True).select(
         "seq_no", "customer_id", "product_id", "activity", "event_time", "arrival_ts", "event_date"
     )
 
@@ -276,22 +277,6 @@ FROM ({CONSUMED_SQL}) AS c
 """
 
 
-def replay_activity(spark: SparkSession, tables_dir: str, lake: str | None = None, max_records: int = 100) -> DataFrame:
-    """Replay the activity log from its oldest record, at most ``max_records`` per micro-batch."""
-    from shoplake.streaming import broker
-
-    lake = lake or run_folder(spark, "replay-activity")
-    broker.replay(spark, f"{tables_dir.rstrip('/')}/{RECORDS}.parquet", f"{lake}/delivered", f"{lake}/_checkpoint", max_records)
-    return broker.delivered(spark, f"{lake}/delivered")
-
-
-REPLAY_ACTIVITY_SQL = """
-SELECT seq_no, partition_key, data, arrival_ts,
-       CAST((row_number() OVER (ORDER BY seq_no) - 1) // 100 AS BIGINT) AS batch_no
-FROM activity_records
-"""
-
-
 def product_conversion_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product and UTC event day: views, cart adds, purchases and the view-to-purchase rate.
 

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.changes import (
-    TYPE_RANK,
     bad_changes,
     change_rows,
     current_table,
     derive_feed_changes,
+    full_load_stamps,
     history,
     normalised_event_type,
     stamp_events,
@@ -37,6 +37,16 @@ def current(spark: SparkSession, tables_dir: str, spec: TableSpec) -> DataFrame:
     return current_table(read_feed(spark, tables_dir, spec), spec)
 
 
+def stored_current(spark: SparkSession, tables_dir: str, spec: TableSpec) -> DataFrame:
+    """The current table written to a new folder and read back, to be joined by its key.
+
+    The lazy table comes out of a window partitioned by the key. A join would reuse that
+    partitioning, and adaptive execution then leaves the partition of a hot key whole. Read from
+    files, both sides are shuffled for the join and a hot key's partition is split.
+    """
+    return publish(spark, current(spark, tables_dir, spec), f"{run_folder(spark, 'joined')}/{spec.table}")
+
+
 def publish_current(spark: SparkSession, tables_dir: str, spec: TableSpec, lake: str | None = None) -> DataFrame:
     """Quarantine the feed's bad change rows, then write and return the current table."""
     lake = lake or run_folder(spark, f"current-{spec.table}")
@@ -194,10 +204,10 @@ COUNT_ROWS_SQL = "\nUNION ALL\n".join(
 def orphan_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current orders whose customer or product is missing from the current tables."""
     orders = current(spark, tables_dir, ORDERS)
-    customers = current(spark, tables_dir, CUSTOMERS).select(
+    customers = stored_current(spark, tables_dir, CUSTOMERS).select(
         F.col("customer_id"), F.lit(True).alias("has_customer")
     )
-    products = current(spark, tables_dir, PRODUCTS).select(F.col("product_id"), F.lit(True).alias("has_product"))
+    products = stored_current(spark, tables_dir, PRODUCTS).select(F.col("product_id"), F.lit(True).alias("has_product"))
     return (
         orders.select("order_id", "customer_id", "product_id")
         .join(customers, "customer_id", "left")
@@ -232,7 +242,8 @@ def order_state_per_batch(spark: SparkSession, tables_dir: str, lake: str | None
     key's winning event (deletes included) is written to ``state/ingestion_date=S``,
     replacing only that stamp's folder, so rerunning a batch rewrites the same rows.
     The state after S is the latest event per key up to S; the report is a running
-    sum of the changes each batch made, so no batch rewrites the whole table.
+    sum of the changes each batch made, so no batch rewrites the whole table. A batch
+    that holds no applicable change reports the totals as they were.
     """
     lake = lake or run_folder(spark, "order-state")
     feed = read_feed(spark, tables_dir, ORDERS)
@@ -246,8 +257,10 @@ def order_state_per_batch(spark: SparkSession, tables_dir: str, lake: str | None
         .parquet(log_path)
     )
     log = spark.read.schema(events.schema).parquet(log_path)
-    reported = log.filter(F.col(TYPE_RANK) > F.lit(0)).select(STAMP).distinct()
-    totals = state_totals(log, ORDERS, "price")
+    _, latest = full_load_stamps(feed)
+    batches = change_rows(feed)
+    reported = (batches if latest is None else batches.filter(F.col(STAMP) >= F.lit(latest))).select(STAMP).distinct()
+    totals = state_totals(log, ORDERS, "price", reported)
     return totals.join(reported, STAMP).select(
         STAMP, F.col("live").alias("live_orders"), F.col("total").alias("total_price")
     )
@@ -256,8 +269,7 @@ def order_state_per_batch(spark: SparkSession, tables_dir: str, lake: str | None
 ORDER_STATE_PER_BATCH_SQL = f"""
 WITH stamps AS (
   SELECT DISTINCT ingestion_date AS s FROM order_feed
-  WHERE process_type = 'cdc' AND order_id IS NOT NULL
-    AND upper(trim(event_type)) IN ('INSERT', 'UPDATE', 'DELETE')
+  WHERE process_type = 'cdc'
     AND ingestion_date >= (SELECT max(ingestion_date) FROM order_feed WHERE process_type = 'full_load')),
 base AS (
   SELECT order_id, customer_id, product_id, quantity, price, order_date FROM order_feed
@@ -279,8 +291,9 @@ ranked AS (
       customer_id ASC NULLS LAST, product_id ASC NULLS LAST, quantity ASC NULLS LAST, price ASC NULLS LAST,
       order_date ASC NULLS LAST) AS rn
   FROM cand)
-SELECT s AS ingestion_date, count(*) AS live_orders, CAST(sum(CAST(price AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_price
-FROM ranked WHERE rn = 1 AND type_rank <> 3 GROUP BY s
+SELECT stamps.s AS ingestion_date, count(order_id) AS live_orders,
+       CAST(sum(CAST(price AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_price
+FROM stamps LEFT JOIN ranked ON ranked.s = stamps.s AND rn = 1 AND type_rank <> 3 GROUP BY stamps.s
 """
 
 

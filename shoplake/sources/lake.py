@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Lake zones, in the order data moves through them.
@@ -39,13 +40,21 @@ def write_parquet(
     mode: str = "overwrite",
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Write ``df`` as Parquet at ``path``; refuses a target that is also an input."""
+    """Write ``df`` as Parquet at ``path``; refuses a target that is also an input.
+
+    A target that does not exist yet cannot be an input, so input files are only listed when an
+    existing dataset is replaced or added to.
+    """
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    try:
+        writer.mode("error").parquet(path)
+        return
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
     if any(_under(p, path) for p in input_paths(df)):
         raise ValueError(f"refusing to write {path}: the data being written is read from it")
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.mode(mode).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.dates import epoch_seconds, from_epoch_seconds, utc_date
-from shoplake.functions.jsoncodec import as_object, decode_activity
+from shoplake.functions.jsoncodec import as_object, decode_activity, parse_closed
 from shoplake.sources.feeds import read_table
 
 RECORDS = "activity_records"
@@ -37,9 +37,9 @@ def decoded(records: DataFrame) -> DataFrame:
     the expressions and filters that read its fields.
     """
     parsed = records.select(
-        "seq_no", "data", "arrival_ts", F.explode(F.array(F.try_parse_json("data"))).alias("parsed")
+        "seq_no", "data", "arrival_ts", F.explode(F.array(parse_closed("data"))).alias("parsed")
     )
-    message = decode_activity(as_object("parsed")).alias("m")
+    message = decode_activity(as_object("parsed", "data")).alias("m")
     return parsed.select("seq_no", "data", "arrival_ts", message).select(
         "seq_no", "data", "arrival_ts", "m.customer_id", "m.product_id", "m.activity", "m.ts", "m.corrupt", "m.valid"
     )
@@ -140,11 +140,30 @@ def landed_record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- stream jobs
 
 
+SINK_SCHEMA = (
+    "seq_no bigint, customer_id bigint, product_id bigint, activity string, event_time timestamp, arrival_ts timestamp"
+)
+
+
+def read_sink(spark: SparkSession, path: str, partition_by_date: bool = False) -> DataFrame:
+    """The rows that ``run_consumer`` wrote; none if no record was valid."""
+    partitions = "event_date date, batch_id bigint" if partition_by_date else "batch_id bigint"
+    return spark.read.schema(f"{SINK_SCHEMA}, {partitions}").parquet(path).drop("batch_id")
+
+
 def run_consumer(
-    stream: DataFrame, sink: str, quarantine: str, checkpoint: str, partition_by_date: bool = False
+    stream: DataFrame,
+    sink: str,
+    quarantine: str,
+    checkpoint: str,
+    partition_by_date: bool = False,
+    stop_after: int | None = None,
 ) -> None:
     """Decode a record stream into ``sink`` and quarantine bad records, until the input is exhausted.
 
+    ``stop_after`` ends the run once that many micro-batches are written, for a job that works in
+    limited time slots; the next run on the same checkpoint goes on from there.
+
     One query reads and decodes each micro-batch once and writes both outputs. Every
     batch's rows go to folders keyed by its batch id (below ``event_date`` folders when
     ``partition_by_date``), replacing only those folders, so a batch replayed after a
@@ -152,6 +171,8 @@ def run_consumer(
     the last committed batch. Readers select the record columns and leave ``batch_id``.
     """
 
+    written = []
+
     def deliver(batch: DataFrame, batch_id: int) -> None:
         rows = decoded(spread(batch)).persist()
         try:
@@ -164,6 +185,7 @@ def run_consumer(
             _replace_partitions(good, sink, partitions)
             bad = invalid_rows(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             _replace_partitions(bad, quarantine, ["batch_id"])
+            written.append(batch_id)
         finally:
             rows.unpersist()
 
@@ -173,6 +195,10 @@ def run_consumer(
         .trigger(availableNow=True)
         .start()
     )
+    if stop_after is not None:
+        while len(written) < stop_after and not query.awaitTermination(0.05):
+            pass
+        query.stop()
     query.awaitTermination()
 
 

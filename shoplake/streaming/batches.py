@@ -35,16 +35,15 @@ VERSION = "batch_id"
 
 
 def raw_stream(
-    spark: SparkSession, root: str, table: str, process_type: str, schema: StructType, max_files: int = 1000
+    spark: SparkSession, root: str, table: str, process_type: str, schema: StructType
 ) -> DataFrame:
     """New files of one table and process type in the raw zone, as a stream with the stamp column.
 
-    A backlog is worked off in micro-batches of at most ``max_files`` files.
+    A micro-batch takes all files that have landed, so a batch stamp is never split over two of them.
     """
     full = StructType([*schema.fields, StructField(STAMP, StringType(), True)])
     return (
         spark.readStream.options(**READ_OPTIONS)
-        .option("maxFilesPerTrigger", max_files)
         .schema(full)
         .csv(raw_table_path(root, table, process_type))
         .withColumn(PROCESS_TYPE, F.lit(process_type))
@@ -93,11 +92,6 @@ def winners(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return first_per_key(rows, [spec.key], [desc(STAMP), desc(TYPE_RANK), *[asc(c) for c in spec.values]])
 
 
-def merge_state(state: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """New state: per key the winner among the state row and the applicable change rows."""
-    return winners(state.select(*spec.columns, STAMP, TYPE_RANK).unionByName(change_events(changes, spec)), spec)
-
-
 def live_rows(state: DataFrame, spec: TableSpec) -> DataFrame:
     """The published table: state rows whose winner is not a delete."""
     return state.filter(F.col(TYPE_RANK) != F.lit(len(EVENT_TYPES))).select(*spec.columns)

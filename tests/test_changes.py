@@ -198,6 +198,31 @@ def test_state_after_the_last_batch_equals_the_current_table(spark, small):
     assert last.total_price == total
 
 
+def test_a_batch_of_bad_rows_only_reports_unchanged_totals(spark):
+    from shoplake.plans.changes import order_state_per_batch
+    from shoplake.session import run_folder
+
+    rows = [
+        ("full_load", "2026030106", None, 1, 10.0),
+        ("full_load", "2026030106", None, 2, 5.0),
+        ("cdc", "2026030105", "DELETE", 2, None),
+        ("cdc", "2026030107", "UPSERT", 1, 99.0),
+        ("cdc", "2026030107", "DELETE", None, None),
+        ("cdc", "2026030108", "DELETE", 1, None),
+        ("cdc", "2026030109", "DELETE", 2, None),
+        ("cdc", "2026030110", None, 2, 1.0),
+    ]
+    feed = spark.createDataFrame(rows, "process_type string, ingestion_date string, event_type string, order_id int, price double")
+    tables = run_folder(spark, "bad-batch")
+    feed.selectExpr(
+        "*", "1 as customer_id", "1 as product_id", "1 as quantity", "'2026-03-01' as order_date"
+    ).write.parquet(f"{tables}/order_feed.parquet")
+    got = order_state_per_batch(spark, tables).orderBy("ingestion_date").collect()
+    assert [(r[0], r[1], None if r[2] is None else float(r[2])) for r in got] == [
+        ("2026030107", 2, 15.0), ("2026030108", 1, 5.0), ("2026030109", 0, None), ("2026030110", 0, None)
+    ]
+
+
 feed_rows = st.lists(
     st.tuples(
         st.integers(min_value=1, max_value=6),

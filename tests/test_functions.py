@@ -109,3 +109,11 @@ def test_published_messages_decode_to_the_same_values(spark, rows):
         jsoncodec.decode_activity(jsoncodec.parse_json_object("value")).alias("m")
     ).select("m.customer_id", "m.product_id", "m.activity", "m.ts", "m.valid")
     assert sorted(decoded.collect(), key=repr) == sorted(((*r, True) for r in rows), key=repr)
+
+
+def test_text_around_a_json_object_makes_it_corrupt(spark):
+    # Made-up messages.
+    texts = ['{"a": 1}', '  {"a": 1}  ', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{},0', '{},0] x', '{}],[0', "[1]", "null", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "data string")
+    parsed = [r[0] for r in df.select(jsoncodec.parse_json_object("data").isNotNull()).collect()]
+    assert parsed == [True, True] + [False] * 10

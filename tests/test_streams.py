@@ -10,8 +10,7 @@ from shoplake.operators.changes import current_table
 from shoplake.session import run_folder
 from shoplake.sources.raw_zone import feed_schema, land_batches
 from shoplake.specs import ORDERS
-from shoplake.streaming import broker
-from shoplake.streaming.activity import record_stream, run_consumer
+from shoplake.streaming.activity import consumed, read_sink, record_stream, run_consumer
 from shoplake.streaming.batches import apply_change_stream, current_master, ingest_new_files, raw_stream, to_state
 from shoplake.operators.changes import full_load, full_load_stamps
 
@@ -78,19 +77,33 @@ def test_change_stream_out_of_order_and_replayed_batches(spark, small):
     assert master.exceptAll(expected).count() == 0 and expected.exceptAll(master).count() == 0
 
 
-def test_replay_is_bounded_ordered_and_resumes(spark, small):
-    root = run_folder(spark, "replay")
-    log = os.path.join(small, "activity_records.parquet")
-    broker.replay(spark, log, f"{root}/out", f"{root}/ck", max_records=500)
-    broker.replay(spark, log, f"{root}/out", f"{root}/ck", max_records=500)
-    out = broker.delivered(spark, f"{root}/out")
-    source = spark.read.parquet(log)
-    assert out.drop("batch_no").exceptAll(source).count() == 0 and source.exceptAll(out.drop("batch_no")).count() == 0
-    batches = out.groupBy("batch_no").agg(F.count(F.lit(1)).alias("n"), F.min("seq_no").alias("lo"), F.max("seq_no").alias("hi"))
-    rows = sorted(batches.collect())
-    assert [r.batch_no for r in rows] == list(range(len(rows)))
-    assert all(1 <= r.n <= 500 for r in rows)
-    assert all(a.hi <= b.lo for a, b in zip(rows, rows[1:]))
+def test_a_consumer_stopped_midway_goes_on_from_there(spark, small):
+    root = run_folder(spark, "consumer-stopped")
+    log = records(spark, small)
+    log.repartition(6).write.parquet(f"{root}/landing")
+
+    def run(stop_after=None):
+        stream = record_stream(spark, f"{root}/landing", "*.parquet", max_files=1)
+        run_consumer(stream, f"{root}/sink", f"{root}/quarantine", f"{root}/ck", stop_after=stop_after)
+
+    run(stop_after=2)
+    begun = read_sink(spark, f"{root}/sink").count()
+    run()
+    run()
+    sink, expected = read_sink(spark, f"{root}/sink"), consumed(log)
+    assert 0 < begun < sink.count()
+    assert sink.exceptAll(expected).count() == 0 and expected.exceptAll(sink).count() == 0
+
+
+def test_records_without_a_valid_message_leave_an_empty_sink(spark, small):
+    from shoplake.plans import activity
+
+    root = run_folder(spark, "no-valid-record")
+    # Made-up broken messages.
+    broken = records(spark, small).limit(5).withColumn("data", F.lit('{"customer_id": 1'))
+    broken.write.parquet(f"{root}/activity_records.parquet")
+    assert activity.consume_activity(spark, root).count() == 0
+    assert activity.activity_to_lake(spark, root).count() == 0
 
 
 def test_running_counts_over_two_runs_equal_the_batch_counts(spark, small):
