@@ -140,12 +140,15 @@ def _register_current_customers(spark: SparkSession, tables_dir: str, view: str)
     return view
 
 
+def build_customers_model(spark: SparkSession, source: str) -> DataFrame:
+    """Build the ``customers`` model from the table or view ``source``."""
+    build_models(spark, [LAKE_MODELS[0]], run_folder(spark, "models"), {"source": source})
+    return spark.table(f"{NAMESPACE}.customers")
+
+
 def clean_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``customers`` model: current customers that have an email, stored as a table."""
-    location = run_folder(spark, "models")
-    source = _register_current_customers(spark, tables_dir, "current_customers")
-    build_models(spark, [LAKE_MODELS[0]], location, {"source": source})
-    return spark.table(f"{NAMESPACE}.customers")
+    return build_customers_model(spark, _register_current_customers(spark, tables_dir, "current_customers"))
 
 
 CLEAN_CUSTOMERS_SQL = CUSTOMERS_MODEL.format(source=f"({CURRENT_CUSTOMERS_SQL})")

@@ -1,47 +1,183 @@
-"""The scheduled lake run: land the batches, run the zone job for every table and
-process type, then build the SQL models and run their data tests.
+"""The scheduled lake run: take the batches that are new, bring every table up to date, rebuild the models.
 
-The three tables are independent until the models, so each table's landing and
-zone jobs run as concurrent Spark jobs in the one session: small steps of one table
-overlap with those of the others instead of leaving the cluster idle between them.
+A run reads only batches stamped after the last one it has taken. It merges them into each table's
+master and aggregates the curated tables from that new master, so the two always agree. Both are
+written to folders of their own run and checked there; only then do the catalog tables
+(``master.<table>``, ``curated.<table>_aggregated``) and the run's progress record point to them.
+A failed check or a lost run therefore leaves the earlier tables in place, and the next run takes
+the same batches again. A run with nothing new changes nothing.
 
-Every step appends its outcome to the run's step log, which the run returns. A
-failed quality gate stops its table's jobs with an error after recording the
-failure, the other tables finish, and the run then raises before the models; a
-failing data test is recorded as a failed ``tests`` step and does not stop it.
+Batches arrive in ascending order of their stamps, one folder an hour. The three tables are
+independent until the models, so they run as concurrent Spark jobs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import astuple, dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shoplake.plans.models import run_models_and_tests
-from shoplake.plans.zones import Lake, change_zones, full_load_zones, today_utc
+from shoplake.operators import quality
+from shoplake.operators.changes import bad_changes, full_load, good_changes, merge_changes
+from shoplake.plans.audit import SUCCESS
+from shoplake.plans.models import build_customers_model, run_models_and_tests
+from shoplake.plans.zones import CATALOG_ZONES, Lake, gate, group_sum, stage_table, stock_per_category, today_utc
+from shoplake.sources.catalog import register_table
 from shoplake.sources.feeds import read_feed
-from shoplake.sources.raw_zone import feed_schema, land_batches, scan_raw
-from shoplake.specs import FULL_LOAD, SPECS, TableSpec
+from shoplake.sources.lake import publish, read_parquet, write_parquet
+from shoplake.sources.raw_zone import feed_schema, land_batches, scan_raw, scan_raw_table
+from shoplake.specs import CUSTOMERS, FULL_LOAD, ORDERS, PROCESS_TYPE, PRODUCTS, SPECS, STAMP, TableSpec
 
 
-def table_run(lake: Lake, spec: TableSpec, tables_dir: str, as_of: dt.date) -> None:
-    """Land one table's batches, then run its full-load and change zone jobs."""
-    feed = read_feed(lake.spark, tables_dir, spec)
-    land_batches(feed, spec.table, lake.root)
-    lake.log.record("landing", spec.table, "all", "success")
-    full_load_zones(lake, spec, scan_raw(lake.spark, lake.root, spec.table, FULL_LOAD, feed_schema(feed)), as_of)
-    change_zones(lake, spec, feed)
+@dataclass(frozen=True)
+class Progress:
+    """What the runs so far have made of one table."""
+
+    upto: str | None = None  # greatest batch stamp taken
+    master: str | None = None  # folder of the present master
+    master_rows: int = 0
+    curated_total: int | None = None
+
+
+PROGRESS_SCHEMA = "upto string, master string, master_rows bigint, curated_total bigint"
+
+#: Curated tables: how they come out of the master, their key and their total.
+CURATED = {
+    ORDERS.table: (lambda master: group_sum(master, "product_id", "quantity"), "product_id", "sum_quantity"),
+    PRODUCTS.table: (stock_per_category, "category", "stock"),
+}
+
+
+def progress(lake: Lake, spec: TableSpec) -> Progress:
+    """The progress that the latest run recorded for a table; a blank one before the first."""
+    try:
+        records = lake.spark.read.schema(PROGRESS_SCHEMA).parquet(f"{lake.root}/_progress/{spec.table}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return Progress()
+    return Progress(**records.orderBy(F.col("upto").desc()).first().asDict())
+
+
+def take_new_batches(lake: Lake, spec: TableSpec, schema: StructType) -> tuple[int, Progress]:
+    """Merge one table's new batches into its master and curated table; returns their rows and the progress."""
+    before = progress(lake, spec)
+    new = scan_raw_table(lake.spark, lake.root, spec, schema)
+    if before.upto is not None:
+        new = new.filter(F.col(STAMP) > F.lit(before.upto))
+    found = new.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max(STAMP).alias("upto"),
+        F.max(F.when(F.col(PROCESS_TYPE) == F.lit(FULL_LOAD), F.col(STAMP))).alias("full_load"),
+        F.sort_array(F.collect_set(PROCESS_TYPE)).alias("kinds"),
+    ).first()
+    if not found["rows"]:
+        return 0, before
+
+    def done(step: str) -> None:
+        """Record a step for each process type among the batches it has worked on."""
+        for kind in found["kinds"]:
+            lake.log.record(step, spec.table, kind, SUCCESS, found["upto"])
+
+    def checked(rows: DataFrame, check: quality.Check, step: str) -> None:
+        gate(lake, rows, check, step, spec.table, found["kinds"][0], found["upto"])
+
+    version = f"run={uuid.uuid4().hex[:12]}"
+    write_parquet(bad_changes(new, spec), f"{lake.path('02_staging', f'_rejected/{spec.table}_changes')}/{version}")
+    done("staging")
+    # A new full load replaces the master; else the changes go onto the present one.
+    if found["full_load"] is None and before.master is not None:
+        base = read_parquet(lake.spark, before.master)
+    else:
+        base = full_load(new, spec, found["full_load"])
+    merged = merge_changes(base, good_changes(new, spec, since=found["full_load"]), spec)
+    folder = f"{lake.path('04_master', spec.table)}/{version}"
+    master = publish(lake.spark, merged, folder)
+    rows = master.count()
+    if rows:
+        checked(master, quality.key_check(f"{spec.table} master", spec.key), "validation_master")
+
+    ready, total = {f"{CATALOG_ZONES['04_master']}.{spec.table}": folder}, None
+    if spec.table in CURATED:
+        aggregate, key, measure = CURATED[spec.table]
+        name = f"{spec.table}_aggregated"
+        curated_folder = f"{lake.path('06_curated', name)}/{version}"
+        curated = publish(lake.spark, aggregate(master), curated_folder)
+        if rows:
+            check = quality.Check(f"{spec.table} curated", quality.WARNING, (quality.is_unique(key),))
+            checked(curated, check, "validation_curated")
+        total = curated.agg(F.sum(measure)).first()[0]
+        ready[f"{CATALOG_ZONES['06_curated']}.{name}"] = curated_folder
+        done("aggregation")
+
+    for table, location in ready.items():
+        register_table(lake.spark, table, location)
+    after = Progress(found["upto"], folder, rows, total)
+    lake.spark.createDataFrame([astuple(after)], PROGRESS_SCHEMA).write.mode("append").parquet(
+        f"{lake.root}/_progress/{spec.table}"
+    )
+    done("mastering")
+    return found["rows"], after
+
+
+def for_every_table(action) -> dict[str, object]:
+    """The results of ``action(spec)`` for all tables, run concurrently; the first error is raised when all have ended."""
+    with ThreadPoolExecutor(max_workers=len(SPECS)) as pool:
+        runs = {spec.table: pool.submit(action, spec) for spec in SPECS.values()}
+    return {table: run.result() for table, run in runs.items()}
+
+
+def incremental_lake_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the feeds batch by batch with a run after each; per batch and table, what the run took and left.
+
+    Columns: the batch stamp, the table, the batch's rows, the rows of the master after the run and
+    the curated total (units ordered, stock). A last run finds nothing new.
+    """
+    lake = Lake.fresh(spark, "incremental")
+    feeds = {spec.table: read_feed(spark, tables_dir, spec) for spec in SPECS.values()}
+    stamps = sorted({row[0] for feed in feeds.values() for row in feed.select(STAMP).distinct().collect()})
+    report = []
+    for stamp in [*stamps, None]:
+
+        def run(spec: TableSpec) -> tuple[int, Progress]:
+            feed = feeds[spec.table]
+            if stamp is not None:
+                land_batches(feed.filter(F.col(STAMP) == F.lit(stamp)), spec.table, lake.root)
+            return take_new_batches(lake, spec, feed_schema(feed))
+
+        taken = for_every_table(run)
+        if taken[CUSTOMERS.table][0]:
+            build_customers_model(spark, f"master.{CUSTOMERS.table}")
+            lake.log.record("models", "models", "sql", SUCCESS, stamp)
+        if stamp is not None:
+            report += [(stamp, table, rows, now.master_rows, now.curated_total) for table, (rows, now) in taken.items()]
+    return spark.createDataFrame(
+        report, "ingestion_date string, table_name string, new_rows bigint, master_rows bigint, curated_total bigint"
+    )
 
 
 def scheduled_lake_run(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """One scheduled run over all landed batches; returns the run's step log."""
+    """One scheduled run over all landed batches, then the models and their tests; returns the run's step log.
+
+    A failing data test is recorded as a failed ``tests`` step and does not stop the run.
+    """
     as_of = as_of or today_utc()
     lake = Lake.fresh(spark, "scheduled")
-    with ThreadPoolExecutor(max_workers=len(SPECS)) as pool:
-        runs = [pool.submit(table_run, lake, spec, tables_dir, as_of) for spec in SPECS.values()]
-    for run in runs:
-        run.result()
+
+    def run(spec: TableSpec) -> None:
+        feed = read_feed(spark, tables_dir, spec)
+        schema = feed_schema(feed)
+        land_batches(feed, spec.table, lake.root)
+        lake.log.record("landing", spec.table, "all", SUCCESS)
+        stage_table(lake, spec, scan_raw(spark, lake.root, spec.table, FULL_LOAD, schema), as_of)
+        take_new_batches(lake, spec, schema)
+
+    for_every_table(run)
     run_models_and_tests(spark, tables_dir, log=lake.log)
     return lake.log.read().orderBy(F.col("logged_at"))

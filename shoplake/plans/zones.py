@@ -194,6 +194,13 @@ def group_sum(df: DataFrame, key: str, measure: str) -> DataFrame:
     return df.groupBy(key).agg(F.sum(measure).cast("bigint").alias(f"sum_{measure}"))
 
 
+def stock_per_category(products: DataFrame) -> DataFrame:
+    """Stock and number of products per category (null category is a group)."""
+    return products.groupBy("category").agg(
+        F.sum("stock_quantity").cast("bigint").alias("stock"), F.count(F.lit(1)).alias("products")
+    )
+
+
 # --------------------------------------------------------------------------- jobs over the feeds
 
 
@@ -282,11 +289,8 @@ def full_load_zones(lake: Lake, spec: TableSpec, raw: DataFrame, as_of: dt.date)
     master = _step(lake, "mastering", spec, FULL_LOAD, lambda: lake.publish(rows, "04_master", spec.table))
     if spec is not PRODUCTS:
         return master
-    aggregated = master.groupBy("category").agg(
-        F.sum("stock_quantity").cast("bigint").alias("stock"), F.count(F.lit(1)).alias("products")
-    )
     curated_check = quality.Check("products curated", quality.WARNING, (quality.is_unique("category"),))
-    return curate_table(lake, PRODUCTS, master, aggregated, curated_check)
+    return curate_table(lake, PRODUCTS, master, stock_per_category(master), curated_check)
 
 
 def change_zones(lake: Lake, spec: TableSpec, feed: DataFrame) -> DataFrame:
