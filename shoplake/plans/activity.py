@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from shoplake.functions.dates import batch_hour_stamp as hour_stamp
 from shoplake.functions.dates import epoch_seconds as to_epoch_seconds
 from shoplake.functions.dates import from_epoch_seconds, iso_timestamp as to_iso, utc_date
+from shoplake.operators.dedup import desc, first_per_key
 from shoplake.plans.changes import stored_current
-from shoplake.plans.sqltext import CURRENT_CUSTOMERS_SQL
+from shoplake.plans.sqltext import CURRENT_CUSTOMERS_SQL, CURRENT_PRODUCTS_SQL
 from shoplake.session import run_folder
-from shoplake.specs import ACTIVITY_COLUMNS, CUSTOMERS
+from shoplake.specs import ACTIVITY_COLUMNS, CUSTOMERS, PRODUCTS
 from shoplake.streaming.activity import (
     CONSUMED_COLUMNS,
     customer_activity_state,
@@ -185,6 +186,39 @@ SELECT d.seq_no, d.customer_id, d.activity, d.event_time, c.name, c.email
 FROM ({DEDUP_ACTIVITY_SQL}) AS d LEFT JOIN ({CURRENT_CUSTOMERS_SQL}) AS c ON d.customer_id = c.customer_id
 """
 
+
+def cart_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that customers left in their carts, with what a reminder mail needs.
+
+    The last cart event of a customer and product decides, by event time and then by sequence
+    number, so records that arrive late count where they belong.
+    """
+    events = distinct_activity(spark, tables_dir).filter(
+        F.col("activity").isin("add_to_cart", "remove_from_cart", "purchase")
+    )
+    last = first_per_key(events, ["customer_id", "product_id"], [desc("event_time"), desc("seq_no")])
+    left = last.filter(F.col("activity") == F.lit("add_to_cart"))
+    products = stored_current(spark, tables_dir, PRODUCTS).select("product_id", F.col("name").alias("product_name"), "price")
+    customers = stored_current(spark, tables_dir, CUSTOMERS).filter(F.trim("email") != F.lit(""))
+    return (
+        left.join(products, "product_id")
+        .join(customers.select("customer_id", "name", "email"), "customer_id")
+        .select("customer_id", "product_id", F.col("event_time").alias("added_at"), "name", "email", "product_name", "price")
+    )
+
+
+CART_REMINDERS_SQL = f"""
+SELECT l.customer_id, l.product_id, l.event_time AS added_at, c.name, c.email, p.name AS product_name, p.price
+FROM (
+  SELECT * FROM ({DEDUP_ACTIVITY_SQL}) AS d
+  WHERE activity IN ('add_to_cart', 'remove_from_cart', 'purchase')
+  QUALIFY row_number() OVER (PARTITION BY customer_id, product_id ORDER BY event_time DESC, seq_no DESC) = 1
+) AS l
+JOIN ({CURRENT_PRODUCTS_SQL}) AS p ON l.product_id = p.product_id
+JOIN ({CURRENT_CUSTOMERS_SQL}) AS c ON l.customer_id = c.customer_id
+WHERE l.activity = 'add_to_cart' AND trim(c.email, ' ') <> ''
+"""
+
 # --------------------------------------------------------------------------- stream jobs
 
 

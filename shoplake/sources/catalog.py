@@ -14,10 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# Delimited-text conventions of the declared external tables: fields separated by
-# \x01, \N for null, no quoting.
-TEXT_SEPARATOR = "\u0001"
-TEXT_NULL = "\\N"
+from shoplake.sources.csv import READ_OPTIONS, WRITE_OPTIONS
+
+# Delimited-text conventions of the declared external tables, as (write, read) options. Plain text
+# separates fields by \x01 and marks null by \N, for values that hold neither nor a line break;
+# quoted text keeps every value and tells the empty string from null.
+_PLAIN = {"sep": "\u0001", "nullValue": "\\N", "quote": "", "header": "false"}
+PLAIN_TEXT = (_PLAIN, _PLAIN)
+QUOTED_TEXT = tuple({**o, "sep": "\u0001", "header": "false"} for o in (WRITE_OPTIONS, READ_OPTIONS))
+
+
+def _options_sql(options: dict[str, str]) -> str:
+    return ", ".join(f"{name} {_sql_string(value)}" for name, value in options.items())
 
 
 def _quote(name: str) -> str:
@@ -111,8 +119,8 @@ def conform(
     return df.select(*columns)
 
 
-def write_text_table(df: DataFrame, location: str, partition_by: Sequence[str]) -> None:
-    """Write rows as \\x01-delimited text without quoting, \\N for null, one folder per partition value.
+def write_text_table(df: DataFrame, location: str, partition_by: Sequence[str], text=PLAIN_TEXT) -> None:
+    """Write rows as delimited text, one folder per partition value.
 
     A null partition value goes to the default partition folder. Rows are rebalanced
     by the partition columns first, so each folder gets few files, while adaptive
@@ -121,10 +129,7 @@ def write_text_table(df: DataFrame, location: str, partition_by: Sequence[str])
     (
         df.hint("rebalance", *[F.col(c) for c in partition_by])
         .write.mode("overwrite")
-        .option("sep", TEXT_SEPARATOR)
-        .option("nullValue", TEXT_NULL)
-        .option("quote", "")
-        .option("header", "false")
+        .options(**text[0])
         .partitionBy(*partition_by)
         .csv(location)
     )
@@ -137,6 +142,7 @@ def declare_text_table(
     partition_columns: Sequence[str],
     partition_types: Sequence[str],
     location: str,
+    text=PLAIN_TEXT,
 ) -> None:
     """Declare a partitioned delimited-text table over ``location`` and register its partitions."""
     namespace = qualified.split(".")[0]
@@ -145,7 +151,7 @@ def declare_text_table(
     columns += [f"{_quote(n)} {t}" for n, t in zip(partition_columns, partition_types)]
     spark.sql(
         f"CREATE TABLE {qualified} ({', '.join(columns)}) USING csv "
-        f"OPTIONS (sep {_sql_string(TEXT_SEPARATOR)}, nullValue {_sql_string(TEXT_NULL)}, quote '', header 'false') "
+        f"OPTIONS ({_options_sql(text[1])}) "
         f"PARTITIONED BY ({', '.join(_quote(c) for c in partition_columns)}) LOCATION {_sql_string(location)}"
     )
     spark.catalog.recoverPartitions(qualified)
@@ -159,19 +165,17 @@ def register_partitioned_csv(
 ) -> None:
     """Register headed CSV under ``location`` as a table: schema discovered from the files, partitions recovered.
 
-    Column types are inferred from all rows; the partition column stays text.
+    Column types are inferred from all rows; the partition column stays text. Reading the table
+    fails on a value that does not fit, as files landed later may hold.
     """
-    from shoplake.sources.csv import READ_OPTIONS
-
     discovered = spark.read.options(**READ_OPTIONS).option("inferSchema", "true").csv(location).schema
     fields = [f for f in discovered.fields if f.name != partition_column]
     namespace = qualified.split(".")[0]
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(namespace)}")
     forget_table(spark, qualified)
     columns = [f"{_quote(f.name)} {f.dataType.simpleString()}" for f in fields] + [f"{_quote(partition_column)} string"]
-    options = ", ".join(f"{k} {_sql_string(v)}" for k, v in READ_OPTIONS.items() if k != "mode")
     spark.sql(
-        f"CREATE TABLE {qualified} ({', '.join(columns)}) USING csv OPTIONS ({options}) "
+        f"CREATE TABLE {qualified} ({', '.join(columns)}) USING csv OPTIONS ({_options_sql(READ_OPTIONS)}) "
         f"PARTITIONED BY ({_quote(partition_column)}) LOCATION {_sql_string(location)}"
     )
     spark.catalog.recoverPartitions(qualified)
