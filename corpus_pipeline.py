@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before has kept, written as Parquet in between. All
 stages work on whole texts and, but for the last, return the columns of the documents table; other
-columns are left behind. Rows without a ``doc_id`` pass the stages that decide by it unchanged.
+columns are left behind. Every row is a document, also one without a ``doc_id`` or with one that
+another row has too.
 """
 
 from __future__ import annotations
@@ -42,21 +43,24 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id; rows that repeat an id are one document."""
-    docs = docs.select(COLUMNS)
-    groups = simhash.near_duplicates(docs, "doc_id", "text", run_folder(spark, "simhash"))
-    first = groups.where("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null")).select(COLUMNS)
+    """Keep one document of each group of near-duplicates: the one with the smallest id, one without an id only if none has any.
+
+    Of rows that share that id, the text's hash decides; rows equal in every column are one.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*COLUMNS).alias("content"))
+    docs = docs.select(*COLUMNS, row.alias("row"))
+    groups = simhash.near_duplicates(docs, "row", "text", run_folder(spark, "simhash"))
+    first = groups.where("row = component_id").select("row")
+    return docs.join(first, "row", "left_semi").dropDuplicates(["row"]).select(COLUMNS)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Repeat or drop documents so that every source reaches its target size."""
-    docs = docs.select(COLUMNS)
-    mixed = mixing.mix_sources(docs, "doc_id", "text", "source", run_folder(spark, "mix"))
-    copies = mixed.select("doc_id", "copies").where("copies > 0").dropDuplicates(["doc_id"])
-    taken = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return taken.select(COLUMNS).unionByName(docs.where("doc_id is null"))
+    """Repeat or drop documents so that every source reaches its target size; rows equal in every column share one decision."""
+    docs = docs.select(*COLUMNS, F.xxhash64(*COLUMNS).alias("content"))
+    mixed = mixing.mix_sources(docs, "content", "text", "source", run_folder(spark, "mix"))
+    copies = mixed.groupBy("content").agg(F.max("copies").alias("copies")).where("copies > 0")
+    taken = docs.join(copies, "content")
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

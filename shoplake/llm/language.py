@@ -112,7 +112,7 @@ def train_language_model(df: DataFrame, key: str, text: str, language: str, exam
     """Learn from the rows of ``df`` that have a text and a language; None if there are none.
 
     Document frequencies cover all of these rows. The regression sees ``examples`` of them, more
-    or less, chosen by a hash of the key; every fifth of those only serves to fit the temperature.
+    or less, chosen by a hash of key and text (rows may share a key or have none); every fifth of those only serves to fit the temperature.
     """
     known = df.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(F.col(key).alias("key"), as_bytes(text).alias("text"), F.col(language).alias("language"))
     held, rows = document_frequencies(known)
@@ -120,7 +120,7 @@ def train_language_model(df: DataFrame, key: str, text: str, language: str, exam
         return None
     idf = np.append(np.log((1 + rows) / (1 + held)) + 1, 1.0)
     chance = F.lit(int(min(1.0, examples / rows) * (1 << 30)))
-    sample = known.where(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < chance).drop("key").collect()
+    sample = known.where(F.pmod(F.xxhash64("key", "text"), F.lit(1 << 30)) < chance).drop("key").collect()
     sample.sort(key=lambda r: (r["text"], r["language"]))
     order = np.random.default_rng(0).permutation(len(sample))
     sample = [sample[i] for i in order]
