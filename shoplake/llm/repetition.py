@@ -6,7 +6,8 @@ each interval is a passage that occurs once per suffix in it. The deepest interv
 suffix gives the longest passage that begins there and occurs elsewhere too. The union of
 these spans is the union of all maximal repeated passages of the text.
 
-A text is kept if the repeated passages cover a limited share of it and none is too long.
+A text is kept if the repeated passages cover a limited share of it and none is too long, in words
+or for the length of the text.
 """
 
 from __future__ import annotations
@@ -33,11 +34,17 @@ MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_r
 
 @dataclass(frozen=True)
 class RepetitionLimits:
-    """What a kept text may repeat: passages of ``passage`` words or more count as repeats."""
+    """What a kept text may repeat: passages of ``passage`` words or more count as repeats.
+
+    The longer a passage, the less likely it recurs by chance, so long ones may cover half of what the
+    plain rule grants to 5-word windows. A passage that stands twice covers twice its length: with
+    ``longest_share`` one passage alone may take 8 % of a text, and only several together ``covered``.
+    """
 
     passage: int = 10
-    covered: float = 0.2
+    covered: float = 0.1
     longest: int = 100
+    longest_share: float = 0.04
 
 
 def repeat_lengths(symbols: np.ndarray, least: int) -> np.ndarray:
@@ -148,5 +155,6 @@ def judge_repetition(df: DataFrame, keep: Sequence[str], text: str, limits: Repe
     twice. ``kept``: not ``base_failed``, and within the limits on repeated passages.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    within = (F.col("covered_words") <= limits.covered * F.col("n_words")) & (F.col("longest_repeat") <= limits.longest)
+    longest = F.least(F.lit(limits.longest), limits.longest_share * F.col("n_words"))
+    within = (F.col("covered_words") <= limits.covered * F.col("n_words")) & (F.col("longest_repeat") <= longest)
     return measure_repetition(df, keep, text, limits.passage).withColumn("base_failed", failed).withColumn("kept", ~failed & within)

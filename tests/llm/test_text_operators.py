@@ -40,6 +40,21 @@ def test_repetition_of_odd_rows(odd_rows):
     assert not any(r["kept"] for r in found)
 
 
+def test_each_limit_on_long_passages_rejects_texts_that_pass_the_plain_rule(spark):
+    def text(n: int, *repeats: int) -> str:
+        """``n`` words of which passages of the given lengths stand twice."""
+        fresh = [f"w{i}" for i in range(n - sum(repeats))]
+        starts = np.cumsum([0, *repeats])
+        again = [[f"gap{k}", *fresh[a:b]] for k, (a, b) in enumerate(zip(starts, starts[1:]))]
+        return " ".join([*fresh[: len(fresh) - len(repeats)], *(w for part in again for w in part)])
+
+    texts = {"clean": text(300), "quote": text(300, 11), "many": text(300, 11, 11), "one": text(300, 14), "long": text(5000, 101)}
+    found = repetition.judge_repetition(spark.createDataFrame(list(texts.items()), "name string, text string"), ["name"], "text").collect()
+    assert not any(r["base_failed"] for r in found)
+    assert {r["name"]: (r["covered_words"], r["longest_repeat"]) for r in found} == {"clean": (0, 0), "quote": (22, 11), "many": (44, 11), "one": (28, 14), "long": (202, 101)}
+    assert {r["name"] for r in found if r["kept"]} == {"clean", "quote"}
+
+
 @pytest.mark.parametrize("crowd", [simhash.CROWD, 1])
 def test_links_match_all_pairs(spark, crowd):
     draw = np.random.default_rng(5)
