@@ -1,10 +1,12 @@
 """Similarity digests of texts from their improbable features.
 
-Windows of bytes begin at every word. The entropy of a window tells how varied it is; how common
-that entropy is in the corpus ranks the window, the rarer the better. Among neighbouring windows the
-best one is chosen as a feature, by its content alone, so a passage yields the same features wherever
-it stands. Features go into Bloom filters of fixed size, a new one whenever the last is full. Two
-digests are compared by the bits that their filters share beyond what chance gives.
+A window of bytes begins at every byte, so texts need no white space. The entropy of a window tells
+how varied it is; how common that entropy is in the corpus ranks the window, the rarer the better.
+Among neighbouring windows the best one is chosen as a feature, by its content alone, so a passage
+yields the same features wherever it stands. Short texts choose among fewer neighbours and so keep
+several features. Features go into Bloom filters of fixed size, a new one whenever the last is full.
+Two digests are compared by the bits that their filters share beyond what chance gives. What two
+texts share in passages shorter than a window is not seen.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 from shoplake.llm.common import as_bytes, spans
 
 WINDOW = 32
-NEIGHBOURS = 8
+#: Windows among which one is chosen, as a power of two; short texts halve it until it is an eighth of their windows.
+NEIGHBOUR_BITS = 6
 LEVELS = 64
 #: Entropy, in levels, below which a window is so monotonous that any other is preferred.
 DULL = 16
@@ -28,33 +31,69 @@ FILTER_BITS = 2048
 FILTER_FEATURES = 128
 HASHES = 5
 BATCH_BYTES = 1 << 20
+#: Windows handled at once, few enough to stay in the processor's cache.
+BLOCK = 1 << 15
 _ODD = np.random.default_rng(7).integers(0, 1 << 63, WINDOW // 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_TERM = np.array([0.0, *(n * np.log2(n) for n in range(1, WINDOW + 1))], dtype=np.float32)
+#: n log2 n in whole steps, so that sums are exact and equal windows have equal entropy.
+_TERM = np.array([0, *(round(n * np.log2(n) * (1 << 16)) for n in range(1, WINDOW + 1))], dtype=np.int64)
+_GROWTH = np.append(0, np.diff(_TERM)).astype(np.int32)
+_MOST = int(_TERM[WINDOW])
+_CONTENT = np.uint64((1 << 56) - 1)
 
 
-def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The windows of all texts (a row each) and the text of each; a text under one window in length is one, padded."""
+def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts end to end and their bounds; a text under one window in length is padded to one."""
     texts = [t if len(t) >= WINDOW or not t else t.ljust(WINDOW, b"\0") for t in texts]
-    bounds = spans([len(t) for t in texts])
-    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
-    if not len(data):
-        return np.zeros((0, WINDOW), dtype=np.uint8), np.zeros(0, dtype=np.int64)
-    gap = data <= 32
-    begins = np.concatenate(([True], gap[:-1] & ~gap[1:]))
-    begins[bounds[:-1][np.diff(bounds) > 0]] = True
-    at = np.flatnonzero(begins)
-    text = np.searchsorted(bounds, at, side="right") - 1
-    whole = at + WINDOW <= bounds[text + 1]
-    at, text = at[whole], text[whole]
-    return np.lib.stride_tricks.sliding_window_view(data, WINDOW)[at], text
-
-
-def _levels(windows: np.ndarray) -> np.ndarray:
-    """The entropy of each window in ``LEVELS`` equal steps; bytes are told apart by their low six bits."""
-    cells = (np.arange(len(windows), dtype=np.int32) << 6)[:, None] + (windows & 63)
-    counts = np.bincount(cells.ravel(), minlength=len(windows) << 6)
-    entropy = np.log2(WINDOW) - _TERM[counts].reshape(-1, 64).sum(axis=1) / WINDOW
-    return np.minimum(entropy / np.log2(WINDOW) * LEVELS, LEVELS - 1).astype(np.int64)
+    return np.frombuffer(b"".join(texts), dtype=np.uint8), spans([len(t) for t in texts])
+
+
+def _blocks(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Parts of ``data`` with up to ``BLOCK`` windows each, and where they begin."""
+    for begin in range(0, len(data) - WINDOW + 1, BLOCK):
+        yield begin, data[begin : begin + BLOCK + WINDOW - 1]
+
+
+def _levels(data: np.ndarray) -> np.ndarray:
+    """The entropy of the window at each byte in ``LEVELS`` equal steps.
+
+    From one window to the next one byte leaves and one enters; how often each of them is in its
+    window gives the change of the entropy.
+    """
+    n = len(data) - WINDOW + 1
+    leaving, entering = np.ones(len(data), dtype=np.uint8), np.ones(len(data), dtype=np.uint8)
+    for k in range(1, WINDOW):
+        same = (data[:-k] == data[k:]).view(np.uint8)
+        leaving[:-k] += same
+        entering[k:] += same
+    counts = np.bincount(data[:WINDOW], minlength=256)
+    change = _GROWTH[entering[WINDOW:]] - _GROWTH[leaving[: n - 1]]
+    spent = np.cumsum(np.append(_TERM[counts].sum(), change))
+    return np.minimum((_MOST - spent) * LEVELS // _MOST, LEVELS - 1)
+
+
+def _worths(data: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """For the window at each byte its rank in the highest byte and a hash of its content below; the least is the best."""
+    worth = np.empty(max(0, len(data) - WINDOW + 1), dtype=np.uint64)
+    high = ranks.astype(np.uint64) << np.uint64(56)
+    for begin, part in _blocks(data):
+        n = len(part) - WINDOW + 1
+        lanes = np.lib.stride_tricks.sliding_window_view(part, 8).copy().view(np.uint64).ravel()
+        features = np.zeros(n, dtype=np.uint64)
+        for i, odd in enumerate(_ODD):
+            features ^= lanes[8 * i : 8 * i + n]
+            features *= odd
+            features ^= features >> np.uint64(32)
+        worth[begin : begin + n] = high[_levels(part)] | (features >> np.uint64(8))
+    return worth
+
+
+def _features(worth: np.ndarray) -> np.ndarray:
+    """The contents chosen from one text's windows, each once, in the order in which they come up."""
+    for k in range(min(NEIGHBOUR_BITS, max(0, (len(worth) // 8).bit_length() - 1))):
+        worth = np.minimum(worth[: -(1 << k)], worth[1 << k :])  # now the best of 2 << k windows
+    worth = worth[np.concatenate(([True], worth[1:] != worth[:-1]))]
+    found, first = np.unique(worth, return_index=True)
+    return found[np.argsort(first)] & _CONTENT
 
 
 def _parts(texts: list[bytes]) -> Iterator[list[bytes]]:
@@ -73,7 +112,13 @@ def entropy_ranks(df: DataFrame, text: str) -> np.ndarray:
         total = np.zeros(LEVELS, dtype=np.int64)
         for batch in batches:
             for texts in _parts(batch.column(0).to_pylist()):
-                total += np.bincount(_levels(_windows(texts)[0]), minlength=LEVELS)
+                data, bounds = _joined(texts)
+                whole = np.ones(len(data), dtype=bool)
+                for end in bounds[1:]:
+                    whole[max(0, end - WINDOW + 1) : end] = False  # such a window would reach into the next text
+                for begin, part in _blocks(data):
+                    levels = _levels(part)
+                    total += np.bincount(levels[whole[begin : begin + len(levels)]], minlength=LEVELS)
         yield pa.RecordBatch.from_arrays([pa.array(range(LEVELS), pa.int64()), pa.array(total)], ["level", "n"])
 
     found = df.select(as_bytes(text).alias("text")).mapInArrow(run, "level long, n long").groupBy("level").agg(F.sum("n").alias("n")).collect()
@@ -87,38 +132,18 @@ def entropy_ranks(df: DataFrame, text: str) -> np.ndarray:
 
 def digests(texts: list[bytes], ranks: np.ndarray) -> list[bytes]:
     """The chained filters of each text, end to end; none for an empty text."""
-    windows, text = _windows(texts)
-    if not len(windows):
-        return [b""] * len(texts)
-    lanes = np.ascontiguousarray(windows).view(np.uint64)
-    features = np.zeros(len(lanes), dtype=np.uint64)
-    for lane, odd in zip(lanes.T, _ODD):
-        features = (features ^ lane) * odd
-        features ^= features >> np.uint64(32)
-    worth = (ranks[_levels(windows)].astype(np.uint64) << np.uint64(56)) | (features >> np.uint64(8))
-    chosen = np.zeros(len(worth), dtype=bool)
-    if len(worth) >= NEIGHBOURS:
-        runs = np.flatnonzero(text[: len(text) - NEIGHBOURS + 1] == text[NEIGHBOURS - 1 :])
-        if len(runs):
-            chosen[runs + np.lib.stride_tricks.sliding_window_view(worth, NEIGHBOURS)[runs].argmin(axis=1)] = True
-    first = np.flatnonzero(np.concatenate(([True], text[1:] != text[:-1])))
-    few = np.diff(np.append(first, len(text))) < NEIGHBOURS
-    least = np.minimum.reduceat(worth, first)
-    chosen |= np.repeat(few, np.diff(np.append(first, len(text)))) & (worth == np.repeat(least, np.diff(np.append(first, len(text)))))
-
-    at = np.flatnonzero(chosen)
-    order = np.lexsort((at, features[at], text[at]))
-    ordered = at[order]
-    new = np.concatenate(([True], (features[ordered][1:] != features[ordered][:-1]) | (text[ordered][1:] != text[ordered][:-1])))
-    at = np.sort(ordered[new])  # each feature of a text once, where it first occurs
-    owner = text[at]
-    begins = np.searchsorted(owner, np.arange(len(texts) + 1))
+    data, bounds = _joined(texts)
+    worth = _worths(data, ranks)
+    chosen = [_features(worth[a : b - WINDOW + 1]) if b > a else worth[:0] for a, b in zip(bounds[:-1], bounds[1:])]
+    begins = spans([len(c) for c in chosen])
+    features = np.concatenate([*chosen, worth[:0]])
+    owner = np.repeat(np.arange(len(texts)), np.diff(begins))
     filters = -(-np.diff(begins) // FILTER_FEATURES)
     offsets = spans(list(filters))
-    number = offsets[owner] + (np.arange(len(at)) - begins[owner]) // FILTER_FEATURES
+    number = offsets[owner] + (np.arange(len(owner)) - begins[owner]) // FILTER_FEATURES
     bits = np.zeros(int(offsets[-1]) * FILTER_BITS, dtype=bool)
     for i in range(HASHES):
-        bits[number * FILTER_BITS + ((features[at] >> np.uint64(11 * i)) % np.uint64(FILTER_BITS)).astype(np.int64)] = True
+        bits[number * FILTER_BITS + ((features >> np.uint64(11 * i)) % np.uint64(FILTER_BITS)).astype(np.int64)] = True
     packed = np.packbits(bits).tobytes()
     size = FILTER_BITS // 8
     return [packed[i * size : j * size] for i, j in zip(offsets[:-1], offsets[1:])]

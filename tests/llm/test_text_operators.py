@@ -157,3 +157,18 @@ def test_digests_keep_what_texts_share():
     whole, half, strange, none = digest.digests([text, text[: len(text) // 2] + other[: len(other) // 2], other, b""], ranks)
     assert digest.likeness(whole, whole) == 1 and 0.25 < digest.likeness(whole, half) < 0.8
     assert digest.likeness(whole, strange) < 0.1 and digest.likeness(whole, none) == 0
+
+
+@pytest.mark.parametrize("n", [34, 400], ids=["short", "long"])
+def test_digests_cover_texts_without_white_space(n):
+    draw = np.random.default_rng(6)
+    text, other = ("".join(map(chr, draw.integers(0x4E00, 0x9FA5, n))) for _ in range(2))  # made-up rows of Chinese characters
+    ranks = np.arange(digest.LEVELS)
+    whole, start, end, same_start = digest.digests([t.encode() for t in (text, other[0] + text[1:], text[:-1] + other[-1], text[:11] + other[11:])], ranks)
+    assert digest.likeness(whole, start) > 0.6 and digest.likeness(whole, end) > 0.6
+    assert digest.likeness(whole, same_start) < 0.2
+
+
+def test_entropy_ranks_of_odd_rows(odd_rows):
+    assert sorted(digest.entropy_ranks(odd_rows, "text")) == list(range(digest.LEVELS))
+    assert digest.fingerprint_texts(odd_rows, ["doc_id"], ["text"], np.arange(digest.LEVELS)).count() == len(ODD)
