@@ -14,16 +14,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplake.llm.common import as_bytes, spans
 from shoplake.llm.ngrams import hashed_ngrams
 
 BUCKETS = 1 << 15
 LENGTHS = range(1, 4)
-#: Labelled documents that the regression is fitted on, about.
+#: Labelled documents that the regression is fitted on, about; languages share them evenly.
 EXAMPLES = 6_000
+#: What a language's share is at least, however many languages there are; one with fewer documents gives all.
+LEAST_EXAMPLES = 200
 UNKNOWN = "und"
 #: Bytes whose n-grams are held at once; longer texts are summed up block by block.
 BLOCK = 1 << 20
@@ -108,33 +111,51 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(tried[int(np.argmax(likely))])
 
 
+def choose_examples(known: DataFrame, examples: int = EXAMPLES) -> list[Row]:
+    """``text`` and ``language`` of some rows of every language in ``known`` (``key``, ``text``, ``language``).
+
+    A language gives its even share of ``examples``, more or less, but ``LEAST_EXAMPLES`` at least, or
+    all rows if it has fewer. They are chosen by a hash of key and text (rows may share a key or have
+    none), the row with the smallest hash always; equal rows count once.
+    """
+    hashed = known.withColumn("place", F.pmod(F.xxhash64("key", "text"), F.lit(1 << 30)))
+    found = hashed.groupBy("language").agg(F.count("*").alias("n"), F.min("place").alias("first")).collect()
+    if not found:
+        return []
+    share = max(LEAST_EXAMPLES, examples // len(found))
+    last = [(r["language"], max(r["first"], int(min(1.0, share / r["n"]) * (1 << 30)))) for r in found]
+    limits = known.sparkSession.createDataFrame(last, StructType([known.schema["language"], StructField("last", LongType())]))
+    return hashed.join(F.broadcast(limits), "language").where("place <= last").select("key", "text", "language").distinct().drop("key").collect()
+
+
 def train_language_model(df: DataFrame, key: str, text: str, language: str, examples: int = EXAMPLES) -> LanguageModel | None:
     """Learn from the rows of ``df`` that have a text and a language; None if there are none.
 
-    Document frequencies cover all of these rows. The regression sees ``examples`` of them, more
-    or less, chosen by a hash of key and text (rows may share a key or have none); every fifth of those only serves to fit the temperature.
+    Document frequencies cover all of these rows, and every language among them can be predicted. The
+    regression sees the rows of ``choose_examples``, so languages count alike, however rare; every
+    fifth of a language's only serves to fit the temperature.
     """
     known = df.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(F.col(key).alias("key"), as_bytes(text).alias("text"), F.col(language).alias("language"))
     held, rows = document_frequencies(known)
     if not rows:
         return None
     idf = np.append(np.log((1 + rows) / (1 + held)) + 1, 1.0)
-    chance = F.lit(int(min(1.0, examples / rows) * (1 << 30)))
-    sample = known.where(F.pmod(F.xxhash64("key", "text"), F.lit(1 << 30)) < chance).drop("key").collect()
+    sample = choose_examples(known, examples)
     sample.sort(key=lambda r: (r["text"], r["language"]))
     order = np.random.default_rng(0).permutation(len(sample))
     sample = [sample[i] for i in order]
     languages = sorted({r["language"] for r in sample})
-    labels = np.array([languages.index(r["language"]) for r in sample])
+    numbers = {x: i for i, x in enumerate(languages)}
+    labels = np.array([numbers[r["language"]] for r in sample])
     features = []
     for row in sample:
         n = counts(row["text"])
         at = np.flatnonzero(n)
         features.append((np.append(at, BUCKETS), np.append(SCALE * n[at] / max(1, n.sum()) * idf[at], 1.0)))
-    late = np.arange(len(sample)) % 5 == 4
+    late = np.zeros(len(sample), dtype=bool)
+    for i in range(len(languages)):
+        late[np.flatnonzero(labels == i)[4::5]] = True
     seen = [f for f, x in zip(features, late) if not x]
-    if not seen:
-        return None
     weights = fit_ftrl(seen, labels[~late], len(languages))
     logits = np.array([x @ weights[at] for (at, x), unseen in zip(features, late) if unseen]).reshape(-1, len(languages))
     return LanguageModel(languages, (weights[:-1] * idf[:-1, None] * SCALE).astype(np.float32), weights[-1], fit_temperature(logits, labels[late]))

@@ -172,3 +172,15 @@ def test_digests_cover_texts_without_white_space(n):
 def test_entropy_ranks_of_odd_rows(odd_rows):
     assert sorted(digest.entropy_ranks(odd_rows, "text")) == list(range(digest.LEVELS))
     assert digest.fingerprint_texts(odd_rows, ["doc_id"], ["text"], np.arange(digest.LEVELS)).count() == len(ODD)
+
+
+def test_rare_languages_are_learnt(spark):
+    draw = np.random.default_rng(9)
+    letters = {"common": "abcde", "rare": "vwxyz"}
+    rows = [(i, " ".join("".join(draw.choice(list(letters[x]), 5)) for _ in range(8)), x) for i, x in enumerate(["common"] * 3000 + ["rare"] * 3)]
+    rows += [(None, "mno nom omn", "copies")] * 300  # equal rows without a key
+    docs = spark.createDataFrame(rows, "key long, text string, language string")
+    model = language.train_language_model(docs, "key", "text", "language", examples=30)
+    assert model.languages == ["common", "copies", "rare"]
+    found = language.predict_language(docs.where("language != 'common'"), ["language"], "text", model).collect()
+    assert all(r["lang_pred"] == r["language"] for r in found)
