@@ -1,6 +1,6 @@
 """Language identification: sparse multinomial logistic regression on TF-IDF of character n-grams.
 
-A text's features are the frequencies of its hashed byte n-grams, each weighted by how few
+A text's features are the frequencies of its hashed n-grams of characters, each weighted by how few
 documents hold it. Document frequencies come from all labelled documents. The weights are trained
 with the follow-the-regularised-leader rule, whose L1 part leaves most of them at exactly zero and
 whose L2 part keeps the rest small. A temperature fitted on documents that the training has not
@@ -28,7 +28,7 @@ EXAMPLES = 6_000
 #: What a language's share is at least, however many languages there are; one with fewer documents gives all.
 LEAST_EXAMPLES = 200
 UNKNOWN = "und"
-#: Bytes whose n-grams are held at once; longer texts are summed up block by block.
+#: Characters whose n-grams are held at once; longer texts are summed up block by block.
 BLOCK = 1 << 20
 
 
@@ -40,10 +40,15 @@ class LanguageModel:
     temperature: float
 
 
+def characters(text: bytes) -> np.ndarray:
+    """The code points of a lower-cased text, so that an n-gram is as many letters in any script."""
+    return np.frombuffer(text.decode("utf-8", "replace").lower().encode("utf-32-le"), dtype=np.uint32)
+
+
 def counts(text: bytes) -> np.ndarray:
     """How often each hashed n-gram occurs in a lower-cased text."""
     total = np.zeros(BUCKETS, dtype=np.int64)
-    data = np.frombuffer(text.lower(), dtype=np.uint8)
+    data = characters(text)
     for begin in range(0, len(data), BLOCK):
         for _, hashed in hashed_ngrams(data[begin : begin + BLOCK + LENGTHS.stop - 2], LENGTHS, BUCKETS):
             total += np.bincount(hashed[:BLOCK], minlength=BUCKETS)
@@ -59,7 +64,7 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
             rows += batch.num_rows
             for text in batch.column(0).to_pylist():
                 seen = np.zeros(BUCKETS, dtype=bool)
-                data = np.frombuffer(text.lower(), dtype=np.uint8)
+                data = characters(text)
                 for begin in range(0, len(data), BLOCK):
                     for _, hashed in hashed_ngrams(data[begin : begin + BLOCK + LENGTHS.stop - 2], LENGTHS, BUCKETS):
                         seen[hashed] = True
@@ -176,8 +181,9 @@ def predict_language(df: DataFrame, keep: Sequence[str], text: str, model: Langu
 
     def score(texts: list[bytes]) -> np.ndarray:
         """Probabilities of texts that are laid end to end; n-grams across two texts are left out."""
-        bounds = spans([len(t) for t in texts])
-        data = np.frombuffer(b"".join(texts).lower(), dtype=np.uint8)
+        parts = [characters(t) for t in texts]
+        bounds = spans([len(p) for p in parts])
+        data = np.concatenate(parts)
         logits = np.zeros((len(texts), len(model.languages)))
         total = np.zeros(len(texts))
         for n, hashed in hashed_ngrams(data, LENGTHS, BUCKETS):

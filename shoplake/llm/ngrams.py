@@ -10,7 +10,7 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def hashed_ngrams(data: np.ndarray, lengths: range, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each length, the bucket of the n-gram that begins at each byte of ``data`` (as many as fit)."""
+    """For each length, the bucket of the n-gram that begins at each byte or code point of ``data`` (as many as fit)."""
     state = np.zeros(len(data), dtype=np.uint64)
     for n in range(1, lengths.stop):
         if len(data) < n:

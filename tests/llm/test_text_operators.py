@@ -184,3 +184,13 @@ def test_rare_languages_are_learnt(spark):
     assert model.languages == ["common", "copies", "rare"]
     found = language.predict_language(docs.where("language != 'common'"), ["language"], "text", model).collect()
     assert all(r["lang_pred"] == r["language"] for r in found)
+
+
+def test_languages_of_one_script_differ_by_neighbouring_letters(spark):
+    draw = np.random.default_rng(10)
+    syllables = {"one": ["कख", "गघ"], "two": ["कघ", "गख"]}  # made-up languages with the same letters, equally often
+    rows = [(i, " ".join(draw.permutation(syllables[x] * 10)), x) for i, x in enumerate(["one", "two"] * 60)]
+    docs = spark.createDataFrame(rows, "key long, text string, language string")
+    model = language.train_language_model(docs.where("key < 80"), "key", "text", "language")
+    found = language.predict_language(docs.where("key >= 80"), ["language"], "text", model).collect()
+    assert all(r["lang_pred"] == r["language"] for r in found)
