@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import language, lm, mixing, piece_bpe, repetition, simhash, token_files, toxicity, warc
+from shoplake.llm import clusters, language, lm, mixing, ngram_join, piece_bpe, repetition, simhash, token_files, toxicity, warc
 from shoplake.llm.common import fold
 from shoplake.session import run_folder
 
@@ -80,3 +80,13 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     model = language.train_language_model(documents.where(fold("doc_id", 4) != 2), "doc_id", "text", "lang")
     found = language.predict_language(documents, ["doc_id"], "text", model)
     return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Group all whole embeddings around 40 centroids and report each vector's cluster and how tight it is."""
+    return clusters.cluster_vectors(_table(spark, tables, "embeddings"), "vec_id", "embedding", 64, run_folder(spark, "clusters"))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Group documents that share at least 85 % of their four-word shingles, link by link."""
+    return ngram_join.ngram_groups(_table(spark, tables, "documents"), "doc_id", "text", run_folder(spark, "ngrams"))
