@@ -105,39 +105,36 @@ def _kind(df: DataFrame, column: str) -> str:
 
 
 def _prints(texts: DataFrame, common, size: int, percent: int) -> DataFrame:
-    """``key``, ``mark`` (hash of the text), ``n``, ``set`` (hash of the n-gram set) and ``ngram``, the first order's prefix."""
-    names = ["key", "mark", "n", "set", "ngram"]
+    """``key``, ``mark`` (hash of the text), ``n``, ``set`` (hash of the n-gram set), its prefix in the first order (``ngram``) and in the others (``first``)."""
+    names = ["key", "mark", "n", "set", "ngram", "first"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, ids, first = [], [], []
+            n, ids, first, sifts = [], [], [], []
             for text in batch.column(2).to_pylist():
                 ngrams = ngram_set(text, size)
                 n.append(len(ngrams))
                 ids.append(xxhash.xxh64_intdigest(ngrams.tobytes()))
                 first.append(_longs(prefix(ngrams, common.value, 0, percent)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(_longs(np.array(ids, dtype=np.uint64))), _lists(first)], names)
+                # 32 bits will do: n-grams that agree in them by chance only let a pair through to the comparison.
+                sifts += [(prefix(ngrams, common.value, order, percent) & np.uint64(0x7FFFFFFF)).astype(np.int32) for order in range(1, OTHER_ORDERS + 1)]
+            bounds = pa.array(np.arange(len(n) + 1, dtype=np.int32) * OTHER_ORDERS)
+            columns = [pa.array(n, pa.int64()), pa.array(_longs(np.array(ids, dtype=np.uint64))), _lists(first), pa.ListArray.from_arrays(bounds, _lists(sifts))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names)
 
-    return texts.mapInArrow(run, f"key {_kind(texts, 'key')}, mark long, n long, set long, ngram array<long>")
+    return texts.mapInArrow(run, f"key {_kind(texts, 'key')}, mark long, n long, set long, ngram array<long>, first array<array<int>>")
 
 
-def _whole_sets(texts: DataFrame, prints: DataFrame, wanted: DataFrame, common, size: int, percent: int) -> DataFrame:
-    """``set``, its ``ngrams`` and its prefixes under the other orders (``first``) for the sets in ``wanted``, from one text of each."""
-    names = ["set", "ngrams", "first"]
+def _whole_sets(texts: DataFrame, one: DataFrame, size: int) -> DataFrame:
+    """``set`` and its ``ngrams``, read again from one text of each set: the one named in ``one`` (``set``, ``own``, ``own_mark``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            whole = [ngram_set(text, size) for text in batch.column(1).to_pylist()]
-            # 32 bits will do: n-grams that agree in them by chance only let a pair through to the comparison.
-            sifts = [[(prefix(x, common.value, order, percent) & np.uint64(0x7FFFFFFF)).astype(np.int32) for order in range(1, OTHER_ORDERS + 1)] for x in whole]
-            inner = _lists([s for row in sifts for s in row])
-            outer = pa.ListArray.from_arrays(pa.array(np.arange(len(whole) + 1, dtype=np.int32) * OTHER_ORDERS), inner)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in whole], pa.binary()), outer], names)
-
-    one = prints.join(wanted, "set", "left_semi").groupBy("set").agg(F.min(F.struct("key", "mark")).alias("row"))
-    one = one.select("set", F.col("row.key").alias("own"), F.col("row.mark").alias("own_mark"))
+            whole = [ngram_set(text, size).tobytes() for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(whole, pa.binary())], ["set", "ngrams"])
+
     found = texts.join(one, (F.col("mark") == F.col("own_mark")) & F.col("key").eqNullSafe(F.col("own"))).select("set", "text")
-    return found.mapInArrow(run, "set long, ngrams binary, first array<array<int>>").dropDuplicates(["set"])
+    return found.mapInArrow(run, "set long, ngrams binary").dropDuplicates(["set"])
 
 
 def _once(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -153,17 +150,23 @@ def _alike(a: int, b: int, apart: int, percent: int) -> bool:
     return 100 * shared >= percent * whole
 
 
-def _sets_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` with the n-grams and the prefixes of both."""
-    left, right = (sets.select(F.col("set").alias(x), F.col("ngrams").alias(f"{x}_ngrams"), F.col("first").alias(f"{x}_first")) for x in "ab")
-    return pairs.join(left, "a").join(right, "b")
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Pairs ``a``, ``b`` with a column of both sets."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("set").alias(side), F.col(column).alias(f"{side}_{column}")), side)
+    return pairs
 
 
-def alike_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` that share a prefix n-gram under every other order and then prove to be alike."""
-    both = _sets_of(pairs, sets)
+def sifted_pairs(pairs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` that share a prefix n-gram under every other order too."""
+    both = _with_both(pairs, firsts, "first")
     for order in range(OTHER_ORDERS):
         both = both.where(F.arrays_overlap(F.col("a_first")[order], F.col("b_first")[order]))
+    return both.select("a", "b")
+
+
+def alike_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose sets share enough n-grams."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,7 +176,7 @@ def alike_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 alike.append(_alike(len(a), len(b), len(_once(a, b)), percent))
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    return both.select("a", "b", "a_ngrams", "b_ngrams").mapInArrow(run, "a long, b long")
+    return _with_both(pairs, sets, "ngrams").select("a", "b", "a_ngrams", "b_ngrams").mapInArrow(run, "a long, b long")
 
 
 def around_pivots(pairs: DataFrame, sets: DataFrame, common, percent: int, step: int) -> DataFrame:
@@ -182,13 +185,13 @@ def around_pivots(pairs: DataFrame, sets: DataFrame, common, percent: int, step:
     ``line`` stands for all pivots that a set has been compared with on its way, and ``ngram`` for an
     n-gram within a line. ``apart`` is the number of n-grams that only one of the two has.
     """
-    names = ["a", "b", "line", "open", "alike", "apart", "ngram"]
+    names = ["a", "b", "n", "line", "open", "alike", "apart", "ngram"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = _mixed(batch.column(2).to_numpy().view(np.uint64) ^ _mixed(batch.column(1).to_numpy().view(np.uint64)))
+            lines = _mixed(batch.column(3).to_numpy().view(np.uint64) ^ _mixed(batch.column(1).to_numpy().view(np.uint64)))
             alike, sizes, following = [], [], []
-            for line, *sides in zip(lines, *(batch.column(i).to_pylist() for i in (4, 5))):
+            for line, *sides in zip(lines, *(batch.column(i).to_pylist() for i in (5, 6))):
                 a, b = (np.frombuffer(s, dtype=np.uint64) for s in sides)
                 apart = _once(a, b)
                 alike.append(_alike(len(a), len(b), len(apart), percent))
@@ -199,46 +202,59 @@ def around_pivots(pairs: DataFrame, sets: DataFrame, common, percent: int, step:
                 ranks = (_ranks(apart, common.value, 0) >> np.uint64(1)) | (known.astype(np.uint64) << np.uint64(63))
                 following.append(_longs(_mixed(_first(apart, ranks, n) ^ line)))
             linked = np.array(alike, dtype=bool)
-            still = batch.column(3).to_numpy() | np.where(linked, 0, 1 << step)
+            still = batch.column(4).to_numpy() | np.where(linked, 0, 1 << step)
             columns = [pa.array(_longs(lines)), pa.array(still), pa.array(linked), pa.array(sizes, pa.int64()), _lists(following)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *columns], names)
 
-    source = _sets_of(pairs, sets).select("a", "b", "line", "open", "a_ngrams", "b_ngrams")
-    return source.mapInArrow(run, "a long, b long, line long, open long, alike boolean, apart long, ngram array<long>")
+    source = _with_both(pairs, sets, "ngrams").select("a", "b", "n", "line", "open", "a_ngrams", "b_ngrams")
+    return source.mapInArrow(run, "a long, b long, n long, line long, open long, alike boolean, apart long, ngram array<long>")
 
 
-def alike_links(index: DataFrame, sets: DataFrame, common, folder: str, percent: int, crowd: int = CROWD) -> DataFrame:
-    """Pairs ``a``, ``b`` of sets that connect all those alike; ``index`` has ``ngram`` and ``set``.
+def alike_links(texts: DataFrame, prints: DataFrame, common, folder: str, size: int, percent: int, crowd: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets that connect all those alike.
 
     Each pass settles the n-grams that few sets share, and compares the sets of crowded ones with a
     pivot. Bit i of ``open`` says that a set is not linked to its pivot of pass i. Two sets without
     that bit are linked through the pivot, so a pair is of interest only if every bit is set in one
     of the two. The last of ``PASSES`` passes forms all pairs that are left.
     """
+    index = prints.select(F.explode("ngram").alias("ngram"), "set", "n")
+    # Most n-grams belong to one set; only the others are of interest. Copies are one set.
+    met = index.groupBy("ngram").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").select("ngram")
+    index = saved(index.join(met, "ngram").distinct(), f"{folder}/index")
+    own = F.min(F.struct("key", "mark", "first")).alias("row")
+    one = prints.join(index.select("set").distinct(), "set", "left_semi").groupBy("set").agg(own)
+    one = saved(one.select("set", F.col("row.key").alias("own"), F.col("row.mark").alias("own_mark"), F.col("row.first").alias("first")), f"{folder}/firsts")
+
     zero = F.lit(0).cast("long")
     weights = saved(index.groupBy("set").agg(F.count("*").alias("weight")), f"{folder}/weights")  # the origin of many copies shares most
-    index = index.join(weights, "set").select("ngram", "set", zero.alias("line"), zero.alias("open"), "weight")
-    links = None
+    index = index.join(weights, "set").select("ngram", "set", "n", zero.alias("line"), zero.alias("open"), "weight")
+    links = sets = None
     for step in range(PASSES):
         every = (1 << step) - 1
         lively = F.count_if((F.col("open") > 0) | F.lit(step == 0))
-        met = index.groupBy("ngram").agg(F.count("*").alias("n"), lively.alias("lively"), F.bit_or("open").alias("any"), F.max(F.struct("weight", "set"))["set"].alias("pivot"))
-        met = met.where((F.col("n") > 1) & (F.col("any") == every)).select("ngram", "pivot", (F.col("lively") > (CROWD_OF_EDITS if step else crowd)).alias("crowded") if step < PASSES - 1 else F.lit(False).alias("crowded"))
+        met = index.groupBy("ngram").agg(F.count("*").alias("members"), lively.alias("lively"), F.bit_or("open").alias("any"), F.max(F.struct("weight", "set"))["set"].alias("pivot"))
+        limit = crowd if step == 0 else CROWD_OF_EDITS if step < PASSES - 1 else (1 << 62)
+        met = met.where((F.col("members") > 1) & (F.col("any") == every)).select("ngram", "pivot", (F.col("lively") > limit).alias("crowded"))
         shared = saved(index.join(met, "ngram"), f"{folder}/shared-{step}")
         few = shared.where("not crowded")
-        one, two = few.alias("one"), few.alias("two")
-        partners = (F.col("one.ngram") == F.col("two.ngram")) & (F.col("one.set") < F.col("two.set")) & (F.col("one.open").bitwiseOR(F.col("two.open")) == every)
-        pairs = one.join(two, partners).select(F.col("one.set").alias("a"), F.col("two.set").alias("b")).distinct()
+        x, y = few.alias("x"), few.alias("y")
+        close = (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & (F.col("x.open").bitwiseOR(F.col("y.open")) == every)
+        partners = (F.col("x.ngram") == F.col("y.ngram")) & (F.col("x.set") < F.col("y.set")) & close
+        pairs = x.join(y, partners).select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
+        pairs = saved(sifted_pairs(pairs, one), f"{folder}/pairs-{step}")
+        around = shared.where("crowded and set <> pivot").select(F.col("set").alias("a"), F.col("pivot").alias("b"), "n", "line", "open").distinct()
+        if sets is None:  # later passes meet no other sets
+            wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).unionByName(shared.where("crowded").select("set")).distinct()
+            sets = saved(_whole_sets(texts, one.join(wanted, "set", "left_semi"), size), f"{folder}/sets")
         found = saved(alike_pairs(pairs, sets, percent), f"{folder}/links-{step}")
         links = found if links is None else links.unionByName(found)
-
-        around = shared.where("crowded and set <> pivot").select(F.col("set").alias("a"), F.col("pivot").alias("b"), "line", "open").distinct()
         compared = saved(around_pivots(around, sets, common, percent, step), f"{folder}/compared-{step}")
         if compared.isEmpty():
             break
         links = links.unionByName(compared.where("alike").select("a", "b"))
         # From now on the set least edited is the likeliest origin of those that share an edit.
-        index = compared.select(F.explode("ngram").alias("ngram"), F.col("a").alias("set"), "line", "open", (-F.col("apart")).alias("weight"))
+        index = compared.select(F.explode("ngram").alias("ngram"), F.col("a").alias("set"), "n", "line", "open", (-F.col("apart")).alias("weight"))
     return links
 
 
@@ -254,12 +270,7 @@ def ngram_groups(df: DataFrame, key: str, text: str, folder: str, size: int = 4,
     texts = df.select(F.col(key).alias("key"), as_bytes(text).alias("text")).select("key", F.xxhash64("text").alias("mark"), "text")
     common = df.sparkSession.sparkContext.broadcast(common_share(texts, size))
     prints = saved(_prints(texts, common, size, percent), f"{folder}/prints")
-    index = prints.select(F.explode("ngram").alias("ngram"), "set")
-    # Most n-grams belong to one set; only the others are of interest.
-    met = index.groupBy("ngram").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").select("ngram")
-    index = saved(index.join(met, "ngram").distinct(), f"{folder}/index")
-    sets = saved(_whole_sets(texts, prints, index.select("set").distinct(), common, size, percent), f"{folder}/sets")
-    links = alike_links(index, sets, common, folder, percent, crowd)
+    links = alike_links(texts, prints, common, folder, size, percent, crowd)
     roots = connected_components(links, f"{folder}/components")
 
     values = saved(prints.where("n > 0").groupBy("set").agg(F.min("key").alias("least")), f"{folder}/values")
