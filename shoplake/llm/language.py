@@ -29,7 +29,9 @@ EXAMPLES = 6_000
 LEAST_EXAMPLES = 200
 UNKNOWN = "und"
 #: Characters whose n-grams are held at once; longer texts are summed up block by block.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
+#: Scores held at once, one for each character and language; with more languages the blocks are shorter.
+SCORES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -179,36 +181,54 @@ def predict_language(df: DataFrame, keep: Sequence[str], text: str, model: Langu
     fields = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in keep)
     names = [*keep, "lang_pred", "score"]
 
-    def score(texts: list[bytes]) -> np.ndarray:
-        """Probabilities of texts that are laid end to end; n-grams across two texts are left out."""
-        parts = [characters(t) for t in texts]
-        bounds = spans([len(p) for p in parts])
-        data = np.concatenate(parts)
-        logits = np.zeros((len(texts), len(model.languages)))
+    languages = len(model.languages) if model else 1
+    block = max(1024, SCORES // languages)
+
+    def score(texts: list[np.ndarray]) -> np.ndarray:
+        """Probabilities of texts (as characters) that are laid end to end; n-grams across two texts are left out."""
+        bounds = spans([len(t) for t in texts])
+        data = np.concatenate(texts)
+        logits = np.zeros((languages, len(texts)))
         total = np.zeros(len(texts))
-        for n, hashed in hashed_ngrams(data, LENGTHS, BUCKETS):
-            last = np.maximum(bounds[1:] - n + 1, bounds[:-1])
-            values = np.zeros((len(hashed) + 1, len(model.languages)))
-            np.cumsum(model.weights[hashed], axis=0, dtype=np.float64, out=values[1:])
-            begin, end = np.minimum(bounds[:-1], len(hashed)), np.minimum(last, len(hashed))
-            logits += values[end] - values[begin]
-            total += end - begin
-        return _softmax((logits / np.maximum(total, 1)[:, None] + model.bias) / model.temperature)
+        for start in range(0, len(data), block):
+            for n, hashed in hashed_ngrams(data[start : start + block + LENGTHS.stop - 2], LENGTHS, BUCKETS):
+                begin = np.clip(bounds[:-1] - start, 0, min(block, len(hashed)))
+                end = np.clip(bounds[1:] - n + 1 - start, begin, min(block, len(hashed)))
+                full = np.flatnonzero(end > begin)
+                if not len(full):
+                    continue
+                # Each text is added up by itself, so its neighbours do not change its last digits.
+                edges = np.stack((begin[full], end[full]), axis=1).ravel()
+                values = np.zeros((languages, len(hashed) + 1))
+                values[:, :-1] = model.weights[hashed].T
+                logits[:, full] += np.add.reduceat(values, edges, axis=1)[:, ::2]
+                total += end - begin
+        return _softmax((logits.T / np.maximum(total, 1)[:, None] + model.bias) / model.temperature)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(len(keep)).to_pylist()
+            texts = batch.column(len(keep))
             best, sure = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
-            lettered = [i for i, t in enumerate(texts) if any(map(str.isalpha, t.decode("utf-8", "replace")))] if model else []
-            begin = size = 0
-            for j, i in enumerate(lettered):
-                size += len(texts[i])
-                if size >= BLOCK or j == len(lettered) - 1:
-                    rows = lettered[begin : j + 1]
-                    found = score([texts[k] for k in rows])
+            rows, parts, size = [], [], 0
+
+            def settle() -> None:
+                if rows:
+                    found = score(parts)
                     best[rows] = np.array(model.languages, dtype=object)[found.argmax(axis=1)]
                     sure[rows] = found.max(axis=1)
-                    begin, size = j + 1, 0
+
+            for i, text in enumerate(texts if model else []):
+                text = text.as_py()
+                if not any(map(str.isalpha, text.decode("utf-8", "replace"))):
+                    continue
+                part = characters(text)
+                if size + len(part) > block:  # a text longer than a block begins one of its own
+                    settle()
+                    rows, parts, size = [], [], 0
+                rows.append(i)
+                parts.append(part)
+                size += len(part)
+            settle()
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(best, pa.string()), pa.array(sure)], names)
 
     return df.select(*keep, as_bytes(text).alias("text of the row")).mapInArrow(run, f"{fields}, lang_pred string, score double")
