@@ -116,8 +116,8 @@ def _contexts(ids: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray
     """The class before last and the last class at each position; ends of texts stand before each text."""
     last = np.concatenate(([end], ids[:-1]))
     before = np.concatenate(([end, end], ids[:-2]))[: len(ids)]
-    first = bounds[:-1][np.diff(bounds) > 1] + 1
-    before[first] = end
+    before[bounds[:-1]] = end  # a text's first word follows the end before it, and so does the second
+    before[bounds[:-1][np.diff(bounds) > 1] + 1] = end
     return before, last
 
 
@@ -209,7 +209,7 @@ def train_language_model(texts: DataFrame, counts: DataFrame, vocabulary: int =
 
     learn = texts.where("learn")
     chance = min(1.0, FIRST_TEXTS / max(1, total["ends"]))
-    sample = learn.where(F.pmod(F.xxhash64("key", "text"), F.lit(1 << 20)) < chance * (1 << 20)).select("text").collect()
+    sample = learn.where(F.pmod(F.xxhash64("key", "text"), F.lit(1 << 20)) < chance * (1 << 20)).select("key", "text").distinct().select("text").collect()
     model = Bilinear(each)
     if sample:
         _learn(model, *_numbers(sorted(bytes(r["text"]) for r in sample), classes), end, FIRST_STEPS)
@@ -291,6 +291,6 @@ def score_texts(df: DataFrame, key: str, text: str, learn, folder: str, vocabula
     # A chunk's words come before its texts, so a task holds one chunk's words and lets the texts pass.
     said = counts.select("chunk", F.lit(False).alias("is_text"), "word", "n")
     whole = said.unionByName(texts.withColumn("is_text", F.lit(True)), allowMissingColumns=True)
-    dealt = whole.repartition("chunk").sortWithinPartitions("chunk", "is_text")
+    dealt = whole.repartitionByRange("chunk").sortWithinPartitions("chunk", "is_text")
     schema = f"key {df.schema[key].dataType.simpleString()}, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return dealt.mapInArrow(run, schema).withColumnRenamed("key", key)
