@@ -27,8 +27,9 @@ from sentencepiece import sentencepiece_model_pb2
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: One character per byte, none of them white space or a control character.
 CHARACTERS = {b: chr(0x4E00 + b) for b in range(256)}
-#: Encoded chunks that a worker keeps, and the characters that it encodes at once.
-REMEMBERED = 300_000
+#: Encoded chunks that a task keeps, the characters that such a chunk has at most, and those encoded at once.
+REMEMBERED = 200_000
+LONGEST = 40
 BLOCK = 4 << 20
 
 
@@ -105,11 +106,21 @@ class PieceEncoder:
             if size >= BLOCK or i == len(texts) - 1:
                 out += self._encode(texts[begin : i + 1])
                 begin, size = i + 1, 0
-                for kept in (self.known, self.after_space):  # what comes late is rare
-                    for _ in range(len(kept) - REMEMBERED):
-                        kept.popitem()
+                self._forget()
         return out
 
+    def _forget(self) -> None:
+        """Drop long chunks, then those that came last, which are rare."""
+        for kept in (self.known, self.after_space):
+            for chunk in [c for c in kept if len(c) > LONGEST]:
+                del kept[chunk]
+            for _ in range(len(kept) - REMEMBERED):
+                kept.popitem()
+
+    def clear(self) -> None:
+        """Give the memory of all remembered chunks back; the worker may go on to other work."""
+        self.known, self.after_space = {}, {}
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         plain = [not _SPACE_RUN.search(t) for t in texts]
         heads, tails = [], []
@@ -152,6 +163,7 @@ def encode_texts(df: DataFrame, key: str, text: str, ranks: str, pattern: str =
             bounds = np.concatenate(([0], np.cumsum([len(x) // 4 for x in found]))).astype(np.int32)
             values = np.frombuffer(b"".join(found), dtype="<i4")
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(bounds), pa.array(values))], [key, "ids"])
+        pieces.clear()
 
     source = df.select(F.col(key), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     return source.mapInArrow(run, f"{_kept(df, key)}, ids array<int>")

@@ -29,7 +29,9 @@ from tokenizers import Tokenizer
 from shoplake.llm.common import as_bytes, file_system, saved, words
 
 BUCKET_KEYS = 1_000_000
-REMEMBERED = 600_000
+#: Words that a task remembers, and the bytes that such a word has at most.
+REMEMBERED = 400_000
+LONGEST = 40
 #: Text that is encoded at once.
 BLOCK_BYTES = 4 << 20
 ENTRY = ("shard", "offset", "n_tokens", "start")
@@ -118,8 +120,10 @@ class WordEncoder:
         code = {2: "H", 4: "I"}[self.width.itemsize]
         self.known.update((w, array(code, e.ids).tobytes()) for w, e in zip(new, found))
         ids = [b"".join(map(self.known.__getitem__, t)) for t in tokens]
-        for word in new[len(new) - max(0, len(self.known) - REMEMBERED) :]:  # words that come late are rare
-            del self.known[word]
+        spare = max(0, len(self.known) - REMEMBERED)
+        for i, word in enumerate(new):  # words that come late are rare
+            if len(word) > LONGEST or i >= len(new) - spare:
+                del self.known[word]
         return ids
 
 
@@ -177,6 +181,7 @@ def write_token_files(df: DataFrame, key: str, text: str, tokenizer: str, folder
             n = len(data)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([part] * n, pa.int32()), pa.array([shard] * n), pa.array(at + np.cumsum(sizes) - sizes), pa.array(sizes)], names)
             at += int(sizes.sum())
+        encode.known.clear()
         if out:
             out.close()
 
