@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
+import sys
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,3 +63,12 @@ def maxima(values: np.ndarray, bounds: np.ndarray, empty: float) -> np.ndarray:
     if len(full):
         out[full] = np.maximum.reduceat(values, bounds[:-1][full])
     return out
+
+
+def free_memory() -> None:
+    """Return memory that a task no longer uses to the system; Spark keeps the worker process for other work."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shoplake.llm.common import as_bytes, spans
+from shoplake.llm.common import as_bytes, free_memory, spans
 from shoplake.llm.ngrams import hashed_ngrams
 
 BUCKETS = 1 << 15
@@ -64,9 +64,9 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
         held, rows = np.zeros(BUCKETS, dtype=np.int64), 0
         for batch in batches:
             rows += batch.num_rows
-            for text in batch.column(0).to_pylist():
+            for text in batch.column(0):
                 seen = np.zeros(BUCKETS, dtype=bool)
-                data = characters(text)
+                data = characters(text.as_py())
                 for begin in range(0, len(data), BLOCK):
                     for _, hashed in hashed_ngrams(data[begin : begin + BLOCK + LENGTHS.stop - 2], LENGTHS, BUCKETS):
                         seen[hashed] = True
@@ -230,5 +230,6 @@ def predict_language(df: DataFrame, keep: Sequence[str], text: str, model: Langu
                 size += len(part)
             settle()
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(best, pa.string()), pa.array(sure)], names)
+        free_memory()
 
     return df.select(*keep, as_bytes(text).alias("text of the row")).mapInArrow(run, f"{fields}, lang_pred string, score double")

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from shoplake.llm.common import free_memory
+
 #: How the vocabulary splits a text into parts.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: One character per byte, none of them white space or a control character.
@@ -117,10 +119,6 @@ class PieceEncoder:
             for _ in range(len(kept) - REMEMBERED):
                 kept.popitem()
 
-    def clear(self) -> None:
-        """Give the memory of all remembered chunks back; the worker may go on to other work."""
-        self.known, self.after_space = {}, {}
-
     def _encode(self, texts: list[str]) -> list[bytes]:
         plain = [not _SPACE_RUN.search(t) for t in texts]
         heads, tails = [], []
@@ -137,12 +135,6 @@ class PieceEncoder:
 _SPACE_RUN = re.compile(r" (?=\s|\Z)")
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str, pattern: str = PATTERN) -> PieceEncoder:
-    """One encoder per worker process."""
-    return PieceEncoder(path, pattern)
-
-
 @lru_cache(maxsize=2)
 def tokens_of(path: str) -> list[bytes]:
     """The tokens of a rank file, read once per worker process."""
@@ -157,13 +149,14 @@ def encode_texts(df: DataFrame, key: str, text: str, ranks: str, pattern: str =
     """``key`` and ``ids`` (array of int) of each row's whole text; a null text has no ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = encoder(ranks, pattern)
+        pieces = PieceEncoder(ranks, pattern)  # made for each task, so that a worker does not keep it for other work
         for batch in batches:
             found = pieces.encode(batch.column(1).to_pylist())
             bounds = np.concatenate(([0], np.cumsum([len(x) // 4 for x in found]))).astype(np.int32)
             values = np.frombuffer(b"".join(found), dtype="<i4")
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(bounds), pa.array(values))], [key, "ids"])
-        pieces.clear()
+        del pieces
+        free_memory()
 
     source = df.select(F.col(key), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     return source.mapInArrow(run, f"{_kept(df, key)}, ids array<int>")

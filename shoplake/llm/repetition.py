@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import as_bytes, maxima, spans, sums, words
+from shoplake.llm.common import as_bytes, free_memory, maxima, spans, sums, words
 
 #: Words in the windows that the plain rule counts, and the least length of a passage that is looked for.
 WINDOW = 5
@@ -142,6 +142,7 @@ def measure_repetition(df: DataFrame, keep: Sequence[str], text: str, passage: i
                     found = _measure(texts[begin : i + 1], passage)
                     yield pa.RecordBatch.from_arrays([*batch.slice(begin, i + 1 - begin).columns[: len(keep)], *(pa.array(x, pa.int64()) for x in found)], names)
                     begin, size = i + 1, 0
+        free_memory()
 
     schema = ", ".join([*(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in keep), MEASURES])
     names = [*keep, *(x.split()[0] for x in MEASURES.split(", "))]

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import as_bytes, saved, words
+from shoplake.llm.common import as_bytes, free_memory, saved, words
 from shoplake.llm.components import connected_components
 
 CROWD = 200
@@ -55,6 +55,7 @@ def fingerprints(df: DataFrame, key: str, text: str, shingle: int = 3) -> DataFr
         for batch in batches:
             found = np.array([simhash(t, shingle) for t in batch.column(1).to_pylist()], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], [key, "fingerprint"])
+        free_memory()
 
     schema = f"`{key}` {df.schema[key].dataType.simpleString()}, fingerprint long"
     return df.select(F.col(key), as_bytes(text).alias("text")).mapInArrow(run, schema)
