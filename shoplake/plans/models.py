@@ -27,8 +27,8 @@ NAMESPACE = "models"
 CUSTOMERS_MODEL = "SELECT customer_id, name, email, address, signup_date FROM {source} WHERE email IS NOT NULL"
 
 # Two small models that show a table, a view on it, and a data test that finds a null.
-MY_FIRST_MODEL = "SELECT explode(array(1, NULL)) AS id"
-MY_SECOND_MODEL = "SELECT id FROM {my_first_model} WHERE id IS NOT NULL"
+MY_FIRST_MODEL = "SELECT id FROM VALUES (1), (NULL) AS examples(id)"
+MY_SECOND_MODEL = "SELECT id FROM {my_first_model} WHERE id = 1"
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,7 @@ from shoplake.operators import quality
 from shoplake.operators.changes import bad_changes, full_load, good_changes, merge_changes
 from shoplake.plans.audit import SUCCESS
 from shoplake.plans.models import build_customers_model, run_models_and_tests
-from shoplake.plans.zones import CATALOG_ZONES, Lake, gate, group_sum, stage_table, stock_per_category, today_utc
+from shoplake.plans.zones import CATALOG_ZONES, CURATED_STOCK, Lake, gate, group_sum, groups_as_values, stage_table, stock_per_category, today_utc
 from shoplake.sources.catalog import register_table
 from shoplake.sources.feeds import read_feed
 from shoplake.sources.lake import publish, read_parquet, write_parquet
@@ -110,8 +110,8 @@ def take_new_batches(lake: Lake, spec: TableSpec, schema: StructType) -> tuple[i
         curated_folder = f"{lake.path('06_curated', name)}/{version}"
         curated = publish(lake.spark, aggregate(master), curated_folder)
         if rows:
-            check = quality.Check(f"{spec.table} curated", quality.WARNING, (quality.is_unique(key),))
-            checked(curated, check, "validation_curated")
+            unique = quality.Check(f"{spec.table} curated", quality.WARNING, (quality.is_unique(key),))
+            checked(groups_as_values(curated), CURATED_STOCK if spec is PRODUCTS else unique, "validation_curated")
         total = curated.agg(F.sum(measure)).first()[0]
         ready[f"{CATALOG_ZONES['06_curated']}.{name}"] = curated_folder
         done("aggregation")

@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shoplake.functions.dates import add_ingestion_date, parse_date
 from shoplake.operators import quality
@@ -182,13 +183,19 @@ def curate_table(
 ) -> DataFrame:
     """Curation step: gate the aggregate, then publish ``<table>_aggregated``."""
     aggregated = materialized(lake, aggregated)
-    gate(lake, aggregated, check, "validation_curated", spec.table, process_type)
+    gate(lake, groups_as_values(aggregated), check, "validation_curated", spec.table, process_type)
     return _step(
         lake, "aggregation", spec, process_type,
         lambda: lake.publish(aggregated, "06_curated", f"{spec.table}_aggregated"),
     )
 
 
+def groups_as_values(aggregated: DataFrame) -> DataFrame:
+    """Aggregated rows whose text key is wrapped, so that a check counts the group without a key like any other."""
+    key = aggregated.columns[0]
+    return aggregated.withColumn(key, F.struct(key)) if aggregated.schema[key].dataType == StringType() else aggregated
+
+
 def group_sum(df: DataFrame, key: str, measure: str) -> DataFrame:
     """Sum of ``measure`` per ``key`` (null key is a group; null when all values are null)."""
     return df.groupBy(key).agg(F.sum(measure).cast("bigint").alias(f"sum_{measure}"))
@@ -201,6 +208,14 @@ def stock_per_category(products: DataFrame) -> DataFrame:
     )
 
 
+#: What stock per category has to satisfy.
+CURATED_STOCK = quality.Check(
+    "products curated",
+    quality.WARNING,
+    (quality.is_unique("category"), quality.is_complete("products"), quality.is_non_negative("stock")),
+)
+
+
 # --------------------------------------------------------------------------- jobs over the feeds
 
 
@@ -289,8 +304,7 @@ def full_load_zones(lake: Lake, spec: TableSpec, raw: DataFrame, as_of: dt.date)
     master = _step(lake, "mastering", spec, FULL_LOAD, lambda: lake.publish(rows, "04_master", spec.table))
     if spec is not PRODUCTS:
         return master
-    curated_check = quality.Check("products curated", quality.WARNING, (quality.is_unique("category"),))
-    return curate_table(lake, PRODUCTS, master, stock_per_category(master), curated_check)
+    return curate_table(lake, PRODUCTS, master, stock_per_category(master), CURATED_STOCK)
 
 
 def change_zones(lake: Lake, spec: TableSpec, feed: DataFrame) -> DataFrame:

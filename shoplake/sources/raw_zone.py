@@ -1,7 +1,8 @@
 """The raw zone: landed batches as headed CSV, one folder per table, process type and stamp.
 
-Layout: ``<root>/01_raw/<table>/<process_type>/ingestion_date=<yyyyMMddHH>/``. The
-stamp is only in the folder name; readers declare it as text so that ordering and
+Layout: ``<root>/01_raw/<table>/<process_type>/ingestion_date=<yyyyMMddHH>/``. Tables that
+several source systems deliver have the source as a folder above the table, so that one
+never replaces what another landed in the same hour. The stamp is only in the folder name; readers declare it as text so that ordering and
 comparison stay those of the stamp (``2026030106`` is not a number).
 """
 
@@ -24,12 +25,12 @@ RAW = "01_raw"
 LANDING_FILE_ROWS = 500_000
 
 
-def raw_table_path(root: str, table: str, process_type: str | None = None) -> str:
-    path = f"{root.rstrip('/')}/{RAW}/{table}"
+def raw_table_path(root: str, table: str, process_type: str | None = None, source: str | None = None) -> str:
+    path = "/".join([root.rstrip("/"), RAW, *([source] if source else []), table])
     return f"{path}/{process_type}" if process_type else path
 
 
-def land_batches(feed: DataFrame, table: str, root: str) -> None:
+def land_batches(feed: DataFrame, table: str, root: str, source: str | None = None) -> None:
     """Land a feed's rows as headed CSV in their hourly raw folders.
 
     Rows are rebalanced by process type and stamp before writing, so a batch folder
@@ -41,7 +42,7 @@ def land_batches(feed: DataFrame, table: str, root: str) -> None:
         rows = feed.filter(F.col(PROCESS_TYPE) == F.lit(process_type)).drop(PROCESS_TYPE)
         write_csv(
             rows.hint("rebalance", F.col(STAMP)),
-            raw_table_path(root, table, process_type),
+            raw_table_path(root, table, process_type, source),
             partition_by=(STAMP,),
             dynamic_overwrite=True,
             max_records_per_file=LANDING_FILE_ROWS,
@@ -61,6 +62,7 @@ def scan_raw(
     schema: StructType,
     since: str | None = None,
     until: str | None = None,
+    source: str | None = None,
 ) -> DataFrame:
     """Read every landed batch of one table and process type, the stamp as text column ``ingestion_date``.
 
@@ -69,8 +71,10 @@ def scan_raw(
     """
     full = StructType([*schema.fields, StructField(STAMP, StringType(), True)])
     try:
-        df = read_csv(spark, raw_table_path(root, table, process_type), schema=full)
-    except AnalysisException:
+        df = read_csv(spark, raw_table_path(root, table, process_type, source), schema=full)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         # Nothing of this table and process type has landed yet.
         return spark.createDataFrame([], full)
     if since is not None:

@@ -134,7 +134,9 @@ def applied_batches(spark: SparkSession, delta_root: str) -> list[int]:
     """Batch ids with a delta below ``delta_root``, from the file listing (no data is read)."""
     try:
         files = spark.read.format("parquet").load(delta_root).inputFiles()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted({int(m.group(1)) for f in files if (m := re.search(rf"/{VERSION}=(\d+)/", f))})
 
