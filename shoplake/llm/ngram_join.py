@@ -125,8 +125,9 @@ def _prints(texts: DataFrame, common, size: int, percent: int) -> DataFrame:
     return texts.mapInArrow(run, f"key {_kind(texts, 'key')}, mark long, n long, set long, ngram array<long>, first array<array<int>>")
 
 
-def _whole_sets(texts: DataFrame, one: DataFrame, size: int) -> DataFrame:
+def _whole_sets(texts: DataFrame, one: DataFrame, size: int, folder: str) -> DataFrame:
     """``set`` and its ``ngrams``, read again from one text of each set: the one named in ``one`` (``set``, ``own``, ``own_mark``)."""
+    one = saved(one, f"{folder}/wanted")  # its size is then known: while it is small, the texts need not move to it
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,7 +135,9 @@ def _whole_sets(texts: DataFrame, one: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(whole, pa.binary())], ["set", "ngrams"])
 
     found = texts.join(one, (F.col("mark") == F.col("own_mark")) & F.col("key").eqNullSafe(F.col("own"))).select("set", "text")
-    return found.mapInArrow(run, "set long, ngrams binary").dropDuplicates(["set"])
+    sets = saved(found.mapInArrow(run, "set long, ngrams binary"), f"{folder}/sets")
+    # Only a row that is there twice, key and text, gives a set twice.
+    return sets if sets.count() == one.count() else saved(sets.dropDuplicates(["set"]), f"{folder}/sets-once")
 
 
 def _once(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -246,7 +249,7 @@ def alike_links(texts: DataFrame, prints: DataFrame, common, folder: str, size:
         around = shared.where("crowded and set <> pivot").select(F.col("set").alias("a"), F.col("pivot").alias("b"), "n", "line", "open").distinct()
         if sets is None:  # later passes meet no other sets
             wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).unionByName(shared.where("crowded").select("set")).distinct()
-            sets = saved(_whole_sets(texts, one.join(wanted, "set", "left_semi"), size), f"{folder}/sets")
+            sets = _whole_sets(texts, one.join(wanted, "set", "left_semi").drop("first"), size, folder)
         found = saved(alike_pairs(pairs, sets, percent), f"{folder}/links-{step}")
         links = found if links is None else links.unionByName(found)
         compared = saved(around_pivots(around, sets, common, percent, step), f"{folder}/compared-{step}")
