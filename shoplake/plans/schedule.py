@@ -1,129 +1,223 @@
 """The scheduled lake run: take the batches that are new, bring every table up to date, rebuild the models.
 
-A run reads only batches stamped after the last one it has taken. It merges them into each table's
-master and aggregates the curated tables from that new master, so the two always agree. Both are
-written to folders of their own run and checked there; only then do the catalog tables
-(``master.<table>``, ``curated.<table>_aggregated``) and the run's progress record point to them.
-A failed check or a lost run therefore leaves the earlier tables in place, and the next run takes
-the same batches again. A run with nothing new changes nothing.
-
-Batches arrive in ascending order of their stamps, one folder an hour. The three tables are
-independent until the models, so they run as concurrent Spark jobs.
+A run takes the landed batches that no earlier run has taken, whatever their stamps, so a batch that
+arrives after later ones still counts. Masters are stored by hash of the key: a run reads and writes
+only the buckets that its changes touch. Each bucket keeps, for every key, the deciding event with its
+stamp, deletes included; hence the order in which batches arrive does not matter.
+
+Curated tables follow by signed changes: what the rewritten buckets added to each group before is
+subtracted, what they add now is added. So the master is not summed again, and the two always agree.
+
+All is written to folders of the run and checked there; only then do the catalog's views
+(``master.<table>``, ``curated.<table>_aggregated``) and the run's progress record point to it. A failed
+check or a lost run therefore leaves the earlier tables in place, and the next run takes the same
+batches again. A run with nothing new changes nothing.
+
+The three tables are independent until the models, so they run as concurrent Spark jobs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from shoplake.operators import quality
-from shoplake.operators.changes import bad_changes, full_load, good_changes, merge_changes
+from shoplake.operators.changes import bad_changes, change_rows, full_load, is_bad_change
 from shoplake.plans.audit import SUCCESS
 from shoplake.plans.models import build_customers_model, run_models_and_tests
-from shoplake.plans.zones import CATALOG_ZONES, CURATED_STOCK, Lake, gate, group_sum, groups_as_values, stage_table, stock_per_category, today_utc
-from shoplake.sources.catalog import register_table
+from shoplake.plans.zones import CATALOG_ZONES, CURATED_STOCK, Lake, gate, groups_as_values, stage_table, today_utc
+from shoplake.sources.buckets import BUCKET, bucket_of, read_buckets, register_buckets, write_buckets
+from shoplake.sources.catalog import register_view
 from shoplake.sources.feeds import read_feed
 from shoplake.sources.lake import publish, read_parquet, write_parquet
-from shoplake.sources.raw_zone import feed_schema, land_batches, scan_raw, scan_raw_table
-from shoplake.specs import CUSTOMERS, FULL_LOAD, ORDERS, PROCESS_TYPE, PRODUCTS, SPECS, STAMP, TableSpec
+from shoplake.sources.raw_zone import feed_schema, land_batches, new_batches, scan_raw
+from shoplake.specs import CUSTOMERS, EVENT_TYPES, FULL_LOAD, ORDERS, PROCESS_TYPE, PRODUCTS, SPECS, STAMP, TableSpec
+from shoplake.streaming.batches import TYPE_RANK, change_events, live_rows, to_state, winners
+
+# Rows a bucket should hold. The number of buckets is chosen anew when a full load replaces the
+# master, and when the buckets have grown to GROWTH times this size.
+BUCKET_ROWS = 1_000_000
+GROWTH = 4
 
 
 @dataclass(frozen=True)
 class Progress:
     """What the runs so far have made of one table."""
 
-    upto: str | None = None  # greatest batch stamp taken
-    master: str | None = None  # folder of the present master
-    master_rows: int = 0
+    number: int = 0  # runs that took something
+    run: str | None = None  # the run whose buckets table the master view shows
+    full_load: str | None = None  # stamp of the full load the master builds on
+    buckets: int = 1
+    runs: dict[int, str] = field(default_factory=dict)  # the run that last wrote each bucket
+    rows: dict[int, int] = field(default_factory=dict)  # live rows of each bucket
+    totals: str | None = None  # folder of the curated totals
     curated_total: int | None = None
+    taken: frozenset[tuple[str, str]] = frozenset()  # process type and stamp of every batch taken
+
+    @property
+    def master_rows(self) -> int:
+        return sum(self.rows.values())
+
 
+PROGRESS_SCHEMA = (
+    "number int, run string, full_load string, buckets int, runs map<int, string>, rows map<int, bigint>, "
+    "totals string, curated_total bigint, taken array<struct<process_type: string, ingestion_date: string>>"
+)
 
-PROGRESS_SCHEMA = "upto string, master string, master_rows bigint, curated_total bigint"
 
-#: Curated tables: how they come out of the master, their key and their total.
+@dataclass(frozen=True)
+class Curated:
+    """A measure summed by group over a master. ``columns`` are SQL over the stored totals."""
+
+    key: str
+    measure: str
+    columns: tuple[str, ...]
+
+    def shares(self, state: DataFrame, spec: TableSpec, sign: int) -> DataFrame:
+        """What each live row of a master adds to its group, times ``sign``."""
+        value = F.col(self.measure).cast("bigint")
+        return live_rows(state, spec).select(
+            self.key,
+            F.lit(sign).cast("bigint").alias("members"),
+            (value.isNotNull().cast("bigint") * sign).alias("known"),
+            (F.coalesce(value, F.lit(0)) * sign).alias("total"),
+        )
+
+    def summed(self, shares: DataFrame) -> DataFrame:
+        """Members, members with a value, and total of each group that has members."""
+        sums = [F.sum(c).alias(c) for c in ("members", "known", "total")]
+        return shares.groupBy(self.key).agg(*sums).filter(F.col("members") > 0)
+
+
+_TOTAL = "CASE WHEN known > 0 THEN total END"
 CURATED = {
-    ORDERS.table: (lambda master: group_sum(master, "product_id", "quantity"), "product_id", "sum_quantity"),
-    PRODUCTS.table: (stock_per_category, "category", "stock"),
+    ORDERS.table: Curated("product_id", "quantity", ("product_id", f"{_TOTAL} AS sum_quantity")),
+    PRODUCTS.table: Curated("category", "stock_quantity", ("category", f"{_TOTAL} AS stock", "members AS products")),
 }
 
 
+def _progress_path(lake: Lake, spec: TableSpec) -> str:
+    return f"{lake.root}/_progress/{spec.table}"
+
+
 def progress(lake: Lake, spec: TableSpec) -> Progress:
-    """The progress that the latest run recorded for a table; a blank one before the first."""
+    """Where the latest run left a table, with the batches of all runs; a blank one before the first."""
     try:
-        records = lake.spark.read.schema(PROGRESS_SCHEMA).parquet(f"{lake.root}/_progress/{spec.table}")
+        records = lake.spark.read.schema(PROGRESS_SCHEMA).parquet(_progress_path(lake, spec))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return Progress()
-    return Progress(**records.orderBy(F.col("upto").desc()).first().asDict())
+    latest = F.max_by(F.struct(*[c for c in records.columns if c != "taken"]), "number").alias("latest")
+    found = records.agg(latest, F.flatten(F.collect_list("taken")).alias("taken")).first()
+    return Progress(**found["latest"].asDict(), taken=frozenset(tuple(batch) for batch in found["taken"]))
+
+
+def _record(lake: Lake, spec: TableSpec, after: Progress, batches: set[tuple[str, str]]) -> Progress:
+    """Store where a run left a table, and the batches it took."""
+    row = {**vars(after), "taken": sorted(batches)}
+    columns = [name.name for name in StructType.fromDDL(PROGRESS_SCHEMA)]
+    record = lake.spark.createDataFrame([tuple(row[c] for c in columns)], PROGRESS_SCHEMA)
+    record.coalesce(1).write.mode("append").parquet(_progress_path(lake, spec))
+    return replace(after, taken=after.taken | batches)
+
 
+def state_schema(spec: TableSpec, schema: StructType) -> StructType:
+    """Columns of a stored master: the table's, and the stamp and kind of the event that decided the row."""
+    return StructType([*[schema[c] for c in spec.columns], StructField(STAMP, StringType()), StructField(TYPE_RANK, IntegerType())])
 
-def take_new_batches(lake: Lake, spec: TableSpec, schema: StructType) -> tuple[int, Progress]:
+
+def master_state(lake: Lake, spec: TableSpec, schema: StructType, at: Progress, only: list[int] | None = None) -> DataFrame:
+    """The stored rows of a master, deletes included; ``only`` names the buckets to read."""
+    return read_buckets(lake.spark, lake.path("04_master", spec.table), state_schema(spec, schema), at.runs, only)
+
+
+def take_new_batches(lake: Lake, spec: TableSpec, schema: StructType, bucket_rows: int = BUCKET_ROWS) -> tuple[int, Progress]:
     """Merge one table's new batches into its master and curated table; returns their rows and the progress."""
     before = progress(lake, spec)
-    new = scan_raw_table(lake.spark, lake.root, spec, schema)
-    if before.upto is not None:
-        new = new.filter(F.col(STAMP) > F.lit(before.upto))
-    found = new.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.max(STAMP).alias("upto"),
-        F.max(F.when(F.col(PROCESS_TYPE) == F.lit(FULL_LOAD), F.col(STAMP))).alias("full_load"),
-        F.sort_array(F.collect_set(PROCESS_TYPE)).alias("kinds"),
-    ).first()
-    if not found["rows"]:
+    new, batches = new_batches(lake.spark, lake.root, spec, schema, set(before.taken))
+    if not batches:
         return 0, before
+    kinds, upto = sorted({kind for kind, _ in batches}), max(stamp for _, stamp in batches)
+    run, root = uuid.uuid4().hex[:12], lake.path("04_master", spec.table)
 
     def done(step: str) -> None:
         """Record a step for each process type among the batches it has worked on."""
-        for kind in found["kinds"]:
-            lake.log.record(step, spec.table, kind, SUCCESS, found["upto"])
+        for kind in kinds:
+            lake.log.record(step, spec.table, kind, SUCCESS, upto)
 
     def checked(rows: DataFrame, check: quality.Check, step: str) -> None:
-        gate(lake, rows, check, step, spec.table, found["kinds"][0], found["upto"])
+        gate(lake, rows, check, step, spec.table, kinds[0], upto)
 
-    version = f"run={uuid.uuid4().hex[:12]}"
-    write_parquet(bad_changes(new, spec), f"{lake.path('02_staging', f'_rejected/{spec.table}_changes')}/{version}")
+    write_parquet(bad_changes(new, spec), f"{lake.path('02_staging', f'_rejected/{spec.table}_changes')}/run={run}")
     done("staging")
-    # A new full load replaces the master; else the changes go onto the present one.
-    if found["full_load"] is None and before.master is not None:
-        base = read_parquet(lake.spark, before.master)
-    else:
-        base = full_load(new, spec, found["full_load"])
-    merged = merge_changes(base, good_changes(new, spec, since=found["full_load"]), spec)
-    folder = f"{lake.path('04_master', spec.table)}/{version}"
-    master = publish(lake.spark, merged, folder)
-    rows = master.count()
-    if rows:
-        checked(master, quality.key_check(f"{spec.table} master", spec.key), "validation_master")
-
-    ready, total = {f"{CATALOG_ZONES['04_master']}.{spec.table}": folder}, None
-    if spec.table in CURATED:
-        aggregate, key, measure = CURATED[spec.table]
-        name = f"{spec.table}_aggregated"
-        curated_folder = f"{lake.path('06_curated', name)}/{version}"
-        curated = publish(lake.spark, aggregate(master), curated_folder)
-        if rows:
-            unique = quality.Check(f"{spec.table} curated", quality.WARNING, (quality.is_unique(key),))
-            checked(groups_as_values(curated), CURATED_STOCK if spec is PRODUCTS else unique, "validation_curated")
-        total = curated.agg(F.sum(measure)).first()[0]
-        ready[f"{CATALOG_ZONES['06_curated']}.{name}"] = curated_folder
-        done("aggregation")
 
-    for table, location in ready.items():
-        register_table(lake.spark, table, location)
-    after = Progress(found["upto"], folder, rows, total)
-    lake.spark.createDataFrame([astuple(after)], PROGRESS_SCHEMA).write.mode("append").parquet(
-        f"{lake.root}/_progress/{spec.table}"
+    # The latest full load is the base; changes stamped before it no longer count.
+    base = max((stamp for kind, stamp in batches if kind == FULL_LOAD), default=None)
+    base = max(filter(None, (base, before.full_load)), default=None)
+    replaced = base != before.full_load
+    changes = change_rows(new) if base is None else change_rows(new).filter(F.col(STAMP) >= F.lit(base))
+    keyed = changes.filter(~is_bad_change(spec)).select(bucket_of(spec.key, before.buckets).alias(BUCKET))
+    touched = [row[BUCKET] for row in keyed.distinct().collect()]
+    count = new.count()
+    if not replaced and not touched:
+        return count, _record(lake, spec, replace(before, number=before.number + 1), batches)
+
+    rebuilt = replaced or not before.runs or before.master_rows + count > GROWTH * before.buckets * bucket_rows
+    old = master_state(lake, spec, schema, before, None if rebuilt else touched)
+    events = old.filter(F.col(STAMP) >= F.lit(base)) if replaced else old
+    events = events.unionByName(change_events(changes, spec))
+    if replaced:
+        events = events.unionByName(to_state(full_load(new, spec, base), spec))
+    buckets = max(1, math.ceil((before.master_rows + count) / bucket_rows)) if rebuilt else before.buckets
+    written = write_buckets(winners(events, spec), root, run, spec.key, buckets)
+    live = F.count_if(F.col(TYPE_RANK) != F.lit(len(EVENT_TYPES)))
+    rows = {row[0]: row[1] for row in written.groupBy(BUCKET).agg(live).collect()}
+    if any(rows.values()):
+        checked(live_rows(written, spec), quality.key_check(f"{spec.table} master", spec.key), "validation_master")
+    kept = Progress() if rebuilt else before
+    after = replace(
+        before, number=before.number + 1, run=run, full_load=base, buckets=buckets,
+        runs={**kept.runs, **dict.fromkeys(rows, run)}, rows={**kept.rows, **rows},
     )
+
+    curated = CURATED.get(spec.table)
+    if curated:
+        shares = curated.shares(written, spec, 1)
+        if not rebuilt:
+            shares = shares.unionByName(curated.shares(old, spec, -1)).unionByName(read_parquet(lake.spark, before.totals))
+        folder = f"{lake.path('06_curated', f'{spec.table}_aggregated')}/run={run}"
+        totals = publish(lake.spark, curated.summed(shares), folder)
+        if after.master_rows:
+            unique = quality.Check(f"{spec.table} curated", quality.WARNING, (quality.is_unique(curated.key),))
+            shown = groups_as_values(totals.selectExpr(*curated.columns))
+            checked(shown, CURATED_STOCK if spec is PRODUCTS else unique, "validation_curated")
+        after = replace(after, totals=folder, curated_total=totals.agg(F.sum(F.expr(_TOTAL))).first()[0])
+        done("aggregation")
+
+    show_tables(lake, spec, schema, after, before.run)
+    after = _record(lake, spec, after, batches)
     done("mastering")
-    return found["rows"], after
+    return count, after
+
+
+def show_tables(lake: Lake, spec: TableSpec, schema: StructType, at: Progress, old_run: str | None = None) -> None:
+    """Let the catalog's views of a table's master and curated table show what a run has left."""
+    select = f"SELECT {', '.join(spec.columns)} FROM {{table}} WHERE {TYPE_RANK} <> {len(EVENT_TYPES)}"
+    master = f"{CATALOG_ZONES['04_master']}.{spec.table}"
+    root = lake.path("04_master", spec.table)
+    register_buckets(lake.spark, master, root, state_schema(spec, schema), at.runs, at.run, select, old_run)
+    if spec.table in CURATED:
+        columns = ", ".join(CURATED[spec.table].columns)
+        register_view(lake.spark, f"{CATALOG_ZONES['06_curated']}.{spec.table}_aggregated", f"SELECT {columns} FROM parquet.`{at.totals}`")
 
 
 def for_every_table(action) -> dict[str, object]:

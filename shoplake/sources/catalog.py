@@ -8,7 +8,7 @@ named where its connector is installed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +76,33 @@ def register_table(spark: SparkSession, qualified: str, location: str, provider:
     spark.sql(f"CREATE TABLE {qualified} USING {provider} LOCATION {_sql_string(location)}")
 
 
+def register_view(spark: SparkSession, qualified: str, query: str) -> None:
+    """Let ``qualified`` show the rows of ``query``; an earlier view changes in one step, an external table's entry goes first."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(qualified.split('.')[0])}")
+    if spark.catalog.tableExists(qualified) and spark.catalog.getTable(qualified).tableType != "VIEW":
+        forget_table(spark, qualified)
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {query}")
+
+
+# Partitions named by one statement.
+PARTITIONS_A_STATEMENT = 1000
+
+
+def create_partitioned_table(
+    spark: SparkSession, qualified: str, schema: StructType, partition: str, location: str, folders: Mapping[int, str]
+) -> None:
+    """Create a Parquet table of which each partition lies in the folder given for it."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(qualified.split('.')[0])}")
+    columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(
+        f"CREATE TABLE {qualified} ({columns}, {_quote(partition)} int) USING parquet "
+        f"PARTITIONED BY ({_quote(partition)}) LOCATION {_sql_string(location)}"
+    )
+    parts = [f"PARTITION ({_quote(partition)} = {value}) LOCATION {_sql_string(folder)}" for value, folder in sorted(folders.items())]
+    for start in range(0, len(parts), PARTITIONS_A_STATEMENT):
+        spark.sql(f"ALTER TABLE {qualified} ADD " + " ".join(parts[start : start + PARTITIONS_A_STATEMENT]))
+
+
 def scan_table(
     spark: SparkSession, name: str | None = None, path: str | None = None, provider: str = "parquet"
 ) -> DataFrame:

@@ -8,6 +8,8 @@ comparison stay those of the stamp (``2026030106`` is not a number).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,10 +86,22 @@ def scan_raw(
     return df
 
 
-def scan_raw_table(spark: SparkSession, root: str, spec: TableSpec, schema: StructType) -> DataFrame:
-    """Read all landed batches of a table, with ``process_type`` and ``ingestion_date`` columns."""
-    parts = [
-        scan_raw(spark, root, spec.table, process_type, schema).withColumn(PROCESS_TYPE, F.lit(process_type))
-        for process_type in PROCESS_TYPES
-    ]
-    return parts[0].unionByName(parts[1])
+def landed_stamps(batches: DataFrame) -> set[str]:
+    """The stamps of the folders that ``scan_raw`` found, from their names; no data is read."""
+    return {m.group(1) for path in batches.inputFiles() if (m := re.search(rf"/{STAMP}=([^/]+)/", path))}
+
+
+def new_batches(
+    spark: SparkSession, root: str, spec: TableSpec, schema: StructType, taken: set[tuple[str, str]]
+) -> tuple[DataFrame, set[tuple[str, str]]]:
+    """Rows and (process type, stamp) of a table's landed batches that are not in ``taken``, however old their stamps.
+
+    Only the folders of these batches are read. The rows have ``process_type`` and ``ingestion_date`` columns.
+    """
+    parts, found = [], set()
+    for process_type in PROCESS_TYPES:
+        landed = scan_raw(spark, root, spec.table, process_type, schema)
+        fresh = sorted(stamp for stamp in landed_stamps(landed) if (process_type, stamp) not in taken)
+        found |= {(process_type, stamp) for stamp in fresh}
+        parts.append(landed.filter(F.col(STAMP).isin(fresh)).withColumn(PROCESS_TYPE, F.lit(process_type)))
+    return parts[0].unionByName(parts[1]), found
