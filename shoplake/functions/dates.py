@@ -65,6 +65,12 @@ def batch_hour_stamp(ts: str | Column) -> Column:
     return F.concat(F.date_format(utc_date(ts), "yyyyMMdd"), F.lpad(hour.cast("string"), 2, "0"))
 
 
+def stamp_start(stamp: str | Column) -> Column:
+    """The epoch second at which the UTC hour of a batch stamp ``yyyyMMddHH`` begins."""
+    day = F.unix_date(F.to_date(F.substring(_col(stamp), 1, 8), "yyyyMMdd")).cast("bigint")
+    return day * F.lit(86_400) + F.substring(_col(stamp), 9, 2).cast("bigint") * F.lit(3_600)
+
+
 def iso_timestamp(ts: str | Column) -> Column:
     """UTC time as ``yyyy-MM-ddTHH:mm:ss.ffffff`` (six fraction digits, no zone suffix)."""
     micros = F.unix_micros(_col(ts))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from shoplake.operators import quality
-from shoplake.operators.changes import bad_changes, change_rows, full_load, is_bad_change
+from shoplake.operators.changes import bad_changes, full_load, is_bad_change
 from shoplake.plans.audit import SUCCESS
 from shoplake.plans.models import build_customers_model, run_models_and_tests
 from shoplake.plans.zones import CATALOG_ZONES, CURATED_STOCK, Lake, gate, groups_as_values, stage_table, today_utc
@@ -39,7 +39,7 @@ from shoplake.sources.catalog import register_view
 from shoplake.sources.feeds import read_feed
 from shoplake.sources.lake import publish, read_parquet, write_parquet
 from shoplake.sources.raw_zone import feed_schema, land_batches, new_batches, scan_raw
-from shoplake.specs import CUSTOMERS, EVENT_TYPES, FULL_LOAD, ORDERS, PROCESS_TYPE, PRODUCTS, SPECS, STAMP, TableSpec
+from shoplake.specs import CDC, CUSTOMERS, EVENT_TYPES, FULL_LOAD, ORDERS, PROCESS_TYPE, PRODUCTS, SPECS, STAMP, TableSpec
 from shoplake.streaming.batches import TYPE_RANK, change_events, live_rows, to_state, winners
 
 # Rows a bucket should hold. The number of buckets is chosen anew when a full load replaces the
@@ -164,17 +164,16 @@ def take_new_batches(lake: Lake, spec: TableSpec, schema: StructType, bucket_row
     base = max((stamp for kind, stamp in batches if kind == FULL_LOAD), default=None)
     base = max(filter(None, (base, before.full_load)), default=None)
     replaced = base != before.full_load
-    changes = change_rows(new) if base is None else change_rows(new).filter(F.col(STAMP) >= F.lit(base))
-    keyed = changes.filter(~is_bad_change(spec)).select(bucket_of(spec.key, before.buckets).alias(BUCKET))
-    touched = [row[BUCKET] for row in keyed.distinct().collect()]
-    count = new.count()
+    counts = F.col(PROCESS_TYPE) == F.lit(CDC) if base is None else (F.col(PROCESS_TYPE) == F.lit(CDC)) & (F.col(STAMP) >= F.lit(base))
+    bucket = F.when(counts & ~is_bad_change(spec), bucket_of(spec.key, before.buckets))
+    count, touched = new.agg(F.count(F.lit(1)), F.collect_set(bucket)).first()
     if not replaced and not touched:
         return count, _record(lake, spec, replace(before, number=before.number + 1), batches)
 
     rebuilt = replaced or not before.runs or before.master_rows + count > GROWTH * before.buckets * bucket_rows
     old = master_state(lake, spec, schema, before, None if rebuilt else touched)
     events = old.filter(F.col(STAMP) >= F.lit(base)) if replaced else old
-    events = events.unionByName(change_events(changes, spec))
+    events = events.unionByName(change_events(new.filter(counts), spec))
     if replaced:
         events = events.unionByName(to_state(full_load(new, spec, base), spec))
     buckets = max(1, math.ceil((before.master_rows + count) / bucket_rows)) if rebuilt else before.buckets
