@@ -44,7 +44,7 @@ class StepLog:
         logged_at = dt.datetime.now().isoformat(timespec="microseconds")
         row = (self.run_id, step_name, table_name, process_type, ingestion_date, status, logged_at)
         folder = f"{self.path}/writer={self.writer}-{threading.get_ident()}"
-        self.spark.createDataFrame([row], LOG_SCHEMA).write.mode("append").parquet(folder)
+        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 
     def read(self) -> DataFrame:
         columns = [c.split()[0] for c in LOG_SCHEMA.split(", ")]
