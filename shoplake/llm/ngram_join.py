@@ -126,16 +126,20 @@ def _prints(texts: DataFrame, common, size: int, percent: int) -> DataFrame:
 
 
 def _whole_sets(texts: DataFrame, one: DataFrame, size: int, folder: str) -> DataFrame:
-    """``set`` and its ``ngrams``, read again from one text of each set: the one named in ``one`` (``set``, ``own``, ``own_mark``)."""
+    """``set`` and its ``ngrams``, read again from one text of each set: the one named in ``one`` (``set``, ``own``, ``own_mark``).
+
+    ``paired`` and ``crowded`` of ``one`` tell what a set is compared with; they are passed on.
+    """
     one = saved(one, f"{folder}/wanted")  # its size is then known: while it is small, the texts need not move to it
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             whole = [ngram_set(text, size).tobytes() for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(whole, pa.binary())], ["set", "ngrams"])
+            columns = [batch.column(0), pa.array(whole, pa.binary()), batch.column(2), batch.column(3)]
+            yield pa.RecordBatch.from_arrays(columns, ["set", "ngrams", "paired", "crowded"])
 
-    found = texts.join(one, (F.col("mark") == F.col("own_mark")) & F.col("key").eqNullSafe(F.col("own"))).select("set", "text")
-    sets = saved(found.mapInArrow(run, "set long, ngrams binary"), f"{folder}/sets")
+    found = texts.join(one, (F.col("mark") == F.col("own_mark")) & F.col("key").eqNullSafe(F.col("own"))).select("set", "text", "paired", "crowded")
+    sets = saved(found.mapInArrow(run, "set long, ngrams binary, paired boolean, crowded boolean"), f"{folder}/sets")
     # Only a row that is there twice, key and text, gives a set twice.
     return sets if sets.count() == one.count() else saved(sets.dropDuplicates(["set"]), f"{folder}/sets-once")
 
@@ -248,11 +252,14 @@ def alike_links(texts: DataFrame, prints: DataFrame, common, folder: str, size:
         pairs = saved(sifted_pairs(pairs, one), f"{folder}/pairs-{step}")
         around = shared.where("crowded and set <> pivot").select(F.col("set").alias("a"), F.col("pivot").alias("b"), "n", "line", "open").distinct()
         if sets is None:  # later passes meet no other sets
-            wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).unionByName(shared.where("crowded").select("set")).distinct()
-            sets = _whole_sets(texts, one.join(wanted, "set", "left_semi").drop("first"), size, folder)
-        found = saved(alike_pairs(pairs, sets, percent), f"{folder}/links-{step}")
+            uses = pairs.select(F.explode(F.array("a", "b")).alias("set"), F.lit(True).alias("paired"))
+            uses = uses.unionByName(shared.where("crowded").select("set", F.lit(False).alias("paired")))
+            wanted = uses.groupBy("set").agg(F.bool_or("paired").alias("paired"), F.bool_or(~F.col("paired")).alias("crowded"))
+            sets = _whole_sets(texts, one.drop("first").join(wanted, "set"), size, folder)
+        # Each comparison moves only the sets that take part in it.
+        found = saved(alike_pairs(pairs, sets.where("crowded" if step else "paired"), percent), f"{folder}/links-{step}")
         links = found if links is None else links.unionByName(found)
-        compared = saved(around_pivots(around, sets, common, percent, step), f"{folder}/compared-{step}")
+        compared = saved(around_pivots(around, sets.where("crowded"), common, percent, step), f"{folder}/compared-{step}")
         if compared.isEmpty():
             break
         links = links.unionByName(compared.where("alike").select("a", "b"))
