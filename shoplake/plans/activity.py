@@ -20,19 +20,20 @@ from shoplake.session import run_folder
 from shoplake.specs import ACTIVITY_COLUMNS, CUSTOMERS, PRODUCTS
 from shoplake.streaming.activity import (
     CONSUMED_COLUMNS,
-    customer_activity_state,
+    customer_activity_counts,
     decoded,
     distinct_activity,
-    hourly_counts,
-    hourly_customer_state,
+    hourly_customer_counts,
     landed_record_stream,
+    merged_customer_activity,
+    merged_hourly_counts,
     publish_messages,
     read_sink,
     records,
     run_consumer,
-    latest_groups,
-    run_state_updates,
+    run_partial_counts,
 )
+from shoplake.streaming.reminders import read_reminders, run_cart_reminders
 
 # --------------------------------------------------------------------------- column functions
 
@@ -259,8 +260,8 @@ def activity_counts_per_customer(spark: SparkSession, tables_dir: str, lake: str
     """Running count, first and last event per customer and activity, maintained by a stream."""
     lake = lake or run_folder(spark, "activity-per-customer")
     stream = landed_record_stream(spark, tables_dir)
-    run_state_updates(customer_activity_state(stream), f"{lake}/updates", f"{lake}/_checkpoint")
-    return latest_groups(spark, f"{lake}/updates", ["customer_id", "activity"])
+    run_partial_counts(stream, customer_activity_counts, f"{lake}/counts", f"{lake}/_checkpoint")
+    return merged_customer_activity(spark.read.parquet(f"{lake}/counts"))
 
 
 ACTIVITY_COUNTS_PER_CUSTOMER_SQL = f"""
@@ -273,8 +274,8 @@ def activity_hourly_counts(spark: SparkSession, tables_dir: str, lake: str | Non
     """Events and distinct customers per event hour and activity, late records included."""
     lake = lake or run_folder(spark, "activity-hourly")
     stream = landed_record_stream(spark, tables_dir)
-    run_state_updates(hourly_customer_state(stream), f"{lake}/updates", f"{lake}/_checkpoint")
-    return hourly_counts(latest_groups(spark, f"{lake}/updates", ["hour_start", "activity", "customer_id"]))
+    run_partial_counts(stream, hourly_customer_counts, f"{lake}/counts", f"{lake}/_checkpoint")
+    return merged_hourly_counts(spark.read.parquet(f"{lake}/counts"))
 
 
 ACTIVITY_HOURLY_COUNTS_SQL = f"""
@@ -284,6 +285,29 @@ FROM ({DEDUP_ACTIVITY_SQL}) AS d GROUP BY 1, 2
 """
 
 
+def cart_reminder_stream(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
+    """A reminder for every product that lay in a cart for a day, given while the stream runs.
+
+    The job works in time slots: each run takes what has landed since the last one.
+    """
+    lake = lake or run_folder(spark, "cart-reminders")
+    run_cart_reminders(landed_record_stream(spark, tables_dir), lake)
+    return read_reminders(spark, lake).select("seq_no", "customer_id", "product_id", "due_at")
+
+
+CART_REMINDER_STREAM_SQL = f"""
+WITH d AS ({DEDUP_ACTIVITY_SQL}),
+carts AS (
+  SELECT *, arrival_ts + INTERVAL 24 HOUR AS due_at,
+         lead(arrival_ts) OVER (PARTITION BY customer_id, product_id ORDER BY arrival_ts, seq_no) AS answered_at
+  FROM d WHERE activity IN ('add_to_cart', 'remove_from_cart', 'purchase')
+)
+SELECT seq_no, customer_id, product_id, due_at FROM carts
+WHERE activity = 'add_to_cart' AND (answered_at IS NULL OR answered_at > due_at)
+  AND due_at < (SELECT max(arrival_ts) FROM d)
+"""
+
+
 def publish_activity(spark: SparkSession, tables_dir: str, lake: str | None = None, partitions: int = 8) -> DataFrame:
     """Publish decoded activity as JSON messages keyed by customer, one sink partition per key hash."""
     lake = lake or run_folder(spark, "publish-activity")

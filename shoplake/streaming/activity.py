@@ -15,12 +15,15 @@ records.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.dates import epoch_seconds, from_epoch_seconds, utc_date
+from shoplake.functions.dates import epoch_seconds, from_epoch_seconds, hour_start, utc_date
 from shoplake.functions.jsoncodec import as_object, decode_activity, parse_closed
 from shoplake.sources.feeds import read_table
+from shoplake.streaming.deliveries import first_deliveries
 
 RECORDS = "activity_records"
 CONSUMED_COLUMNS = ("seq_no", "customer_id", "product_id", "activity", "event_time", "arrival_ts")
@@ -78,12 +81,10 @@ def invalid_rows(decoded_records: DataFrame) -> DataFrame:
 def dedup_records(rows: DataFrame) -> DataFrame:
     """One row per broker record: redeliveries repeat ``seq_no`` with the whole row.
 
-    On a stream the operator keeps every ``seq_no`` seen in its state and sets no
-    watermark: files may land out of arrival order, and a watermark would drop a
-    genuine record whose arrival time is older than the watermark. The state holds
-    one small key per record; a RocksDB state store keeps it off the heap at scale.
+    A stream remembers every number it has seen, one bit each: a watermark would drop a genuine
+    record whose file landed late.
     """
-    return rows.dropDuplicates(["seq_no"])
+    return first_deliveries(rows) if rows.isStreaming else rows.dropDuplicates(["seq_no"])
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -211,20 +212,20 @@ def _replace_partitions(df: DataFrame, path: str, partitions: list[str]) -> None
     )
 
 
-def run_state_updates(aggregate: DataFrame, path: str, checkpoint: str) -> None:
-    """Run a streaming aggregation in update mode until the input is exhausted.
+def run_partial_counts(stream: DataFrame, counts: Callable[[DataFrame], DataFrame], path: str, checkpoint: str) -> None:
+    """Count a record stream batch by batch until the input is exhausted.
 
-    Each micro-batch writes only the groups it changed, with their running values,
-    to ``path/batch_id=<n>`` (replacing that folder, so a replayed batch writes the
-    same rows). A batch therefore costs what it changes, not the size of the state;
-    ``latest_groups`` reads the current value of every group.
+    ``counts`` aggregates the distinct valid records of one micro-batch, whose groups go to
+    ``path/batch_id=<n>`` (replacing that folder, so a replayed batch writes the same rows). A
+    batch costs what it holds, and no state is kept for the groups: readers merge the parts.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        counts(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     query = (
-        aggregate.writeStream.outputMode("update")
+        dedup_records(consumed(stream))
+        .writeStream.outputMode("append")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -233,41 +234,36 @@ def run_state_updates(aggregate: DataFrame, path: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def latest_groups(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Per group, the row written by the latest micro-batch of ``run_state_updates``."""
-    from shoplake.operators.dedup import desc, first_per_key
-
-    return first_per_key(spark.read.parquet(path), keys, [desc("batch_id")]).drop("batch_id")
+def customer_activity_counts(rows: DataFrame) -> DataFrame:
+    """Count, first and last event time per customer and activity."""
+    return rows.groupBy("customer_id", "activity").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.min("event_time").alias("first_event"),
+        F.max("event_time").alias("last_event"),
+    )
 
 
-def customer_activity_state(stream: DataFrame) -> DataFrame:
-    """Running count, first and last event time per customer and activity."""
-    return (
-        dedup_records(consumed(stream))
-        .groupBy("customer_id", "activity")
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.min("event_time").alias("first_event"),
-            F.max("event_time").alias("last_event"),
-        )
+def merged_customer_activity(parts: DataFrame) -> DataFrame:
+    """The counts of ``customer_activity_counts`` over all batches together."""
+    return parts.groupBy("customer_id", "activity").agg(
+        F.sum("events").alias("events"),
+        F.min("first_event").alias("first_event"),
+        F.max("last_event").alias("last_event"),
     )
 
 
-def hourly_customer_state(stream: DataFrame) -> DataFrame:
+def hourly_customer_counts(rows: DataFrame) -> DataFrame:
     """Records per event hour, activity and customer; late records count in their event hour."""
-    from shoplake.functions.dates import hour_start
-
-    return (
-        dedup_records(consumed(stream))
-        .groupBy(hour_start("event_time").alias("hour_start"), "activity", "customer_id")
-        .agg(F.count(F.lit(1)).alias("events"))
+    return rows.groupBy(hour_start("event_time").alias("hour_start"), "activity", "customer_id").agg(
+        F.count(F.lit(1)).alias("events")
     )
 
 
-def hourly_counts(state: DataFrame) -> DataFrame:
-    """Roll the per-customer hourly state up to events and distinct customers per hour and activity."""
-    return state.groupBy("hour_start", "activity").agg(
-        F.sum("events").cast("bigint").alias("events"), F.count(F.lit(1)).alias("customers")
+def merged_hourly_counts(parts: DataFrame) -> DataFrame:
+    """Events and distinct customers per hour and activity over all batches of ``hourly_customer_counts``."""
+    customers = parts.groupBy("hour_start", "activity", "customer_id").agg(F.sum("events").alias("events"))
+    return customers.groupBy("hour_start", "activity").agg(
+        F.sum("events").alias("events"), F.count(F.lit(1)).alias("customers")
     )
 
 

@@ -107,7 +107,12 @@ def test_records_without_a_valid_message_leave_an_empty_sink(spark, small):
 
 
 def test_running_counts_over_two_runs_equal_the_batch_counts(spark, small):
-    from shoplake.streaming.activity import customer_activity_state, latest_groups, run_state_updates
+    from shoplake.streaming.activity import (
+        customer_activity_counts,
+        dedup_records,
+        merged_customer_activity,
+        run_partial_counts,
+    )
 
     root = run_folder(spark, "running-counts")
     log = records(spark, small)
@@ -115,11 +120,12 @@ def test_running_counts_over_two_runs_equal_the_batch_counts(spark, small):
     log.filter("seq_no % 3 = 0").write.parquet(f"{landing}/part=1")
     for wave in (1, 2):
         if wave == 2:
-            log.filter("seq_no % 3 != 0").write.parquet(f"{landing}/part=2")
+            # Every record of the first run is delivered again.
+            log.write.parquet(f"{landing}/part=2")
         stream = record_stream(spark, landing, "*.parquet")
-        run_state_updates(customer_activity_state(stream), f"{root}/updates", f"{root}/ck")
-    got = latest_groups(spark, f"{root}/updates", ["customer_id", "activity"])
-    expected = customer_activity_state(log)
+        run_partial_counts(stream, customer_activity_counts, f"{root}/counts", f"{root}/ck")
+    got = merged_customer_activity(spark.read.parquet(f"{root}/counts"))
+    expected = customer_activity_counts(dedup_records(consumed(log)))
     assert sorted(got.collect()) == sorted(expected.collect())
 
 
