@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -76,6 +77,30 @@ def register_table(spark: SparkSession, qualified: str, location: str, provider:
     spark.sql(f"CREATE TABLE {qualified} USING {provider} LOCATION {_sql_string(location)}")
 
 
+# What ``follow_dataset`` finds.
+ADDED, CHANGED, SAME, VANISHED = "added", "changed", "same", "vanished"
+
+
+def follow_dataset(spark: SparkSession, namespace: str, table: str, location: str) -> str:
+    """Let a table show the Parquet dataset in ``location`` with the columns that its files have now.
+
+    Columns that only some of the files have count too. Where no data files are left, the table
+    stays as it was declared. Returns ``ADDED``, ``CHANGED`` (other columns than before), ``SAME``
+    or ``VANISHED``.
+    """
+    qualified = f"{_quote(namespace)}.{_quote(table)}"
+    try:
+        schema = spark.read.option("mergeSchema", "true").parquet(location).schema
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return VANISHED
+    before = spark.table(qualified).schema if spark.catalog.tableExists(qualified) else None
+    forget_table(spark, qualified)
+    create_table(spark, namespace, table, schema, location)
+    return ADDED if before is None else SAME if before == schema else CHANGED
+
+
 def register_view(spark: SparkSession, qualified: str, query: str) -> None:
     """Let ``qualified`` show the rows of ``query``; an earlier view changes in one step, an external table's entry goes first."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(qualified.split('.')[0])}")
