@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import as_bytes, saved, words
+from shoplake.llm.common import as_bytes, saved, shuffles_dropped, words
 from shoplake.llm.components import connected_components
 
 CROWD = 16
@@ -277,15 +277,16 @@ def ngram_groups(df: DataFrame, key: str, text: str, folder: str, size: int = 4,
     count as one, so copies add no pairs. Rows with a null key get the component of their text, null if
     no text in it has a key. N-grams stand for themselves as 64-bit hashes. Intermediate tables go below ``folder``.
     """
-    texts = df.select(F.col(key).alias("key"), as_bytes(text).alias("text")).select("key", F.xxhash64("text").alias("mark"), "text")
-    common = df.sparkSession.sparkContext.broadcast(common_share(texts, size))
-    prints = saved(_prints(texts, common, size, percent), f"{folder}/prints")
-    links = alike_links(texts, prints, common, folder, size, percent, crowd)
-    roots = connected_components(links, f"{folder}/components")
-
-    values = saved(prints.where("n > 0").groupBy("set").agg(F.min("key").alias("least")), f"{folder}/values")
-    placed = saved(values.join(roots, values["set"] == roots["node"], "left").select("set", "least", F.coalesce("root", "set").alias("root")), f"{folder}/placed")
-    ids = placed.groupBy("root").agg(F.min("least").alias("component_id"))
-    places = saved(placed.join(ids, "root").select("set", "component_id"), f"{folder}/places")
+    with shuffles_dropped(df.sparkSession):
+        texts = df.select(F.col(key).alias("key"), as_bytes(text).alias("text")).select("key", F.xxhash64("text").alias("mark"), "text")
+        common = df.sparkSession.sparkContext.broadcast(common_share(texts, size))
+        prints = saved(_prints(texts, common, size, percent), f"{folder}/prints")
+        links = alike_links(texts, prints, common, folder, size, percent, crowd)
+        roots = connected_components(links, f"{folder}/components")
+
+        values = saved(prints.where("n > 0").groupBy("set").agg(F.min("key").alias("least")), f"{folder}/values")
+        placed = saved(values.join(roots, values["set"] == roots["node"], "left").select("set", "least", F.coalesce("root", "set").alias("root")), f"{folder}/placed")
+        ids = placed.groupBy("root").agg(F.min("least").alias("component_id"))
+        places = saved(placed.join(ids, "root").select("set", "component_id"), f"{folder}/places")
     empty = prints.where("n = 0").select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.col("key").alias("component_id"))
     return prints.where("n > 0").join(places, "set").select(F.col("key").alias(key), F.col("n").alias("n_shingles"), "component_id").unionByName(empty)
