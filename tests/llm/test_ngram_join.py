@@ -48,6 +48,18 @@ def test_groups_equal_all_pairs(spark, monkeypatch, crowds):
     assert {r["id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == plain_groups(texts)
 
 
+def test_common_passages_stay_out_of_prefixes(spark, monkeypatch):
+    """Made-up texts with a common passage, where counters tell nothing, as they hardly do for a very large corpus."""
+    monkeypatch.setattr(ngram_join, "common_share", lambda texts, size: np.zeros(1 << ngram_join.COUNTER_BITS, dtype=np.uint8))
+    passage = " ".join(f"common{i}" for i in range(30))
+    texts = {i: " ".join(f"own{i}x{j}" for j in range(60)) + " " + passage for i in range(60)}
+    texts[60] = texts[7] + " more"
+    folder = run_folder(spark, "ngrams")
+    found = ngram_join.ngram_groups(spark.createDataFrame([(i, t, "") for i, t in texts.items()], SCHEMA), "id", "text", folder)
+    assert {r["id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == plain_groups(texts)
+    assert spark.read.parquet(f"{folder}/compared-0").isEmpty()  # no crowd of texts that share only the passage
+
+
 def test_rows_without_keys_repeated_and_none(spark):
     rows = [(None, "a b c d e", ""), (7, "a b c d e", ""), (7, "a b c d e", ""), (8, "f g h i", ""), (None, None, "")]
     df = spark.createDataFrame(rows, SCHEMA)
