@@ -269,7 +269,7 @@ def verify(spark: SparkSession, df: DataFrame, check: Check) -> VerificationResu
     values = measure(df, check.constraints)
     # The assertions run over literals on a one-row local relation, which Spark folds
     # and evaluates without launching a job.
-    verdicts = spark.createDataFrame([(0,)], "unit int").select(
+    verdicts = spark.sql("SELECT 0 AS unit").select(
         *[
             F.coalesce(c.assertion(F.lit(v).cast("double")), F.lit(False)).alias(f"a{i}")
             for i, (c, v) in enumerate(zip(check.constraints, values))

@@ -44,7 +44,8 @@ class StepLog:
         logged_at = dt.datetime.now().isoformat(timespec="microseconds")
         row = (self.run_id, step_name, table_name, process_type, ingestion_date, status, logged_at)
         folder = f"{self.path}/writer={self.writer}-{threading.get_ident()}"
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        columns = [F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(row, (c.split() for c in LOG_SCHEMA.split(", ")))]
+        self.spark.range(1).coalesce(1).select(*columns).write.mode("append").parquet(folder)
 
     def read(self) -> DataFrame:
         columns = [c.split()[0] for c in LOG_SCHEMA.split(", ")]

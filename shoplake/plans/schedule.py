@@ -24,6 +24,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +73,13 @@ PROGRESS_SCHEMA = (
     "totals string, curated_total bigint, taken array<struct<process_type: string, ingestion_date: string>>"
 )
 
+_PROGRESS_TYPES = pa.schema({
+    "number": pa.int32(), "run": pa.string(), "full_load": pa.string(), "buckets": pa.int32(),
+    "runs": pa.map_(pa.int32(), pa.string()), "rows": pa.map_(pa.int32(), pa.int64()),
+    "totals": pa.string(), "curated_total": pa.int64(),
+    "taken": pa.list_(pa.struct({"process_type": pa.string(), "ingestion_date": pa.string()})),
+})
+
 
 @dataclass(frozen=True)
 class Curated:
@@ -123,10 +131,10 @@ def progress(lake: Lake, spec: TableSpec) -> Progress:
 
 def _record(lake: Lake, spec: TableSpec, after: Progress, batches: set[tuple[str, str]]) -> Progress:
     """Store where a run left a table, and the batches it took."""
-    row = {**vars(after), "taken": sorted(batches)}
-    columns = [name.name for name in StructType.fromDDL(PROGRESS_SCHEMA)]
-    record = lake.spark.createDataFrame([tuple(row[c] for c in columns)], PROGRESS_SCHEMA)
-    record.coalesce(1).write.mode("append").parquet(_progress_path(lake, spec))
+    maps = {name: list(getattr(after, name).items()) for name in ("runs", "rows")}
+    row = {**vars(after), **maps, "taken": [dict(zip((PROCESS_TYPE, STAMP), batch)) for batch in sorted(batches)]}
+    record = pa.table({f.name: pa.array([row[f.name]], f.type) for f in _PROGRESS_TYPES})
+    lake.spark.createDataFrame(record).coalesce(1).write.mode("append").parquet(_progress_path(lake, spec))
     return replace(after, taken=after.taken | batches)
 
 
@@ -140,12 +148,30 @@ def master_state(lake: Lake, spec: TableSpec, schema: StructType, at: Progress,
     return read_buckets(lake.spark, lake.path("04_master", spec.table), state_schema(spec, schema), at.runs, only)
 
 
+def merged(old: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows of a stored master after ``changes``; rows whose key did not change pass without being grouped."""
+    keys = changes.select(spec.key)
+    met = old.join(keys, spec.key, "left_semi").select(*old.columns)
+    rest = old.join(keys, spec.key, "left_anti").select(*old.columns)
+    return rest.unionByName(winners(met.unionByName(changes), spec))
+
+
 def take_new_batches(lake: Lake, spec: TableSpec, schema: StructType, bucket_rows: int = BUCKET_ROWS) -> tuple[int, Progress]:
     """Merge one table's new batches into its master and curated table; returns their rows and the progress."""
     before = progress(lake, spec)
     new, batches = new_batches(lake.spark, lake.root, spec, schema, set(before.taken))
     if not batches:
         return 0, before
+    new.persist()  # landed text is parsed once
+    try:
+        return _take(lake, spec, schema, bucket_rows, before, new, batches)
+    finally:
+        new.unpersist()
+
+
+def _take(
+    lake: Lake, spec: TableSpec, schema: StructType, bucket_rows: int, before: Progress, new: DataFrame, batches: set[tuple[str, str]]
+) -> tuple[int, Progress]:
     kinds, upto = sorted({kind for kind, _ in batches}), max(stamp for _, stamp in batches)
     run, root = uuid.uuid4().hex[:12], lake.path("04_master", spec.table)
 
@@ -172,12 +198,14 @@ def take_new_batches(lake: Lake, spec: TableSpec, schema: StructType, bucket_row
 
     rebuilt = replaced or not before.runs or before.master_rows + count > GROWTH * before.buckets * bucket_rows
     old = master_state(lake, spec, schema, before, None if rebuilt else touched)
-    events = old.filter(F.col(STAMP) >= F.lit(base)) if replaced else old
-    events = events.unionByName(change_events(new.filter(counts), spec))
+    changes = change_events(new.filter(counts), spec)
     if replaced:
-        events = events.unionByName(to_state(full_load(new, spec, base), spec))
+        events = old.filter(F.col(STAMP) >= F.lit(base)).unionByName(changes)
+        state = winners(events.unionByName(to_state(full_load(new, spec, base), spec)), spec)
+    else:
+        state = merged(old, changes, spec)
     buckets = max(1, math.ceil((before.master_rows + count) / bucket_rows)) if rebuilt else before.buckets
-    written = write_buckets(winners(events, spec), root, run, spec.key, buckets)
+    written = write_buckets(state, root, run, spec.key, buckets)
     live = F.count_if(F.col(TYPE_RANK) != F.lit(len(EVENT_TYPES)))
     rows = {row[0]: row[1] for row in written.groupBy(BUCKET).agg(live).collect()}
     if any(rows.values()):

@@ -97,3 +97,17 @@ def test_a_change_rewrites_only_its_bucket_and_a_failed_check_nothing(spark):
     rows, third = _run(lake, _feed(spark, [(5, "Mended", 1, "INSERT", "cdc", "2026010300")]), bucket_rows=5)
     assert rows == 1 and third.number == 3
     assert schedule.take_new_batches(lake, PRODUCTS, feed_schema(_feed(spark, FULL))) == (0, third)
+
+
+def test_only_changed_keys_are_grouped(spark):
+    """Rows of other keys pass a merge as they are, even if a key repeats among them; for changed keys the latest event stays."""
+    columns = [*PRODUCTS.columns, "ingestion_date", "type_rank"]
+    types = "product_id bigint, name string, category string, price double, stock_quantity int, ingestion_date string, type_rank int"
+
+    def rows(*found):
+        return spark.createDataFrame([(key, "Tablet", "Tools", 1.5, stock, stamp, rank) for key, stock, stamp, rank in found], types).select(*columns)
+
+    old = rows((1, 5, None, 0), (2, 5, None, 0), (3, 5, "2026010900", 1), (4, 5, None, 0), (4, 5, None, 0))
+    changes = rows((1, 6, "2026010200", 2), (1, 7, "2026010300", 2), (2, 5, "2026010200", 3), (3, 9, "2026010300", 2), (8, 1, "2026010300", 1))
+    left = schedule.merged(old, changes, PRODUCTS).select("product_id", "stock_quantity", "type_rank")
+    assert _rows(left) == [(1, 7, 2), (2, 5, 3), (3, 5, 1), (4, 5, 0), (4, 5, 0), (8, 1, 1)]
