@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shoplake.llm.common import as_bytes, file_system, saved, words
 
@@ -34,6 +35,8 @@ REMEMBERED = 400_000
 LONGEST = 40
 #: Text that is encoded at once.
 BLOCK_BYTES = 4 << 20
+#: New words that the tokenizer takes as one text.
+JOINED = 1000
 ENTRY = ("shard", "offset", "n_tokens", "start")
 
 
@@ -95,6 +98,9 @@ class WordEncoder:
     For tokenizers that ignore the case of letters, let no token span white space, and split marks
     from letters. A comma or full stop after a letter is therefore a word of its own here, which
     leaves fewer different words.
+
+    Where the vocabulary marks the ends of words, new words of letters alone are encoded many at a
+    time and told apart by these marks, which is much faster than one by one.
     """
 
     def __init__(self, path: str):
@@ -102,6 +108,11 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.ends = None  # whether an id ends a word; any byte can do so
+        if suffix and all(c + suffix in vocabulary for c in ByteLevel.alphabet()):
+            self.ends = np.zeros(1 + max(vocabulary.values()), dtype=bool)
+            self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian integers of ``width``."""
@@ -116,9 +127,7 @@ class WordEncoder:
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         tokens = [words(_LAST_MARK.sub(rb" \1", t.lower())) for t in texts]
         new = list(set().union(*tokens).difference(self.known))
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        code = {2: "H", 4: "I"}[self.width.itemsize]
-        self.known.update((w, array(code, e.ids).tobytes()) for w, e in zip(new, found))
+        self._learn(new)
         ids = [b"".join(map(self.known.__getitem__, t)) for t in tokens]
         spare = max(0, len(self.known) - REMEMBERED)
         for i, word in enumerate(new):  # words that come late are rare
@@ -126,6 +135,27 @@ class WordEncoder:
                 del self.known[word]
         return ids
 
+    def _learn(self, new: list[bytes]) -> None:
+        """Add the ids of new words to those known."""
+        single, letters = [], []
+        for word in new:
+            text = word.decode("utf-8", "replace")
+            (letters if self.ends is not None and text.isalpha() else single).append((word, text))
+        size = self.width.itemsize
+        groups = [letters[i : i + JOINED] for i in range(0, len(letters), JOINED)]
+        found = self.tokenizer.encode_batch_fast([" ".join([text for _, text in group]) for group in groups], add_special_tokens=False)
+        for group, encoded in zip(groups, found):
+            ids = np.array(encoded.ids, dtype=self.width)
+            ends = (size * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+            if len(ends) != len(group):  # a letter that the tokenizer does not know as one
+                single += group
+                continue
+            data = ids.tobytes()
+            self.known.update((word, data[a:b]) for (word, _), a, b in zip(group, [0, *ends], ends))
+        code = {2: "H", 4: "I"}[size]
+        found = self.tokenizer.encode_batch_fast([text for _, text in single], add_special_tokens=False)
+        self.known.update((word, array(code, e.ids).tobytes()) for (word, _), e in zip(single, found))
+
 
 _LAST_MARK = re.compile(rb"(?<=[a-z])([.,])(?=\s|\Z)")
 

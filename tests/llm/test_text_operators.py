@@ -87,6 +87,24 @@ def test_byte_bpe_equals_tiktoken_and_decodes(odd_rows):
     assert sorted((r["ids"], bytes(r["decoded"])) for r in rows) == sorted((wanted.encode_ordinary(t), t.encode()) for t in texts)
 
 
+def test_new_words_of_letters_are_encoded_together():
+    """Words made up for the test; each has the ids that it has alone, but few texts reach the tokenizer."""
+    encode, sent = token_files.WordEncoder(WORDS), []
+    whole = encode.tokenizer
+    new = [f"{a}{b}{c}".encode() for a in "aßéжか" for b in "xyzñ한" for c in ("", "ing", "ɐ", "ı", "ª")] + [b"it's", b"a.b", b"7up", b"\xff", "e\u0301t".encode()]
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    encode.tokenizer = Counted()
+    found = encode.encode([b" ".join(new)])
+    assert len(sent) <= 6
+    alone = [whole.encode(w.decode("utf-8", "replace"), add_special_tokens=False).ids for w in new]
+    assert np.frombuffer(found[0], encode.width).tolist() == sum(alone, [])
+
+
 def test_token_files_round_trip(spark, odd_rows):
     from tokenizers import Tokenizer
 
