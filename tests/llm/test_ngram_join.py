@@ -60,6 +60,32 @@ def test_common_passages_stay_out_of_prefixes(spark, monkeypatch):
     assert spark.read.parquet(f"{folder}/compared-0").isEmpty()  # no crowd of texts that share only the passage
 
 
+def test_edited_copies_form_few_pairs(spark):
+    """Made-up copies of one text with one word or four replaced: those that only miss the same words are not paired."""
+    draw, texts = np.random.default_rng(5), {0: " ".join(f"w{i}" for i in range(150))}
+    for i in range(1, 241):
+        words = texts[0].split()
+        for at in draw.choice(150, 1 if i % 2 else 4, replace=False):
+            words[at] = f"new{i}x{at}"
+        texts[i] = " ".join(words)
+    folder = run_folder(spark, "ngrams")
+    found = ngram_join.ngram_groups(spark.createDataFrame([(i, t, "") for i, t in texts.items()], SCHEMA), "id", "text", folder)
+    assert {r["id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == plain_groups(texts)
+    assert spark.read.parquet(f"{folder}/pairs-*").count() < len(texts)
+
+
+def test_sketches_never_overstate_the_difference():
+    draw = np.random.default_rng(7)
+    for n in (0, 1, 60, 64, 65, 130, 1000):
+        whole = np.unique(draw.integers(0, 1 << 63, n + n // 8).astype(np.uint64))
+        a, b = whole[:n], whole[n // 8 :]
+        apart = len(np.setxor1d(a, b))
+        assert ngram_join.least_apart(ngram_join.sketch(a), ngram_join.sketch(b)) <= apart
+        assert ngram_join.least_apart(ngram_join.sketch(b), ngram_join.sketch(whole)) <= len(np.setxor1d(b, whole))
+    other = np.unique(draw.integers(0, 1 << 63, 1000).astype(np.uint64))
+    assert ngram_join.least_apart(ngram_join.sketch(a), ngram_join.sketch(other)) > 300  # unlike sets are told apart
+
+
 def test_rows_without_keys_repeated_and_none(spark):
     rows = [(None, "a b c d e", ""), (7, "a b c d e", ""), (7, "a b c d e", ""), (8, "f g h i", ""), (None, None, "")]
     df = spark.createDataFrame(rows, SCHEMA)
