@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
 from shoplake.llm.common import as_bytes, file_system, saved, words
 
@@ -100,7 +100,8 @@ class WordEncoder:
     leaves fewer different words.
 
     Where the vocabulary marks the ends of words, new words of letters alone are encoded many at a
-    time and told apart by these marks, which is much faster than one by one.
+    time and told apart by these marks, which is much faster than one by one. Such words are one piece
+    each for the tokenizer, so they go to its merges without the search for pieces.
     """
 
     def __init__(self, path: str):
@@ -113,6 +114,9 @@ class WordEncoder:
         if suffix and all(c + suffix in vocabulary for c in ByteLevel.alphabet()):
             self.ends = np.zeros(1 + max(vocabulary.values()), dtype=bool)
             self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+            self.normalizer, self.splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+            self.merges = Tokenizer(self.tokenizer.model)  # for words whose bytes are already written as letters
+            self.merges.pre_tokenizer = WhitespaceSplit()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian integers of ``width``."""
@@ -125,7 +129,7 @@ class WordEncoder:
         return out
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
-        tokens = [words(_LAST_MARK.sub(rb" \1", t.lower())) for t in texts]
+        tokens = [words(_LAST_MARK.sub(rb" \g<0>", t.lower())) for t in texts]
         new = list(set().union(*tokens).difference(self.known))
         self._learn(new)
         ids = [b"".join(map(self.known.__getitem__, t)) for t in tokens]
@@ -137,27 +141,57 @@ class WordEncoder:
 
     def _learn(self, new: list[bytes]) -> None:
         """Add the ids of new words to those known."""
-        single, letters = [], []
+        plain, foreign, single = [], [], []
         for word in new:
-            text = word.decode("utf-8", "replace")
-            (letters if self.ends is not None and text.isalpha() else single).append((word, text))
+            if self.ends is None:
+                single.append(word)
+            elif word.isalpha():
+                plain.append(word)
+            else:
+                (foreign if not word.isascii() and word.decode("utf-8", "replace").isalpha() else single).append(word)
+        groups, texts = [], []
+        for letters in (plain, foreign):
+            for i in range(0, len(letters), JOINED):
+                group = letters[i : i + JOINED]
+                text = self._pieces(b" ".join(group).decode("utf-8", "replace"))
+                if text is None:
+                    single += group
+                else:
+                    groups.append(group)
+                    texts.append(text)
         size = self.width.itemsize
-        groups = [letters[i : i + JOINED] for i in range(0, len(letters), JOINED)]
-        found = self.tokenizer.encode_batch_fast([" ".join([text for _, text in group]) for group in groups], add_special_tokens=False)
-        for group, encoded in zip(groups, found):
+        for group, encoded in zip(groups, self.merges.encode_batch_fast(texts, add_special_tokens=False) if texts else []):
             ids = np.array(encoded.ids, dtype=self.width)
             ends = (size * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
-            if len(ends) != len(group):  # a letter that the tokenizer does not know as one
+            if len(ends) != len(group):
                 single += group
                 continue
             data = ids.tobytes()
-            self.known.update((word, data[a:b]) for (word, _), a, b in zip(group, [0, *ends], ends))
+            self.known.update(zip(group, map(data.__getitem__, map(slice, [0, *ends], ends))))
         code = {2: "H", 4: "I"}[size]
-        found = self.tokenizer.encode_batch_fast([text for _, text in single], add_special_tokens=False)
-        self.known.update((word, array(code, e.ids).tobytes()) for (word, _), e in zip(single, found))
+        found = self.tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in single], add_special_tokens=False)
+        self.known.update((word, array(code, e.ids).tobytes()) for word, e in zip(single, found))
 
+    def _pieces(self, text: str) -> str | None:
+        """Words of letters as the tokenizer's merges take them; None if it may not take each word as one piece."""
+        letters = "".join(set(text) - {" "})
+        if self.normalizer and not (text.isascii() and self.normalizer.normalize_str(letters) == letters):
+            text = self.normalizer.normalize_str(text)
+            letters = "".join(set(text) - {" "})
+        if len(self.splitter.pre_tokenize_str(letters)) != 1:  # a letter that the tokenizer does not know as one
+            return None
+        return text if text.isascii() else text.encode().decode("latin-1").translate(_BYTE_LETTERS)
 
-_LAST_MARK = re.compile(rb"(?<=[a-z])([.,])(?=\s|\Z)")
+
+def _byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in byte-level vocabularies; a space stays, to part words."""
+    printed = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printed]
+    return {b: b for b in printed} | {b: 256 + i for i, b in enumerate(others)} | {0x20: 0x20}
+
+
+_BYTE_LETTERS = _byte_letters()
+_LAST_MARK = re.compile(rb"[.,](?<=[a-z].)(?=\s|\Z)")
 
 
 @lru_cache(maxsize=2)

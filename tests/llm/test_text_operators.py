@@ -105,6 +105,23 @@ def test_new_words_of_letters_are_encoded_together():
     assert np.frombuffer(found[0], encode.width).tolist() == sum(alone, [])
 
 
+def test_words_of_letters_need_no_search_for_pieces():
+    """Words made up for the test; only those with other characters pass through the tokenizer's search for pieces."""
+    encode, sent = token_files.WordEncoder(WORDS), []
+    whole = encode.tokenizer
+
+    class Noted:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    encode.tokenizer = Noted()
+    text = "Lowing lowing, señor ÀÉ жираф 한글 a1 x... endoftext don't"
+    found = encode.encode([text.encode()])
+    assert sorted(sent) == sorted([",", "a1", "x...", "don't"])
+    assert np.frombuffer(found[0], encode.width).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_round_trip(spark, odd_rows):
     from tokenizers import Tokenizer
 
