@@ -92,3 +92,36 @@ def test_rows_without_keys_repeated_and_none(spark):
     found = [tuple(r) for r in ngram_join.ngram_groups(df, "id", "text", run_folder(spark, "ngrams")).collect()]
     assert sorted(found, key=str) == sorted([(None, 2, 7), (7, 2, 7), (7, 2, 7), (8, 1, 8), (None, 0, None)], key=str)
     assert ngram_join.ngram_groups(df.limit(0), "id", "text", run_folder(spark, "ngrams")).count() == 0
+
+
+def test_tasks_hold_little_text_and_one_python_process(spark, monkeypatch):
+    """Every step reads bounded batches and never hands rows to a second Python process."""
+    steps, saved = {}, ngram_join.saved
+
+    def noted(df, path):
+        limit = int(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", str(1 << 31)))
+        steps[path.rsplit("/", 1)[1]] = (limit, "EvalPython" in df._jdf.queryExecution().executedPlan().toString())
+        return saved(df, path)
+
+    monkeypatch.setattr(ngram_join, "saved", noted)
+    df = spark.createDataFrame([(i, t, "") for i, t in made_up(np.random.default_rng(4)).items()], SCHEMA)
+    ngram_join.ngram_groups(df, "id", "text", run_folder(spark, "ngrams"), crowd=2)
+    assert {"prints", "prints-0", "sets", "links-0", "compared-0"} <= set(steps)
+    assert all(limit <= 4 << 20 and not second for limit, second in steps.values())
+
+
+def test_places_and_counters_agree_with_numpy(spark):
+    draw = np.random.default_rng(6).integers(-(1 << 63), (1 << 63) - 1, 3000)
+    noted = spark.createDataFrame([(int(x),) for x in draw[:1000]] * 2, "hash long")
+    rows = spark.createDataFrame([(int(x) ^ 1,) for x in draw], "mark long")
+    bits = ngram_join._bits(ngram_join.noted_places(noted), draw.view(np.uint64))
+    for how, bit in (("left_semi", 1), ("left_anti", 0)):
+        found = ngram_join.at_noted(rows, ngram_join.noted_blocks(noted), how)
+        assert sorted(r["mark"] ^ 1 for r in found.collect()) == sorted(draw[bits == bit].tolist())
+
+    texts = [f"a b c d{i % 5} e{i}".encode() for i in range(40)]
+    held = np.zeros(1 << ngram_join.COUNTER_BITS)
+    for text in texts:
+        held[ngram_join.ngram_set(text) >> np.uint64(64 - ngram_join.COUNTER_BITS)] += 1
+    share = ngram_join.common_share(spark.createDataFrame([(t,) for t in texts], "text binary").repartition(3), 4)
+    assert share.tolist() == np.log2(np.maximum(held, 1)).astype(int).tolist()
