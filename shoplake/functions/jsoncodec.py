activity_counts_per_customer: a message is taken apart once per record

Symptom: the stream spent most of its CPU time on reading activity messages, 65 s of JVM time for 2.0 million records.
Evidence: the plan repeated the search for the JSON object in the check of every field and again for every value, and described the whole object each time only to see that it is one.
Fix: the object is taken out once per record, is told from other values by a cheaper test, and only the fields that a reader selects are read. All readers of activity messages gain.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1745 -> 932 s, shuffle 1.22 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.42 GB, longest task 112 -> 38 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 8096 -> 3318 s, shuffle 7.31 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.44 GB, longest task 212 -> 56 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1705 -> 945 s, shuffle 1.22 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.42 GB, longest task 102 -> 35 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -34,13 +34,16 @@ def parse_closed(text: str | Column) -> Column:
 
 
 def as_object(parsed: str | Column, text: str | Column) -> Column:
-    """The value of a ``parse_closed`` result when ``text`` is one JSON object and nothing else, else null."""
+    """The value of a ``parse_closed`` result when ``text`` is one JSON object and nothing else, else null.
+
+    Only an object can be read as a struct, and a struct without fields copies nothing of it.
+    """
     parsed = _col(parsed)
-    value = F.try_variant_get(parsed, "$[0]", "variant")
     alone = (F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(_col(text))) & F.try_variant_get(
         parsed, "$[2]", "variant"
     ).isNull()
-    return F.when(alone & F.schema_of_variant(value).startswith("OBJECT"), value)
+    is_object = F.try_variant_get(parsed, "$[0]", "struct<>").isNotNull()
+    return F.when(alone & is_object, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def parse_json_object(text: str | Column) -> Column:

@@ -35,17 +35,19 @@ CONSUMED_COLUMNS = ("seq_no", "customer_id", "product_id", "activity", "event_ti
 def decoded(records: DataFrame) -> DataFrame:
     """Records with their decoded message fields, ``corrupt`` and ``valid`` flags.
 
-    The text is parsed once per record: the parsed value comes out of a generator
-    (``explode`` of a one-element array), which the optimizer does not inline into
-    the expressions and filters that read its fields.
+    The text is parsed once per record, and its object is taken out once: both come out of
+    generators (``explode`` of a one-element array), which the optimizer does not inline into
+    the expressions and filters that read the fields. A reader pays for the fields it selects.
     """
     parsed = records.select(
         "seq_no", "data", "arrival_ts", F.explode(F.array(parse_closed("data"))).alias("parsed")
     )
-    message = decode_activity(as_object("parsed", "data")).alias("m")
-    return parsed.select("seq_no", "data", "arrival_ts", message).select(
-        "seq_no", "data", "arrival_ts", "m.customer_id", "m.product_id", "m.activity", "m.ts", "m.corrupt", "m.valid"
+    objects = parsed.select(
+        "seq_no", "data", "arrival_ts", F.explode(F.array(as_object("parsed", "data"))).alias("object")
     )
+    message = decode_activity("object")
+    fields = ("customer_id", "product_id", "activity", "ts", "corrupt", "valid")
+    return objects.select("seq_no", "data", "arrival_ts", *[message[field].alias(field) for field in fields])
 
 
 def consumed(records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from shoplake.operators.changes import current_table
 from shoplake.session import run_folder
 from shoplake.sources.raw_zone import feed_schema, land_batches
 from shoplake.specs import ORDERS
-from shoplake.streaming.activity import consumed, read_sink, record_stream, run_consumer
+from shoplake.streaming.activity import consumed, decoded, read_sink, record_stream, run_consumer
 from shoplake.streaming.batches import apply_change_stream, current_master, ingest_new_files, raw_stream, to_state
 from shoplake.operators.changes import full_load, full_load_stamps
 
@@ -106,6 +106,22 @@ def test_records_without_a_valid_message_leave_an_empty_sink(spark, small):
     assert activity.activity_to_lake(spark, root).count() == 0
 
 
+def test_a_message_is_taken_apart_once_for_its_check_and_its_fields(spark, small):
+    plan = consumed(records(spark, small))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$[0], VariantType") == 1 and plan.count("$[1]") == 1
+
+
+def test_odd_messages_are_decoded_or_marked(spark):
+    good = '{"customer_id": 1, "product_id": 2, "activity": "x", "timestamp": 3}'
+    # Made-up messages: missing, empty, no object, damaged, with text behind them, with a repeated key.
+    odd = [None, "", "null", "[{}]", good[:-1], f"{good} x", f"{good},{good}", '{"customer_id": 1, "customer_id": 1}']
+    texts = [good, good, "{}", good.replace("1", "1.0"), *odd]
+    rows = spark.createDataFrame([(n, text, None) for n, text in enumerate(texts)], "seq_no bigint, data string, arrival_ts timestamp")
+    got = decoded(rows).orderBy("seq_no").select("customer_id", "activity", "ts", "corrupt", "valid").collect()
+    assert got[:4] == [(1, "x", 3, False, True)] * 2 + [(None, None, None, False, False), (1, "x", 3, False, False)]
+    assert got[4:] == [(None, None, None, True, False)] * len(odd)
+
+
 def test_running_counts_over_two_runs_equal_the_batch_counts(spark, small):
     from shoplake.streaming.activity import (
         customer_activity_counts,
