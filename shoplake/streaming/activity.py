activity_hourly_counts: only the counted columns pass the redelivery check

Symptom: every column of a record was shuffled and passed through Python to find redelivered records, though the counts read three of them.
Evidence: the check for redeliveries is a Python step with state, and the optimizer cannot drop columns before it; that shuffle wrote 70 MB for 2.0 million records.
Fix: the stream counts select customer, activity and event time before the check.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1713 -> 990 s, shuffle 1.21 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.40 GB, longest task 102 -> 34 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 8442 -> 3786 s, shuffle 6.65 -> 5.27 GB, spill 0.67 -> 0.67 GB, read 3.05 -> 2.39 GB, longest task 196 -> 71 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1769 -> 935 s, shuffle 1.21 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.40 GB, longest task 112 -> 38 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -214,19 +214,23 @@ def _replace_partitions(df: DataFrame, path: str, partitions: list[str]) -> None
     )
 
 
+# What the counts below read of a record; no other column is moved to find redeliveries.
+COUNTED_COLUMNS = ("customer_id", "activity", "event_time")
+
+
 def run_partial_counts(stream: DataFrame, counts: Callable[[DataFrame], DataFrame], path: str, checkpoint: str) -> None:
     """Count a record stream batch by batch until the input is exhausted.
 
-    ``counts`` aggregates the distinct valid records of one micro-batch, whose groups go to
-    ``path/batch_id=<n>`` (replacing that folder, so a replayed batch writes the same rows). A
-    batch costs what it holds, and no state is kept for the groups: readers merge the parts.
+    ``counts`` aggregates the distinct valid records of one micro-batch by ``COUNTED_COLUMNS``. Its
+    groups go to ``path/batch_id=<n>`` (replacing that folder, so a replayed batch writes the same
+    rows). A batch costs what it holds, and no state is kept for the groups: readers merge the parts.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counts(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     query = (
-        dedup_records(consumed(stream))
+        dedup_records(consumed(stream).select("seq_no", *COUNTED_COLUMNS))
         .writeStream.outputMode("append")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)

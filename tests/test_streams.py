@@ -145,6 +145,26 @@ def test_running_counts_over_two_runs_equal_the_batch_counts(spark, small):
     assert sorted(got.collect()) == sorted(expected.collect())
 
 
+def test_counts_move_only_the_columns_they_read(spark, small):
+    from shoplake.streaming.activity import hourly_customer_counts, merged_hourly_counts, run_partial_counts
+
+    root = run_folder(spark, "counted-columns")
+    log = records(spark, small)
+    # Every record is delivered twice.
+    log.union(log).write.parquet(f"{root}/landing")
+    moved = set()
+
+    def counts(rows):
+        moved.update(rows.columns)
+        return hourly_customer_counts(rows)
+
+    run_partial_counts(record_stream(spark, f"{root}/landing", "*.parquet"), counts, f"{root}/counts", f"{root}/ck")
+    assert moved == {"seq_no", "customer_id", "activity", "event_time"}
+    got = merged_hourly_counts(spark.read.parquet(f"{root}/counts"))
+    expected = merged_hourly_counts(hourly_customer_counts(consumed(log).dropDuplicates(["seq_no"])))
+    assert sorted(got.collect()) == sorted(expected.collect())
+
+
 def test_compaction_folds_deltas_without_changing_the_master(spark, small):
     from shoplake.streaming.batches import compact
 
