activity_at_event_time: values that cannot change a version are not read

Symptom: the query shuffles about three times what it reads.
Evidence: to choose one row per customer and batch, whole rows of the customer feed were shuffled (29 MB), address and signup date included, though only name and email are looked up.
Fix: rows are put in order by the table's values up to the last one looked up; those behind it never alter what is taken, so they are neither read nor shuffled.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1458 -> 818 s, shuffle 1.62 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.42 GB, longest task 122 -> 38 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 6801 -> 3099 s, shuffle 9.77 -> 8.89 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.54 GB, longest task 239 -> 68 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 1 GB of input CPU 1489 -> 769 s, shuffle 1.62 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.42 GB, longest task 119 -> 38 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -24,13 +24,17 @@ def key_versions(feed: DataFrame, spec: TableSpec, columns: Sequence[str]) -> Da
     A version holds from the start of its batch's hour (``since``, epoch seconds) until the key's next
     one, and no longer than to the next full load (``until``), which replaces all that came before.
     A deleted key has a version without values (``live`` is false).
+
+    Of the rows that a batch has for a key, the first in the order of the table's values counts. The
+    values behind the last one in ``columns`` cannot change what is taken from it, and are not read.
     """
+    deciding = spec.values[: 1 + max(spec.values.index(c) for c in columns)]
     is_load = F.col(PROCESS_TYPE) == F.lit(FULL_LOAD)
     loads = [row[0] for row in feed.filter(is_load).select(STAMP).distinct().collect()]
     events = feed.filter(F.col(spec.key).isNotNull() & (is_load | ~is_bad_change(spec))).select(
-        *spec.columns, STAMP, F.when(is_load, F.lit(0)).otherwise(type_rank(normalised_event_type())).alias(TYPE_RANK)
+        spec.key, *deciding, STAMP, F.when(is_load, F.lit(0)).otherwise(type_rank(normalised_event_type())).alias(TYPE_RANK)
     )
-    events = first_per_key(events, [spec.key, STAMP], [desc(TYPE_RANK), *[asc(c) for c in spec.values]])
+    events = first_per_key(events, [spec.key, STAMP], [desc(TYPE_RANK), *[asc(c) for c in deciding]])
     later = F.filter(F.array(*[F.lit(load) for load in loads]).cast("array<string>"), lambda load: load > F.col(STAMP))
     version = F.struct(
         stamp_start(STAMP).alias("since"),
