@@ -6,6 +6,8 @@ import datetime as dt
 import json
 import random
 
+from pyspark.sql import functions as F
+
 from shoplake.plans.activity import CART_REMINDER_STREAM_SQL, cart_reminder_stream
 from shoplake.session import run_folder
 from shoplake.streaming.activity import record_stream
@@ -83,3 +85,24 @@ def test_numbers_are_remembered_in_any_order_and_far_apart(spark):
     assert [sorted(n for n, _ in rows if n is not None) for rows in seen] == [[-1, 5, BLOCK], [4, 2**62], [0, BLOCK - 1]]
     assert [sum(n is None for n, _ in rows) for rows in seen] == [1, 0, 0]
     assert {time for rows in seen for _, time in rows} == {far}
+
+
+def test_few_numbers_far_apart_and_complete_blocks_take_little_state(spark):
+    root = run_folder(spark, "state-size")
+    far = [n * 2**40 for n in range(50)]
+    complete = list(range(BLOCK, 2 * BLOCK))
+    rows = spark.createDataFrame([(n,) for n in far + complete], "seq_no bigint")
+    rows.selectExpr("seq_no", "'' AS partition_key", "'' AS data", "timestamp_seconds(0) AS arrival_ts").write.parquet(f"{root}/landing")
+    kept = []
+    query = (
+        first_deliveries(record_stream(spark, f"{root}/landing", "*.parquet"))
+        .writeStream.foreachBatch(lambda batch, _: kept.append(batch.count()))
+        .option("checkpointLocation", f"{root}/ck")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    assert kept == [len(far) + len(complete)]
+    state = spark.read.format("statestore").load(f"{root}/ck")
+    sizes = [r[0] for r in state.select(F.length("value.groupState.seen")).collect()]
+    assert len(sizes) == len(far) + 1 and max(sizes) < 64
